@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from courtside.functions import columns as C
 from courtside.operators import games as G
 from courtside.operators import ingest as I
+from courtside.operators import quality as Q
 from courtside.operators.ordering import with_row_number
-from courtside.sources.extracts import COUNTER_NAMES, read_extract
+from courtside.sources.extracts import read_extract
 
 
 def _team_logs(spark, data_dir):
@@ -120,28 +121,10 @@ def head_rows(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 # ----------------------------------------------------------- value checks
 
-TEAM_BOX_RULES = [(f"{c.lower()}_nonneg", F.col(c) >= 0) for c in COUNTER_NAMES] + [
-    ("fgm_le_fga", F.col("FGM") <= F.col("FGA")),
-    ("fg3m_le_fg3a", F.col("FG3M") <= F.col("FG3A")),
-    ("ftm_le_fta", F.col("FTM") <= F.col("FTA")),
-]
-
-
-def rule_violations(df: DataFrame, rules, key_cols) -> DataFrame:
-    """One row per (key, rule) where the rule is false; an unknown (null) result passes.
-
-    One scan: each row carries the array of names of its broken rules, which is
-    exploded.
-    """
-    broken = F.filter(F.array(*[F.when(cond == F.lit(False), F.lit(name)) for name, cond in rules]),
-                      lambda x: x.isNotNull())
-    return df.select(*key_cols, F.explode(broken).alias("rule"))
-
-
 def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current team log rows that break the team box score checks, one row per rule."""
     cur = G.current_team_rows(_team_logs(spark, data_dir))
-    return rule_violations(cur, TEAM_BOX_RULES, ["GAME_ID", "TEAM_ID"])
+    return Q.rule_violations(cur, Q.team_box_rules(), ["GAME_ID", "TEAM_ID"])
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str, stored_max: int = 0) -> DataFrame:
