@@ -229,6 +229,20 @@ def diagnostic_report(spark: SparkSession, data_dir: str, predictors=None, vif_p
     return out
 
 
+def lowess_trend(spark: SparkSession, data_dir: str, predictors=None, frac: float = 2.0 / 3.0,
+                 iterations: int = 3, grid: int = 50) -> DataFrame:
+    """Robust local linear trends of residual vs fitted, sqrt|r| vs fitted and r vs leverage."""
+    from courtside.operators.smoothing import lowess_grid
+    sc = _model(spark, data_dir, predictors).scored()
+    curves = F.array(
+        F.struct(F.lit("residual_vs_fitted").alias("curve"), F.col("fitted").alias("x"), F.col("residual").alias("y")),
+        F.struct(F.lit("scale_location").alias("curve"), F.col("fitted").alias("x"),
+                 F.sqrt(F.abs(F.col("r"))).alias("y")),
+        F.struct(F.lit("residual_vs_leverage").alias("curve"), F.col("h").alias("x"), F.col("r").alias("y")))
+    long = sc.select(F.explode(curves).alias("c")).select("c.curve", "c.x", "c.y")
+    return lowess_grid(long, frac, iterations, grid)
+
+
 def top_outliers(spark: SparkSession, data_dir: str, predictors=None, k: int = 3) -> DataFrame:
     """The k rows with the largest value of each residual and influence measure."""
     m = _model(spark, data_dir, predictors)
