@@ -112,20 +112,26 @@ def check_one_home(repaired: DataFrame, raise_on_error: bool = True) -> HomeChec
 def game_rows(repaired: DataFrame) -> DataFrame:
     """One game row per (home row, away row) pair of a game; a one-row game gives none.
 
-    Date, season and minutes come from the home row.  Both join sides are
-    derived from the same game-partitioned input, so the join adds no shuffle.
+    Date, season and minutes come from the home row.  The repaired rows are
+    already clustered by game (the repair window shuffled them on GAME_ID), so
+    grouping by game adds no exchange; each game holds about two rows, and
+    its home and away rows are paired from the group's two short lists.  This
+    replaces a self-join, which would recompute the whole pipeline for each side.
     """
-    home = repaired.where(F.col("IS_HOME") == 1).select(
-        "GAME_ID", "GAME_DATE", "SEASON_YEAR", "MIN", F.col("TEAM_ID").alias("home_team_id"),
-        F.col("PTS").alias("home_score"), "NEUTRAL_SITE")
-    away = repaired.where(F.col("IS_HOME") == 0).select(
-        "GAME_ID", F.col("TEAM_ID").alias("away_team_id"), F.col("PTS").alias("away_score"))
-    minutes = C.rounded_minutes("MIN")
-    return (home.join(away, "GAME_ID", "inner")
-            .select(F.col("GAME_ID").cast("bigint").alias("game_id"),
-                    C.game_date("GAME_DATE").alias("game_date"),
-                    F.col("SEASON_YEAR").alias("season_year"),
-                    minutes.alias("minutes_played"),
-                    "home_team_id", "away_team_id", "home_score", "away_score",
-                    C.overtime_periods(minutes).alias("overtime"),
-                    F.col("NEUTRAL_SITE").cast("int").alias("neutral_site")))
+    home = F.struct(F.col("GAME_DATE").alias("d"), F.col("SEASON_YEAR").alias("s"), F.col("MIN").alias("m"),
+                    F.col("TEAM_ID").alias("t"), F.col("PTS").alias("p"), F.col("NEUTRAL_SITE").alias("n"))
+    away = F.struct(F.col("TEAM_ID").alias("t"), F.col("PTS").alias("p"))
+    sides = repaired.groupBy("GAME_ID").agg(
+        F.collect_list(F.when(F.col("IS_HOME") == 1, home)).alias("_homes"),
+        F.collect_list(F.when(F.col("IS_HOME") == 0, away)).alias("_aways"))
+    pairs = (sides.select("GAME_ID", F.explode("_homes").alias("h"), "_aways")
+                  .select("GAME_ID", "h", F.explode("_aways").alias("a")))
+    minutes = C.rounded_minutes(F.col("h.m"))
+    return pairs.select(F.col("GAME_ID").cast("bigint").alias("game_id"),
+                        C.game_date(F.col("h.d")).alias("game_date"),
+                        F.col("h.s").alias("season_year"),
+                        minutes.alias("minutes_played"),
+                        F.col("h.t").alias("home_team_id"), F.col("a.t").alias("away_team_id"),
+                        F.col("h.p").alias("home_score"), F.col("a.p").alias("away_score"),
+                        C.overtime_periods(minutes).alias("overtime"),
+                        F.col("h.n").cast("int").alias("neutral_site"))
