@@ -82,9 +82,10 @@ def lowess_grid(long: DataFrame, frac: float = 2.0 / 3.0, iterations: int = 3, g
     spark = long.sparkSession
     data = long.select("curve", F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y")) \
         .where(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y")).persist()
-    ranges = {r["curve"]: (float(r["lo"]), float(r["hi"]), int(r["n"]))
-              for r in data.groupBy("curve").agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
-                                                 F.count(F.lit(1)).alias("n")).collect()}
+    stats = data.groupBy("curve").agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
+                                      F.count(F.lit(1)).alias("n"), F.avg(F.abs("y")).alias("ya")).collect()
+    ranges = {r["curve"]: (float(r["lo"]), float(r["hi"]), int(r["n"])) for r in stats}
+    y_size = {r["curve"]: float(r["ya"] or 0.0) for r in stats}
     bounds = F.lit(0)
     for name, (lo, hi, _) in ranges.items():
         w = max(hi - lo, 1e-12) / hist_bins
@@ -130,11 +131,13 @@ def lowess_grid(long: DataFrame, frac: float = 2.0 / 3.0, iterations: int = 3, g
         resid = F.abs(F.col("y") - _interp(F.col("curve"), F.col("x"), grids))
         med = {r["curve"]: float(r["m"] or 0.0) for r in data.select("curve", resid.alias("e"))
                .groupBy("curve").agg(F.percentile_approx("e", 0.5, 10000).alias("m")).collect()}
+        # a curve already fitted to rounding error keeps unit weights: its residual scale carries no signal
         scale = F.lit(None).cast("double")
         for name, m in med.items():
-            scale = F.when(F.col("curve") == F.lit(name), F.lit(6.0 * m if m > 0 else 1e-300)).otherwise(scale)
+            if m > 1e-10 * max(y_size.get(name, 0.0), 1e-300):
+                scale = F.when(F.col("curve") == F.lit(name), F.lit(6.0 * m)).otherwise(scale)
         z = resid / scale
-        robust = F.when(z < 1.0, F.pow(F.lit(1.0) - z * z, 2)).otherwise(F.lit(0.0))
+        robust = F.when(scale.isNull(), F.lit(1.0)).when(z < 1.0, F.pow(F.lit(1.0) - z * z, 2)).otherwise(F.lit(0.0))
     data.unpersist()
     out = []
     for name, (lo, step, vals) in grids.items():

@@ -1,0 +1,39 @@
+"""The log jobs against their reference SQL on the shared tables, including the odd copy."""
+
+import pytest
+
+from compare import assert_matches_sql
+from courtside.plans import logs as L
+from courtside.plans import profiling as P
+from courtside.plans import warehouse as W
+from courtside.plans.reference_sql import load_sql
+
+CASES = [
+    (L.ingest_team_game_logs, "staged_team_log"),
+    (L.ingest_player_game_logs, "staged_player_log"),
+    (L.ingest_team_info, "team_info_rows"),
+    (L.ingest_rosters, "roster_rows"),
+    (L.fix_neutral_site_home, "neutral_site_repair"),
+    (L.neutral_site_rows, "neutral_site_rows"),
+    (L.one_home_per_game, "games_without_one_home"),
+    (L.load_game, "game_rows"),
+    (L.head_rows, "first_pulled_rows"),
+    (L.check_violations, "team_box_rule_violations"),
+    (L.log_summary, "log_counts"),
+    (W.key_violations, "extract_key_repeats"),
+    (W.foreign_key_violations, "extract_orphans"),
+    (W.load_team, "prepared_team"),
+    (W.load_player, "prepared_player"),
+    (W.undrafted_players, "undrafted"),
+    (W.enforce_types, "batch_type_misfits"),
+    (P.describe, "college_describe"),
+    (P.histogram, "college_histogram"),
+    (P.box_stats, "college_box_stats"),
+]
+
+
+@pytest.mark.parametrize("fn,sql", CASES, ids=[c[1] for c in CASES])
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_matches_reference_sql(spark, request, fn, sql, which):
+    data = request.getfixturevalue(which)
+    assert_matches_sql(fn(spark, data), data, load_sql(sql), rel=1e-9, abs_tol=1e-9)
