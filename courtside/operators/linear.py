@@ -116,23 +116,81 @@ def _row_to_moments(row, names: list[str]) -> Moments:
     return Moments(list(names), n, mean, cross)
 
 
+WIDE = 8
+
+
+def _partition_moments(data: DataFrame, names: list[str], group_cols: list[str]) -> DataFrame:
+    """One row per (partition, group): count, means and centred cross-products from NumPy.
+
+    Used for wide designs, where a covar_pop per column pair would make an
+    aggregate too wide for code generation; the per-partition products are
+    matrix multiplications, and partial moments merge exactly.
+    """
+    k = len(names) + 1
+    gschema = ", ".join(f"`{g}` {data.schema[g].dataType.simpleString()}" for g in group_cols)
+    schema = (gschema + ", " if gschema else "") + "_n double, _mean array<double>, _cross array<double>"
+    vcols = [f"_v{i}" for i in range(k)]
+
+    def run(batches):
+        import pandas as pd
+        acc = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            frames = pdf.groupby(group_cols, sort=False, dropna=False) if group_cols else [((), pdf)]
+            for key, part in frames:
+                key = key if isinstance(key, tuple) else (key,)
+                v = part[vcols].to_numpy(dtype=float)
+                n2 = float(len(v))
+                mu2 = v.mean(axis=0)
+                c = v - mu2
+                cr2 = c.T @ c
+                if key in acc:
+                    # exact merge of two sets' centred moments (Chan, Golub and LeVeque)
+                    n1, mu1, cr1 = acc[key]
+                    n = n1 + n2
+                    d = mu2 - mu1
+                    acc[key] = (n, mu1 + d * (n2 / n), cr1 + cr2 + np.outer(d, d) * (n1 * n2 / n))
+                else:
+                    acc[key] = (n2, mu2, cr2)
+        rows = [list(key) + [n, mu.tolist(), cr.ravel().tolist()] for key, (n, mu, cr) in acc.items()]
+        yield pd.DataFrame(rows, columns=list(group_cols) + ["_n", "_mean", "_cross"])
+
+    return data.mapInPandas(run, schema)
+
+
 def moments(df: DataFrame, x: dict[str, Column], y: Column, group_cols=None) -> dict:
     """Moment summary of complete rows, per group when ``group_cols`` is given.
 
     Rows with a null in any of the columns are left out.  Returns a Moments
     object, or a dict from the group value (a tuple for several columns) to
-    Moments.  The aggregate is partial on the map side, so the shuffle carries
-    one buffer per group and partition, whatever the skew of the groups.
+    Moments.  Narrow designs use Spark's covar_pop aggregate (partial on the
+    map side); wide ones compute per-partition moments with NumPy and merge
+    them.  Either way one buffer per group and partition crosses the network,
+    whatever the skew of the groups.
     """
     names = list(x.keys())
     complete = F.lit(True)
     for c in list(x.values()) + [y]:
         complete = complete & c.isNotNull()
     data = df.where(complete)
+    group_cols = list(group_cols or [])
+    if len(names) + 1 > WIDE:
+        cols = list(x.values()) + [y]
+        vals = data.select(*group_cols, *[c.cast("double").alias(f"_v{i}") for i, c in enumerate(cols)])
+        parts = _partition_moments(vals, names, group_cols).collect()
+        k = len(names) + 1
+        merged: dict = {}
+        for r in parts:
+            key = tuple(r[g] for g in group_cols)
+            m = Moments(names, float(r["_n"]), np.array(r["_mean"]), np.array(r["_cross"]).reshape(k, k))
+            merged[key] = merged[key].merge(m) if key in merged else m
+        if not group_cols:
+            return merged.get((), Moments(names, 0.0, np.zeros(k), np.zeros((k, k))))
+        return {(key[0] if len(group_cols) == 1 else key): m for key, m in merged.items()}
     aggs = moment_aggregates(x, y)
     if not group_cols:
         return _row_to_moments(data.agg(*aggs).first(), names)
-    group_cols = list(group_cols)
     out = {}
     for row in data.groupBy(*group_cols).agg(*aggs).collect():
         key = row[group_cols[0]] if len(group_cols) == 1 else tuple(row[g] for g in group_cols)
@@ -313,31 +371,45 @@ def fit_lasso(mom: Moments, alpha: float, start: np.ndarray | None = None,
     """Minimiser of RSS / (2n) + alpha |beta|_1 with an unpenalised constant.
 
     Cyclic coordinate descent on the centred Gram matrix (covariance updates),
-    run to a tight tolerance; excluded terms are exactly 0.0.
+    run to a tight tolerance; excluded terms are exactly 0.0.  The p x p
+    problem is small, so the loop runs on plain floats.
     """
     p, n = mom.p, mom.n
-    S, sxy = mom.S, mom.sxy
-    beta = np.zeros(p) if start is None else np.array(start, dtype=float)
+    S = mom.S.tolist()
+    beta = [0.0] * p if start is None else [float(b) for b in start]
     lam = alpha * n
-    diag = np.diag(S).copy()
-    grad = sxy - S @ beta
-    scale = max(float(np.max(np.abs(sxy))), 1e-300)
+    diag = [S[j][j] for j in range(p)]
+    grad = (mom.sxy - mom.S @ np.array(beta)).tolist()
+    scale = max(float(np.max(np.abs(mom.sxy))) if p else 0.0, 1e-300)
+    limit = tol * scale
+    rng = range(p)
     for _ in range(max_sweeps):
         biggest = 0.0
-        for j in range(p):
-            if diag[j] <= 0:
+        for j in rng:
+            dj = diag[j]
+            if dj <= 0:
                 continue
             old = beta[j]
-            rho = grad[j] + diag[j] * old
-            new = math.copysign(max(abs(rho) - lam, 0.0), rho) / diag[j]
+            rho = grad[j] + dj * old
+            if rho > lam:
+                new = (rho - lam) / dj
+            elif rho < -lam:
+                new = (rho + lam) / dj
+            else:
+                new = 0.0
             if new != old:
                 delta = new - old
-                grad -= S[:, j] * delta
+                row = S[j]
+                for k in rng:
+                    grad[k] -= row[k] * delta
                 beta[j] = new
-                biggest = max(biggest, abs(delta) * diag[j])
-        if biggest <= tol * scale:
+                step = abs(delta) * dj
+                if step > biggest:
+                    biggest = step
+        if biggest <= limit:
             break
-    return np.concatenate([[mom.ybar - float(mom.xbar @ beta)], beta])
+    b = np.array(beta)
+    return np.concatenate([[mom.ybar - float(mom.xbar @ b)], b])
 
 
 def lstsq_coef(mom: Moments) -> np.ndarray:

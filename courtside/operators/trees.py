@@ -94,11 +94,10 @@ class TreeTable:
         return [i for i in self.preorder() if self.left[i] < 0]
 
 
-def tree_table(model, save_dir: str) -> TreeTable:
+def tree_table(model, save_dir: str, spark: SparkSession) -> TreeTable:
     """Node table of a fitted tree, read from its saved form written below ``save_dir``."""
     path = os.path.join(save_dir, "model")
     model.write().overwrite().save(path)
-    spark = SparkSession.getActiveSession()
     nodes = spark.read.parquet(os.path.join(path, "data")).select(
         "id", "prediction", "impurity", "rawCount", "leftChild", "rightChild",
         F.col("split.featureIndex").alias("feat"),
@@ -125,49 +124,94 @@ def tree_table(model, save_dir: str) -> TreeTable:
 
 # ------------------------------------------------------------------ pruning
 
-def _subtree_stats(t: TreeTable, collapsed: set[int]):
-    """Per node: risk of its current subtree and its number of leaves, given collapsed nodes."""
-    risk_leaf = t.impurity * t.count / t.n
-    sub_risk = np.zeros(t.size)
-    sub_leaves = np.zeros(t.size, dtype=int)
-    for i in reversed(t.preorder()):
-        if t.left[i] < 0 or i in collapsed:
-            sub_risk[i], sub_leaves[i] = risk_leaf[i], 1
-        else:
-            sub_risk[i] = sub_risk[t.left[i]] + sub_risk[t.right[i]]
-            sub_leaves[i] = sub_leaves[t.left[i]] + sub_leaves[t.right[i]]
-    return risk_leaf, sub_risk, sub_leaves
+@dataclass
+class PruningSteps:
+    """The weakest-link sequence of one tree.
 
+    ``alphas[k]`` is the strength at which step k's nodes collapse (step 0 is
+    the full tree at 0); ``collapsed[k]`` the nodes collapsed at step k;
+    ``leaves[k]`` the leaf count after it; ``values[k]`` the sum over the
+    current leaves of the per-node values given to ``pruning_steps``.
+    """
 
-def _live_internal(t: TreeTable, collapsed: set[int]) -> list[int]:
-    out, stack = [], [0]
-    while stack:
-        i = stack.pop()
-        if t.left[i] >= 0 and i not in collapsed:
-            out.append(i)
-            stack += [t.left[i], t.right[i]]
-    return out
+    alphas: np.ndarray
+    collapsed: list[list[int]]
+    leaves: np.ndarray
+    values: np.ndarray
 
+    def step_at(self, alpha: float) -> int:
+        """Index of the pruned tree for ``alpha``: the last step with alpha_k <= alpha."""
+        return int(np.searchsorted(self.alphas, alpha + 1e-12 * max(1.0, abs(alpha)), side="right") - 1)
 
-def pruning_path(t: TreeTable) -> list[tuple[float, frozenset]]:
-    """Weakest-link sequence: (alpha, collapsed nodes) from the full tree (alpha 0) to the root alone.
+    def collapsed_upto(self, k: int) -> frozenset:
+        out: set[int] = set()
+        for c in self.collapsed[:k + 1]:
+            out.update(c)
+        return frozenset(out)
+
+
+def pruning_steps(t: TreeTable, node_values: np.ndarray | None = None) -> PruningSteps:
+    """Weakest-link pruning (Breiman et al., 1984) with incremental subtree sums.
 
     Risk of a node is (rows / n) times its impurity (the node's mean squared
-    error), so alpha is in units of mean squared error per leaf.
+    error), so alpha is in units of mean squared error per leaf.  Each step
+    collapses every node whose (risk - subtree risk) / (subtree leaves - 1) is
+    minimal; only the collapsed nodes' ancestors are updated, so a step costs
+    one vectorised scan plus the tree depth per collapsed node.
     """
-    collapsed: set[int] = set()
-    path = [(0.0, frozenset())]
-    while True:
-        live = _live_internal(t, collapsed)
-        if not live:
-            break
-        risk, sub_risk, sub_leaves = _subtree_stats(t, collapsed)
-        g = {i: (risk[i] - sub_risk[i]) / (sub_leaves[i] - 1) for i in live}
-        a = min(g.values())
-        tol = 1e-12 * max(1.0, abs(a))
-        collapsed |= {i for i, v in g.items() if v <= a + tol}
-        path.append((max(a, 0.0), frozenset(collapsed)))
-    return path
+    pre = np.array(t.preorder(), dtype=int)
+    pos = np.empty(t.size, dtype=int)
+    pos[pre] = np.arange(len(pre))
+    parent = np.full(t.size, -1, dtype=int)
+    internal = t.left >= 0
+    parent[t.left[internal]] = np.nonzero(internal)[0]
+    parent[t.right[internal]] = np.nonzero(internal)[0]
+    size = np.ones(t.size, dtype=int)
+    risk = t.impurity * t.count / t.n
+    val = np.zeros(t.size) if node_values is None else np.asarray(node_values, dtype=float)
+    sub_risk, sub_leaves, sub_val = risk.copy(), np.ones(t.size, dtype=int), val.copy()
+    for i in reversed(pre):
+        if t.left[i] >= 0:
+            size[i] = 1 + size[t.left[i]] + size[t.right[i]]
+            sub_risk[i] = sub_risk[t.left[i]] + sub_risk[t.right[i]]
+            sub_leaves[i] = sub_leaves[t.left[i]] + sub_leaves[t.right[i]]
+            sub_val[i] = sub_val[t.left[i]] + sub_val[t.right[i]]
+    live = internal.copy()
+    alphas, collapsed, leaves, values = [0.0], [[]], [int(sub_leaves[0])], [float(sub_val[0])]
+    while live.any():
+        idx = np.nonzero(live)[0]
+        g = (risk[idx] - sub_risk[idx]) / (sub_leaves[idx] - 1)
+        a = float(g.min())
+        chosen = idx[g <= a + 1e-12 * max(1.0, abs(a))]
+        done = []
+        for node in chosen[np.argsort(pos[chosen])]:
+            if not live[node]:
+                continue
+            dr, dl, dv = risk[node] - sub_risk[node], 1 - sub_leaves[node], val[node] - sub_val[node]
+            live[pre[pos[node]:pos[node] + size[node]]] = False
+            sub_risk[node], sub_leaves[node], sub_val[node] = risk[node], 1, val[node]
+            up = parent[node]
+            while up >= 0:
+                sub_risk[up] += dr
+                sub_leaves[up] += dl
+                sub_val[up] += dv
+                up = parent[up]
+            done.append(int(node))
+        alphas.append(max(a, 0.0))
+        collapsed.append(done)
+        leaves.append(int(sub_leaves[0]))
+        values.append(float(sub_val[0]))
+    return PruningSteps(np.array(alphas), collapsed, np.array(leaves), np.array(values))
+
+
+def pruning_path(t: TreeTable) -> list[tuple[float, frozenset]]:
+    """(alpha, collapsed nodes) for every step, from the full tree (alpha 0) to the root alone."""
+    st = pruning_steps(t)
+    out, acc = [], set()
+    for a, c in zip(st.alphas, st.collapsed):
+        acc.update(c)
+        out.append((float(a), frozenset(acc)))
+    return out
 
 
 def collapsed_at(path, alpha: float) -> frozenset:
@@ -229,7 +273,11 @@ def route_paths(df: DataFrame, t: TreeTable, features: list[str], keep: list[str
 
 
 def node_errors(routed: DataFrame, label: str, t: TreeTable) -> dict[int, tuple[float, int]]:
-    """Per node: sum of squared errors against the node's prediction over routed rows, and their count."""
+    """Per node: sum of squared errors against the node's prediction over routed rows, and their count.
+
+    Each routed row is exploded along its path (depth rows per row) and
+    aggregated by node, so the result has one entry per tree node.
+    """
     preds = F.element_at(F.array(*[F.lit(float(v)) for v in np.nan_to_num(t.prediction)]), F.col("node") + 1)
     ex = routed.select(F.col(label).cast("double").alias("y"), F.explode("path").alias("node"))
     agg = ex.groupBy("node").agg(F.sum(F.pow(F.col("y") - preds, 2)).alias("sse"), F.count(F.lit(1)).alias("n"))

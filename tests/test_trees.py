@@ -41,3 +41,13 @@ def test_pruning_path_gives_optimal_subtrees():
         best = min(cost(t, c, alpha) for c in all_prunings(t))
         chosen = TR.collapsed_at(path, alpha)
         assert abs(cost(t, chosen, alpha) - best) < 1e-9, alpha
+
+
+def test_step_values_track_the_cut():
+    t = small_tree()
+    vals = np.arange(t.size, dtype=float) + 1.0
+    st = TR.pruning_steps(t, vals)
+    for k in range(len(st.alphas)):
+        leaves = TR.leaves_of(t, st.collapsed_upto(k))
+        assert st.values[k] == sum(vals[i] for i in leaves)
+        assert st.leaves[k] == len(leaves)
