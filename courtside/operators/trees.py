@@ -43,9 +43,12 @@ def fit_forest(train: DataFrame, features: list[str], label: str, trees: int, su
                max_depth: int | None = None, max_bins: int = 32, seed: int = 0):
     """Bootstrap ensemble: ``subset='all'`` is bagging, a number is candidate features per split."""
     depth = MLLIB_MAX_DEPTH if max_depth is None else int(max_depth)
+    # deep trees: cache each row's node ids between levels instead of re-routing from the root,
+    # and give each pass room for more nodes so fewer passes over the data are needed
     est = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=int(trees),
                                 featureSubsetStrategy=str(subset), subsamplingRate=1.0, bootstrap=True,
-                                maxDepth=depth, maxBins=max_bins, seed=seed)
+                                maxDepth=depth, maxBins=max_bins, seed=seed, cacheNodeIds=True,
+                                maxMemoryInMB=1024, checkpointInterval=10)
     return est.fit(assemble(train, features))
 
 
@@ -306,6 +309,74 @@ def leaf_predictions(path_col: str, t: TreeTable, collapsed) -> "F.Column":
     return F.element_at(preds, first + 1)
 
 
+def forest_tables(model, save_dir: str, spark: SparkSession) -> list[TreeTable]:
+    """Node tables of every tree of a fitted forest, in tree order, from its saved form."""
+    path = os.path.join(save_dir, "forest")
+    model.write().overwrite().save(path)
+    nodes = spark.read.parquet(os.path.join(path, "data")).select(
+        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.impurity", "nodeData.rawCount",
+        "nodeData.leftChild", "nodeData.rightChild", F.col("nodeData.split.featureIndex").alias("feat"),
+        F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("thr")).toPandas()
+    out = []
+    for _, g in nodes.groupby("treeID", sort=True):
+        size = int(g["id"].max()) + 1
+        ids = g["id"].to_numpy()
+        arrays = {"left": np.full(size, -1), "right": np.full(size, -1), "feat": np.full(size, -1),
+                  "thr": np.full(size, np.nan), "pred": np.full(size, np.nan), "imp": np.full(size, np.nan),
+                  "cnt": np.zeros(size)}
+        arrays["left"][ids] = g["leftChild"].to_numpy()
+        arrays["right"][ids] = g["rightChild"].to_numpy()
+        inner = arrays["left"][ids] >= 0
+        arrays["feat"][ids[inner]] = g["feat"].to_numpy()[inner]
+        arrays["thr"][ids[inner]] = g["thr"].to_numpy()[inner]
+        arrays["pred"][ids] = g["prediction"].to_numpy()
+        arrays["imp"][ids] = g["impurity"].to_numpy()
+        arrays["cnt"][ids] = g["rawCount"].to_numpy()
+        out.append(TreeTable(arrays["left"], arrays["right"], arrays["feat"], arrays["thr"], arrays["pred"],
+                             arrays["imp"], arrays["cnt"]))
+    return out
+
+
+def subensemble_predictions(df: DataFrame, tables: list[TreeTable], features: list[str], keep: list[str],
+                            sizes: list[int]) -> DataFrame:
+    """``keep`` columns plus ``pred_<B>``: the mean prediction of the first B trees, for each B in sizes.
+
+    The forest's node arrays are broadcast once (their size is the fitted
+    model's, already held by the driver); each task routes its rows through
+    every tree with vectorised NumPy and keeps running sums at the requested sizes.
+    """
+    spark = df.sparkSession
+    packed = [(t.left, t.right, t.feature, t.threshold, t.prediction) for t in tables]
+    bc = spark.sparkContext.broadcast(packed)
+    k = len(features)
+    sizes = sorted(int(b) for b in sizes)
+    src = df.select(*keep, *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)])
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in src.schema.fields if f.name in keep)
+    schema += "".join(f", pred_{b} double" for b in sizes)
+
+    def run(batches):
+        trees = bc.value
+        for pdf in batches:
+            x = pdf[[f"_x{i}" for i in range(k)]].to_numpy(float)
+            rows = np.arange(len(pdf))
+            total = np.zeros(len(pdf))
+            res = pdf[keep].copy()
+            for ti, (left, right, feat, thr, pred) in enumerate(trees, start=1):
+                node = np.zeros(len(pdf), dtype=int)
+                while True:
+                    inner = left[node] >= 0
+                    if not inner.any():
+                        break
+                    go_left = x[rows[inner], feat[node[inner]]] <= thr[node[inner]]
+                    node[inner] = np.where(go_left, left[node[inner]], right[node[inner]])
+                total += pred[node]
+                if ti in sizes:
+                    res[f"pred_{ti}"] = total / ti
+            yield res
+
+    return src.mapInPandas(run, schema)
+
+
 def as_pandas_importances(model, names: list[str]) -> pd.DataFrame:
     imp = model.featureImportances.toArray()
     return pd.DataFrame({"feature": names, "importance": imp})
