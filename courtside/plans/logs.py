@@ -14,7 +14,7 @@ from courtside.operators import games as G
 from courtside.operators import ingest as I
 from courtside.operators import quality as Q
 from courtside.operators.ordering import with_row_number
-from courtside.sources.extracts import read_extract
+from courtside.sources.extracts import SCHEMAS, read_csv_extract, read_extract
 
 
 def _team_logs(spark, data_dir):
@@ -27,6 +27,17 @@ def _player_logs(spark, data_dir):
 
 # ---------------------------------------------------------------- staging
 
+def stage_from_csv(spark: SparkSession, csv_path: str, seasons=None,
+                   season_type: str | None = "Regular Season") -> DataFrame:
+    """Staged team log rows from landed header-CSV extracts (file, glob or folder of season files)."""
+    logs = read_csv_extract(spark, csv_path, "team_game_logs")
+    declared = SCHEMAS["team_game_logs"].fieldNames()
+    if "season" in logs.columns and seasons is not None:
+        # season folders: prune whole folders before reading them
+        logs = logs.where(F.col("season").isin(C.season_labels(seasons)))
+    return I.stage_log(logs.select(*declared), ["GAME_ID", "TEAM_ID"], seasons, season_type)
+
+
 def ingest_team_game_logs(spark: SparkSession, data_dir: str, seasons=None,
                           season_type: str | None = "Regular Season") -> DataFrame:
     """Current team log row per (game, team) for the chosen seasons and type, with W and IS_HOME."""
@@ -70,7 +81,11 @@ def ingest_rosters(spark: SparkSession, data_dir: str, seasons=None) -> DataFram
 
 
 def roster_report(spark: SparkSession, data_dir: str, seasons=None) -> dict:
-    """Rows dropped as incomplete and teams with no complete row in a listed season."""
+    """Rows dropped as incomplete, and (season, team) pairs with no complete roster row.
+
+    The pairs are compared on the driver: complete rows reduce to at most
+    seasons x teams distinct pairs, both bounded by the dimension tables.
+    """
     rosters = read_extract(spark, data_dir, "team_rosters")
     if seasons is not None:
         rosters = rosters.where(F.col("SEASON").isin(list(seasons)))
@@ -79,14 +94,46 @@ def roster_report(spark: SparkSession, data_dir: str, seasons=None) -> dict:
     joined = rosters.drop("HOW_ACQUIRED").join(teams, "TeamID", "left")
     incomplete = F.greatest(*[F.col(c).isNull().cast("int") for c in I.ROSTER_COLUMNS]) == 1
     dropped = joined.agg(F.count_if(incomplete).alias("n")).first()["n"]
-    complete = joined.where(~incomplete).select("SEASON", "TeamID").distinct()
-    season_list = rosters.select("SEASON").distinct()
-    # every (listed season, known team) pair without a complete row
-    # seasons x teams is bounded by the fixed team list times the season count
-    pairs = season_list.crossJoin(teams.select("TeamID"))
-    gaps = pairs.join(complete, ["SEASON", "TeamID"], "left_anti").orderBy("SEASON", "TeamID")
-    return {"dropped_incomplete": int(dropped),
-            "teams_missing": [(r["SEASON"], int(r["TeamID"])) for r in gaps.collect()]}
+    have = {(r["SEASON"], int(r["TeamID"])) for r in
+            joined.where(~incomplete).select("SEASON", "TeamID").distinct().collect()}
+    listed = sorted(seasons) if seasons is not None else sorted(
+        r[0] for r in rosters.select("SEASON").distinct().collect())
+    team_ids = sorted(int(r[0]) for r in teams.select("TeamID").collect())
+    missing = [(s, t) for s in listed for t in team_ids if (s, t) not in have]
+    return {"dropped_incomplete": int(dropped), "teams_missing": missing}
+
+
+def stage_team_game_logs(spark: SparkSession, data_dir: str, out_dir: str, seasons=None,
+                         season_type: str | None = "Regular Season") -> dict:
+    """Write the staged team log partitioned by season; report rows, games, teams and absent seasons."""
+    return stage_game_log(ingest_team_game_logs(spark, data_dir, seasons, season_type), out_dir, seasons)
+
+
+def stage_player_game_logs(spark: SparkSession, data_dir: str, out_dir: str, seasons=None,
+                           season_type: str | None = "Regular Season") -> dict:
+    """Write the staged player log partitioned by season; report rows, games, teams and absent seasons."""
+    return stage_game_log(ingest_player_game_logs(spark, data_dir, seasons, season_type), out_dir, seasons)
+
+
+def stage_team_info(spark: SparkSession, data_dir: str, out_dir: str) -> int:
+    """Write the one-row-per-team file; returns its row count."""
+    from pyspark.sql import Observation
+    obs = Observation("teams")
+    ingest_team_info(spark, data_dir).observe(obs, F.count(F.lit(1)).alias("rows")) \
+        .write.mode("overwrite").parquet(out_dir)
+    return int(obs.get["rows"])
+
+
+def stage_rosters(spark: SparkSession, data_dir: str, out_dir: str, seasons=None) -> dict:
+    """Write the staged roster partitioned by season and return the roster report."""
+    ingest_rosters(spark, data_dir, seasons).write.mode("overwrite").partitionBy("SEASON").parquet(out_dir)
+    return roster_report(spark, data_dir, seasons)
+
+
+def repair_report(spark: SparkSession, data_dir: str) -> dict:
+    """Games, neutral-site games and games without exactly one home row after the repair."""
+    check = G.check_one_home(G.repaired_team_rows(_team_logs(spark, data_dir)), raise_on_error=False)
+    return {"games": check.games, "neutral_site_games": check.neutral_games, "bad_games": check.bad_games}
 
 
 # --------------------------------------------------------- game reshaping

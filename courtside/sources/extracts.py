@@ -85,17 +85,43 @@ def read_extract(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "nullValue": "",
+               "emptyValue": "\"\""}
+
+
 def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a header CSV extract (file, glob or folder) with the declared schema.
+    """Read header CSV extracts (a file, glob or folder) with the declared schema.
 
-    Columns are matched by header name, not position; missing columns are an
-    error and extra columns are ignored.
+    Columns are matched by header name, not position (``enforceSchema`` off):
+    a file whose header lacks a declared column, or names them differently, is
+    an error instead of being read into the wrong columns.
     """
-    raw = spark.read.option("header", True).option("enforceSchema", False) \
-        .schema(SCHEMAS[name]).csv(path)
-    return raw
+    return spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(SCHEMAS[name]).csv(path)
+
+
+def write_csv_extract(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Overwrite a staging extract as header CSV (timestamps to the microsecond)."""
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
 
 
-def write_csv_extract(df: DataFrame, path: str) -> None:
-    """Overwrite a staging extract as header CSV."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def union_batches(frames) -> DataFrame:
+    """Stack extract batches by column name, keeping repeats; a column absent from a batch is null there."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Keep and rename source columns to a target's (source, target) pairs, in target order.
+
+    A missing source column is an error, reported before any job runs.
+    """
+    missing = [src for src, _ in columns if src not in df.columns]
+    if missing:
+        raise ValueError(f"source columns missing: {missing}")
+    return df.select(*[df[src].alias(dst) for src, dst in columns])

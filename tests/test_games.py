@@ -1,6 +1,7 @@
 """Game reshaping: current rows, neutral-site repair, home/away pairing."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -62,3 +63,19 @@ def test_latest_pull_wins_and_repeats_count_once(spark):
     got = {(r.TEAM_ID, r.AST) for r in staged.collect()}
     assert got == {(1, 12), (2, 20)}
     assert I.stage_log(df, ["GAME_ID", "TEAM_ID"], seasons=[2019]).count() == 0
+
+
+def test_staging_writes_by_season_and_reports(spark, sf0001, tmp_path):
+    from courtside.plans import logs as L
+    out = str(tmp_path / "staged")
+    rep = L.stage_team_game_logs(spark, sf0001, out, seasons=[2020, 1990])
+    assert rep["missing_seasons"] == ["1990-91"]
+    written = spark.read.parquet(out)
+    assert written.count() == rep["rows"] == L.ingest_team_game_logs(spark, sf0001, seasons=[2020]).count()
+    assert any(p.startswith("SEASON_YEAR=") for p in os.listdir(out))
+    roster = L.stage_rosters(spark, sf0001, str(tmp_path / "rosters"), seasons=["2023-24"])
+    assert roster["dropped_incomplete"] > 0
+    assert all(s == "2023-24" for s, _ in roster["teams_missing"])
+    assert L.stage_team_info(spark, sf0001, str(tmp_path / "teams")) == 30
+    rep = L.repair_report(spark, sf0001)
+    assert rep["games"] > 0 and rep["neutral_site_games"] > 0

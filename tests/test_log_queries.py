@@ -37,3 +37,25 @@ CASES = [
 def test_matches_reference_sql(spark, request, fn, sql, which):
     data = request.getfixturevalue(which)
     assert_matches_sql(fn(spark, data), data, load_sql(sql), rel=1e-9, abs_tol=1e-9)
+
+
+def test_csv_round_trip_and_union(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+    from courtside.sources.extracts import conform, read_extract, union_batches, write_csv_extract
+    logs = read_extract(spark, sf0001, "team_game_logs")
+    path = str(tmp_path / "csv")
+    write_csv_extract(logs, path, partition_by=None)
+    staged = L.stage_from_csv(spark, path, season_type=None)
+    exp = L.ingest_team_game_logs(spark, sf0001, season_type=None).toPandas()
+    from compare import assert_same_rows
+    assert_same_rows(staged, exp, rel=0, abs_tol=0)
+    a = logs.select("GAME_ID", "TEAM_ID").limit(3)
+    b = logs.select("GAME_ID", "PTS").limit(2)
+    u = union_batches([a, b])
+    assert u.count() == 5 and set(u.columns) == {"GAME_ID", "TEAM_ID", "PTS"}
+    c = conform(logs, [("TEAM_ID", "team_id"), ("PTS", "pts")])
+    assert c.columns == ["team_id", "pts"]
+    import pytest
+    with pytest.raises(ValueError):
+        conform(logs, [("NOPE", "x")])
+    assert c.where(F.col("pts").isNull()).count() == 0
