@@ -85,16 +85,18 @@ def prepare_team_box_score(team_logs: DataFrame) -> DataFrame:
                       F.col("WL").eqNullSafe("W").alias("win"), *_stats())
 
 
-def prepare_player_box_score(player_logs: DataFrame, raw: bool = False, keep_pull: bool = False) -> DataFrame:
+def prepare_player_box_score(player_logs: DataFrame, raw: bool = False, keep_pull: bool = False,
+                             keep_season: bool = False) -> DataFrame:
     """One row per current (game, player).
 
     ``raw`` keeps minutes and percentages unrounded (for type checks);
     ``keep_pull`` adds the row's ``pulled_at`` so later merges can let the
-    newest pull win.
+    newest pull win; ``keep_season`` adds the row's ``season`` for partitioning.
     """
     cur = latest_per_key(player_logs, ["GAME_ID", "PLAYER_ID"])
     minutes = F.col("MIN").cast("double") if raw else F.bround(F.col("MIN"), 2).try_cast("decimal(5,2)")
     extra = [F.col("PULLED_AT").alias("pulled_at")] if keep_pull else []
+    extra += [F.col("SEASON_YEAR").alias("season")] if keep_season else []
     return cur.select(F.col("GAME_ID").cast("bigint").alias("game_id"), F.col("PLAYER_ID").alias("player_id"),
                       F.col("TEAM_ID").alias("team_id"), minutes.alias("min_played"), *_stats(not raw),
                       F.col("PLUS_MINUS").cast("bigint").alias("plus_minus"), *extra)

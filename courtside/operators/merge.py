@@ -75,3 +75,71 @@ def upsert_version(spark: SparkSession, base: str, batch: DataFrame, keys: list[
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def _committed_versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        nm = st.getPath().getName()
+        if nm.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append((int(nm.split("=", 1)[1]), st.getPath().toString()))
+    return sorted(out)
+
+
+def _part_folders(spark: SparkSession, version_path: str) -> dict[str, str]:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(version_path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return {st.getPath().getName().split("=", 1)[1]: st.getPath().toString()
+            for st in fs.listStatus(hpath) if st.isDirectory() and st.getPath().getName().startswith("_part=")}
+
+
+def current_partitions(spark: SparkSession, base: str, below: int | None = None) -> dict[str, str]:
+    """Folder of the latest committed copy of every partition (versions < ``below`` when given)."""
+    latest: dict[str, str] = {}
+    for v, path in _committed_versions(spark, base):
+        if below is not None and v >= below:
+            continue
+        latest.update(_part_folders(spark, path))
+    return latest
+
+
+def read_partitioned(spark: SparkSession, base: str, schema=None, below: int | None = None) -> DataFrame | None:
+    """The current table: each partition's latest committed copy, read together."""
+    paths = sorted(current_partitions(spark, base, below).values())
+    if not paths:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths)
+
+
+def upsert_partitioned(spark: SparkSession, base: str, batch: DataFrame, keys: list[str], order_col: str,
+                       part_col: str, version: int | None = None) -> int:
+    """Latest-wins merge that rewrites only the partitions the batch touches.
+
+    Every key must lie in one partition (a game lies in one season).  The
+    touched partitions' current copies are merged with the batch and written,
+    in one job, as ``version=<v>/_part=<value>``; untouched partitions keep
+    their earlier copies.  Readers take each partition's highest committed
+    copy, so they see the table before or after the merge.  Replaying a
+    version rewrites it from the versions below it.  Returns the version written.
+    """
+    batch = batch.persist()
+    touched = sorted(str(r[0]) for r in batch.select(part_col).distinct().collect())
+    prior = current_partitions(spark, base, version)
+    if version is None:
+        done = _committed_versions(spark, base)
+        version = (done[-1][0] + 1) if done else 0
+    olds = [prior[p] for p in touched if p in prior]
+    stored = spark.read.parquet(*olds) if olds else None
+    merged = merge_latest(stored, batch.select(*(stored.columns if stored is not None else batch.columns)),
+                          keys, order_col)
+    (merged.withColumn("_part", F.col(part_col).cast("string"))
+           .write.mode("overwrite").partitionBy("_part").parquet(os.path.join(base, f"version={version}")))
+    batch.unpersist()
+    return version

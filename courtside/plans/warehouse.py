@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from courtside.operators import games as G
 from courtside.operators import loading as LD
 from courtside.operators import quality as Q
-from courtside.operators.merge import upsert_version
+from courtside.operators.merge import read_partitioned, upsert_partitioned
 from courtside.session import run_dir
 from courtside.sources.extracts import NATURAL_KEYS, read_extract
 from courtside.sources.warehouse import LOAD_ORDER, SPECS, Warehouse
@@ -206,13 +206,14 @@ BOX_COLUMNS = [c for c in SPECS["player_box_score"].column_names if c != "player
 def upsert_player_box_scores(spark: SparkSession, base_dir: str, player_logs: DataFrame) -> DataFrame:
     """Merge player log rows into the stored player box score table; newest pull wins per (game, player).
 
-    The stored table keeps each row's pull time so that a late, older row
-    never replaces a newer one; the merged table is committed as a new
-    version (readers see the old or the new table) and returned.
+    The stored table keeps each row's pull time (so a late, older row never
+    replaces a newer one) and season; only the seasons the batch touches are
+    rewritten, committed together as a new version, so readers see the old
+    or the new table.  The merged table is returned.
     """
-    batch = LD.prepare_player_box_score(player_logs, keep_pull=True)
-    path = upsert_version(spark, base_dir, batch, ["game_id", "player_id"], "pulled_at")
-    return spark.read.parquet(path).select(*BOX_COLUMNS)
+    batch = LD.prepare_player_box_score(player_logs, keep_pull=True, keep_season=True)
+    upsert_partitioned(spark, base_dir, batch, ["game_id", "player_id"], "pulled_at", "season")
+    return read_partitioned(spark, base_dir).select(*BOX_COLUMNS)
 
 
 def main(argv=None) -> int:

@@ -1,17 +1,18 @@
 """Structured Streaming jobs that keep staged tables current as extract files arrive.
 
 Files landing in a source folder are read as a stream; each micro-batch is
-merged into a versioned staged table (latest pull per key wins, see
-``courtside.operators.merge``).  The stream's checkpoint records which files
-were consumed; the merge for batch ``b`` writes version ``b`` from the latest
-version below it, so a batch replayed after a crash rewrites the same
-version with the same content.  Stopping and restarting at any point therefore
-ends in the same table with no key twice.
+merged into a season-partitioned, versioned staged table (latest pull per key
+wins, see ``courtside.operators.merge``): only the seasons the batch touches
+are rewritten.  The stream's checkpoint records which files were consumed;
+the merge for batch ``b`` writes version ``b`` from the copies below it, so a
+batch replayed after a crash rewrites the same version with the same content.
+Stopping and restarting at any point therefore ends in the same table with
+no key twice.
 
 The game table is maintained the same way: each micro-batch first updates the
 staged team rows, then rebuilds only the games whose ids the batch touched
 (their rows are selected by a semi-join on the touched ids) and replaces
-those games in the game table.
+those games in their seasons' copies of the game table.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from courtside.functions import columns as C
 from courtside.operators import games as G
 from courtside.operators.current import latest_per_key
-from courtside.operators.merge import latest_below, read_current, upsert_version
+from courtside.operators.merge import current_partitions, read_partitioned, upsert_partitioned
 from courtside.sources.extracts import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -60,14 +61,15 @@ def run_log_upsert(spark: SparkSession, source_dir: str, table: str, keys: list[
     """Consume every file now in ``source_dir`` into the staged table, then stop."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(batch.sparkSession, staged_dir, batch, keys, "PULLED_AT", version=int(batch_id))
+        upsert_partitioned(batch.sparkSession, staged_dir, batch, keys, "PULLED_AT", "SEASON_YEAR",
+                           version=int(batch_id))
 
     _run(_source(spark, source_dir, table, max_files_per_batch), merge, checkpoint_dir, timeout_s)
 
 
 def staged_log(spark: SparkSession, staged_dir: str, table: str) -> DataFrame:
     """Current staged rows with the derived columns."""
-    cur = read_current(spark, staged_dir, SCHEMAS[table])
+    cur = read_partitioned(spark, staged_dir, SCHEMAS[table])
     if cur is None:
         cur = spark.createDataFrame([], SCHEMAS[table])
     return staged_view(cur)
@@ -82,20 +84,14 @@ def run_game_build(spark: SparkSession, source_dir: str, staged_dir: str, games_
         s = batch.sparkSession
         b = int(batch_id)
         batch = batch.persist()
-        staged_path = upsert_version(s, staged_dir, batch, keys, "PULLED_AT", version=b)
-        staged = s.read.parquet(staged_path)
-        touched = batch.select("GAME_ID").distinct()
-        rows = staged.join(touched, "GAME_ID", "left_semi")
+        upsert_partitioned(s, staged_dir, batch, keys, "PULLED_AT", "SEASON_YEAR", version=b)
+        staged = read_partitioned(s, staged_dir, SCHEMAS["team_game_logs"])
+        touched = batch.select("GAME_ID", "SEASON_YEAR").distinct()
+        # only the touched games' current rows are re-read and re-paired
+        rows = staged.join(touched, ["GAME_ID", "SEASON_YEAR"], "left_semi")
         repaired = G.repair_neutral_site(G.with_home_flag(rows))
         new_games = G.game_rows(repaired)
-        prev = latest_below(s, games_dir, b)
-        if prev is not None:
-            kept = s.read.parquet(prev).join(touched.select(F.col("GAME_ID").cast("bigint").alias("game_id")),
-                                             "game_id", "left_anti")
-            games = kept.unionByName(new_games)
-        else:
-            games = new_games
-        games.write.mode("overwrite").parquet(os.path.join(games_dir, f"version={b}"))
+        upsert_games(s, games_dir, new_games, touched, b)
         sides = rows.groupBy("GAME_ID").count().where(F.col("count") < 2).count()
         log.info("batch %d: %d touched games still missing a side", b, sides)
         batch.unpersist()
@@ -103,14 +99,28 @@ def run_game_build(spark: SparkSession, source_dir: str, staged_dir: str, games_
     _run(_source(spark, source_dir, "team_game_logs", max_files_per_batch), merge, checkpoint_dir, timeout_s)
 
 
+def upsert_games(spark: SparkSession, games_dir: str, new_games: DataFrame, touched: DataFrame, version: int) -> None:
+    """Replace the touched games in their seasons' partitions of the game table."""
+    prior = current_partitions(spark, games_dir, version)
+    seasons = sorted(str(r[0]) for r in touched.select("SEASON_YEAR").distinct().collect())
+    olds = [prior[p] for p in seasons if p in prior]
+    ids = touched.select(F.col("GAME_ID").cast("bigint").alias("game_id"))
+    games = new_games
+    if olds:
+        kept = spark.read.parquet(*olds).join(ids, "game_id", "left_anti")
+        games = kept.unionByName(new_games)
+    (games.withColumn("_part", F.col("season_year")).write.mode("overwrite").partitionBy("_part")
+          .parquet(os.path.join(games_dir, f"version={version}")))
+
+
 def games_missing_a_side(spark: SparkSession, staged_dir: str) -> DataFrame:
     """Games whose staged rows are fewer than two (still waiting for a side)."""
-    cur = read_current(spark, staged_dir, SCHEMAS["team_game_logs"])
+    cur = read_partitioned(spark, staged_dir, SCHEMAS["team_game_logs"])
     return cur.groupBy("GAME_ID").count().where(F.col("count") < 2).select("GAME_ID")
 
 
 def current_games(spark: SparkSession, games_dir: str) -> DataFrame | None:
-    return read_current(spark, games_dir)
+    return read_partitioned(spark, games_dir)
 
 
 def batch_equivalent(logs: DataFrame, keys: list[str]) -> DataFrame:

@@ -56,3 +56,21 @@ def test_versioned_merge_keeps_latest_and_is_repeatable(spark, tmp_path):
     first = sorted(tuple(r) for r in read_current(spark, base).select("k", "v").collect())
     upsert_version(spark, base, b, ["k"], "ts")
     assert sorted(tuple(r) for r in read_current(spark, base).select("k", "v").collect()) == first == [(1, 11), (2, 20)]
+
+
+def test_partitioned_merge_rewrites_only_touched_partitions(spark, tmp_path):
+    from courtside.operators.merge import current_partitions, read_partitioned, upsert_partitioned
+    base = str(tmp_path / "p")
+    schema = "k long, season string, v long, ts timestamp_ntz"
+    first = spark.createDataFrame([(1, "a", 1, T0), (2, "b", 2, T0)], schema)
+    upsert_partitioned(spark, base, first, ["k"], "ts", "season")
+    before = current_partitions(spark, base)
+    late = spark.createDataFrame([(1, "a", 5, T0 + dt.timedelta(1)), (3, "a", 7, T0)], schema)
+    v = upsert_partitioned(spark, base, late, ["k"], "ts", "season")
+    after = current_partitions(spark, base)
+    assert after["b"] == before["b"] and after["a"] != before["a"]
+    got = sorted(tuple(r) for r in read_partitioned(spark, base).select("k", "v").collect())
+    assert got == [(1, 5), (2, 2), (3, 7)]
+    # replaying the same version gives the same table
+    upsert_partitioned(spark, base, late, ["k"], "ts", "season", version=v)
+    assert sorted(tuple(r) for r in read_partitioned(spark, base).select("k", "v").collect()) == got
