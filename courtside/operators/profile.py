@@ -40,42 +40,32 @@ def _long(df: DataFrame, cols: list[str], group: str | None = None) -> DataFrame
               .unpivot(keep, cols, "column_name", "value").where(F.col("value").isNotNull()))
 
 
-def exact_quantiles(long: DataFrame, key_cols: list[str], probs: list[float]) -> dict:
-    """Interpolated quantiles at position p(n - 1) of the sorted values, per key.
-
-    ``long`` has the key columns and ``value``.  Returns {key tuple: [q per prob]}.
-    One count per key, one distributed rank, and a filter down to at most
-    2 x len(probs) rows per key, which are the only rows collected.
+def exact_quantiles(long: DataFrame, key_cols: list[str], probs: list[float], names: list[str]) -> DataFrame:
+    """One row per key: ``names[i]`` is the interpolated quantile at position p(n - 1) of the sorted values.
+
+    ``long`` has the key columns and ``value``.  Values are ranked with the
+    range-partitioned row number; each key's count is joined back (one row
+    per key), the two order statistics around every quantile position are
+    kept, and a grouped aggregate interpolates between them.  Nothing is
+    collected, and no task holds more than its range of values.
     """
-    counts = {tuple(r[k] for k in key_cols): int(r["n"])
-              for r in long.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("n")).collect()}
-    wanted = []
-    for key, n in counts.items():
-        for p in probs:
-            pos = p * (n - 1)
-            lo = math.floor(pos)
-            wanted += [(*key, lo), (*key, min(lo + 1, n - 1))]
-    if not wanted:
-        return {}
-    spark = long.sparkSession
-    types = ", ".join(f"`{k}` {long.schema[k].dataType.simpleString()}" for k in key_cols)
-    pick = spark.createDataFrame(sorted(set(wanted)), f"{types}, _pos long")
+    counts = long.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
     ranked = with_row_number(long.select(*key_cols, "value"), ["value"], group_cols=key_cols, name="_pos", start=0)
-    # the picked positions are 2 x probs per key: bounded by the key count, which the caller controls
-    got = ranked.join(F.broadcast(pick), [*key_cols, "_pos"]).select(*key_cols, "_pos", "value").collect()
-    at = {(tuple(r[k] for k in key_cols), int(r["_pos"])): float(r["value"]) for r in got}
-    out = {}
-    for key, n in counts.items():
-        qs = []
-        for p in probs:
-            pos = p * (n - 1)
-            lo = math.floor(pos)
-            hi = min(lo + 1, n - 1)
-            frac = pos - lo
-            a, b = at[(key, lo)], at[(key, hi)]
-            qs.append(a + (b - a) * frac)
-        out[key] = qs
-    return out
+    j = ranked.join(counts, key_cols)
+    n1 = F.col("_n") - F.lit(1)
+    aggs, keep = [], F.lit(False)
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * n1
+        lo = F.floor(pos)
+        hi = F.least(lo + F.lit(1), n1)
+        keep = keep | (F.col("_pos") == lo) | (F.col("_pos") == hi)
+        aggs += [F.max(F.when(F.col("_pos") == lo, F.col("value"))).alias(f"_lo{i}"),
+                 F.max(F.when(F.col("_pos") == hi, F.col("value"))).alias(f"_hi{i}"),
+                 F.first(pos - lo).alias(f"_f{i}")]
+    picked = j.where(keep).groupBy(*key_cols).agg(*aggs)
+    return picked.select(*key_cols, *[
+        (F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}")).alias(names[i])
+        for i in range(len(probs))])
 
 
 def describe(df: DataFrame, cols: list[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
@@ -96,8 +86,9 @@ def describe(df: DataFrame, cols: list[str], approx: bool = False, accuracy: int
     if approx:
         qs = {c: row[f"q{i}"] for i, c in enumerate(cols)}
     else:
-        got = exact_quantiles(_long(df, cols), ["column_name"], [0.25, 0.5, 0.75])
-        qs = {c: got.get((c,)) for c in cols}
+        got = exact_quantiles(_long(df, cols), ["column_name"], [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+        # one row per numeric column: bounded by the schema
+        qs = {r["column_name"]: [r["q25"], r["q50"], r["q75"]] for r in got.collect()}
     out = []
     for i, c in enumerate(cols):
         n = int(row[f"n{i}"])
@@ -139,17 +130,14 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """n, quartiles, IQR, whiskers (farthest values within 1.5 IQR) and outlier count per group."""
-    spark = df.sparkSession
     v = F.col(f"`{value}`").cast("double")
     base = df.select(F.col(f"`{group}`").alias("_g"), v.alias("value")).where(
         F.col("_g").isNotNull() & F.col("value").isNotNull())
-    qs = exact_quantiles(base, ["_g"], [0.25, 0.5, 0.75])
-    gtype = base.schema["_g"].dataType.simpleString()
-    fences = spark.createDataFrame([(k[0], *q) for k, q in qs.items()], f"_g {gtype}, q1 double, median double, q3 double")
+    fences = exact_quantiles(base, ["_g"], [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     fences = fences.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_f = F.col("q1") - F.lit(1.5) * F.col("iqr")
     hi_f = F.col("q3") + F.lit(1.5) * F.col("iqr")
-    # one fence row per group; groups are few relative to rows, and the join is left to adaptive execution
+    # one fence row per group; the join is left to adaptive execution, which broadcasts it when small
     j = base.join(fences, "_g")
     agg = j.groupBy("_g").agg(
         F.count(F.lit(1)).alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
