@@ -1,8 +1,10 @@
-"""The log jobs against their reference SQL on the shared tables, including the odd copy."""
+"""Jobs against their reference SQL on the given tables, including the odd copy."""
 
 import pytest
 
 from compare import assert_matches_sql
+from courtside.plans import admissions as A
+from courtside.plans import colleges as CO
 from courtside.plans import logs as L
 from courtside.plans import profiling as P
 from courtside.plans import warehouse as W
@@ -29,6 +31,14 @@ CASES = [
     (P.describe, "college_describe"),
     (P.histogram, "college_histogram"),
     (P.box_stats, "college_box_stats"),
+    (P.pearson_corr, "college_correlations"),
+    (A.class_counts, "class_counts"),
+    (A.group_tail_split, "applicant_tail_split"),
+    (CO.one_hot, "private_indicators"),
+    (CO.kfold_assign, "college_folds"),
+    (CO.univariate_screen, "univariate_fits"),
+    (CO.standardize, "college_zscores"),
+    (CO.fitted_curve, "single_predictor_fits"),
 ]
 
 
