@@ -54,9 +54,17 @@ def load_draft(spark: SparkSession, data_dir: str, start_year: int | None = 2000
     return _with_ids(LD.prepare_draft(_x(spark, data_dir, "player_index"), start_year, end_year), "draft")
 
 
-def load_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared game batch: one row per home/away pair after the neutral-site repair."""
-    return LD.prepare_game(_x(spark, data_dir, "team_game_logs"))
+def load_game(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
+    """Prepared game batch: one row per home/away pair after the neutral-site repair.
+
+    With ``check`` the batch is refused (``HomeSideError``) when a game does
+    not have exactly one home row after the repair.
+    """
+    repaired = G.repaired_team_rows(_x(spark, data_dir, "team_game_logs"))
+    if check:
+        result = G.check_one_home(repaired)
+        log.info("games=%d neutral_site_games=%d", result.games, result.neutral_games)
+    return G.game_rows(repaired)
 
 
 def load_team_box_score(spark: SparkSession, data_dir: str) -> DataFrame:
