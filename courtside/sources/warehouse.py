@@ -145,6 +145,16 @@ class Warehouse:
     def append(self, name: str, df: DataFrame) -> None:
         df.select(*SPECS[name].column_names).write.mode("append").parquet(self.path(name))
 
+    def sql(self, query: str, args: dict | None = None) -> DataFrame:
+        """Run a SQL query over the six tables, registered as temporary views under their names.
+
+        Values go in as named parameters (``:name`` in the text, ``args`` here),
+        never pasted into the query.
+        """
+        for name in LOAD_ORDER:
+            self.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(query, args=args or {})
+
     def row_counts(self) -> DataFrame:
         """(table_name, rows) for all six tables, sorted by name; a missing table counts 0."""
         parts = None

@@ -1,7 +1,6 @@
 """Discriminant analysis, nearest neighbours and evaluation against brute force."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

@@ -80,3 +80,11 @@ def test_team_box_score_check_failure_writes_nothing(spark, tmp_path):
     assert LD.guarded_append(wh, "team_box_score", bad).status == "failed"
     assert wh.read("team_box_score").count() == 0
     assert LD.guarded_append(wh, "team_box_score", base).status == "loaded"
+
+
+def test_warehouse_sql_with_named_parameters(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    LD.guarded_append(wh, "team", teams(spark, [1, 2, 3]))
+    got = wh.sql("SELECT team_id FROM team WHERE team_id >= :lo ORDER BY team_id", {"lo": 2}).collect()
+    assert [r.team_id for r in got] == [2, 3]
+    assert {r.table_name: r.rows for r in wh.row_counts().collect()}["team"] == 3
