@@ -11,6 +11,9 @@ them happens on those few rows.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +21,25 @@ from pyspark.sql import functions as F
 from courtside.operators.ordering import with_row_number
 
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """(column_name, data_type, ordinal, nulls, distinct_values) in column order, from one aggregate."""
+def column_profile(df: DataFrame, threads: int = 8) -> DataFrame:
+    """(column_name, data_type, ordinal, nulls, distinct_values) in column order.
+
+    Null counts come from one aggregate.  Exact distinct counts run as one
+    two-phase aggregate per column, each reading only its column, submitted
+    concurrently; a single aggregate with a distinct count per column would
+    instead expand every row once per column.
+    """
     spark = df.sparkSession
     fields = df.schema.fields
-    aggs = []
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
-    row = df.agg(*aggs).first()
-    rows = [(f.name, f.dataType.simpleString(), i + 1, int(row[f"n{i}"]), int(row[f"d{i}"]))
-            for i, f in enumerate(fields)]
+    row = df.agg(*[F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"n{i}") for i, f in enumerate(fields)]).first()
+
+    def distinct(i: int) -> int:
+        c = F.col(f"`{fields[i].name}`")
+        return int(df.select(c).agg(F.count_distinct(c)).first()[0])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(fields)))) as pool:
+        counts = list(pool.map(distinct, range(len(fields))))
+    rows = [(f.name, f.dataType.simpleString(), i + 1, int(row[f"n{i}"]), counts[i]) for i, f in enumerate(fields)]
     return spark.createDataFrame(rows, "column_name string, data_type string, ordinal int, nulls bigint, "
                                        "distinct_values bigint")
 
@@ -153,35 +164,48 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def pearson_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Correlation and complete-pair count for every ordered column pair, from one aggregate.
-
-    Each pair uses only rows where both values are present; the deviations are
-    taken over those same rows.  A constant column or fewer than two pairs gives null.
+    """Correlation and complete-pair count for every ordered column pair.
+
+    Each pair uses only rows where both values are present, with deviations
+    taken over those same rows.  A constant column or fewer than two pairs
+    gives null.  One pass: every task turns its rows into a presence mask M
+    and values Z (shifted by the column means, zero where missing) and emits
+    the matrix products M'M, Z'M, (Z*Z)'M and Z'Z -- the pairwise-complete
+    counts and sums -- which add up across tasks.
     """
     spark = df.sparkSession
-    x = {c: F.col(f"`{c}`").cast("double") for c in cols}
-    aggs = []
-    idx = {}
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            both = x[a].isNotNull() & x[b].isNotNull()
-            xa, xb = F.when(both, x[a]), F.when(both, x[b])
-            idx[(i, j)] = len(idx)
-            k = idx[(i, j)]
-            aggs += [F.count_if(both).alias(f"n{k}"), F.covar_pop(xa, xb).alias(f"c{k}"),
-                     F.stddev_pop(xa).alias(f"sa{k}"), F.stddev_pop(xb).alias(f"sb{k}")]
-    row = df.agg(*aggs).first()
+    x = [F.col(f"`{c}`").cast("double") for c in cols]
+    means = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(x)]).first()
+    shift = np.array([float(means[f"m{i}"]) if means[f"m{i}"] is not None else 0.0 for i in range(len(cols))])
+    k = len(cols)
+    src = df.select(*[c.alias(f"_v{i}") for i, c in enumerate(x)])
+
+    def run(batches):
+        import pandas as pd
+        acc = np.zeros((4, k, k))
+        for pdf in batches:
+            v = pdf[[f"_v{i}" for i in range(k)]].to_numpy(dtype=float)
+            m = ~np.isnan(v)
+            z = np.where(m, v - shift, 0.0)
+            mf = m.astype(float)
+            acc += np.stack([mf.T @ mf, z.T @ mf, (z * z).T @ mf, z.T @ z])
+        yield pd.DataFrame({"acc": [acc.ravel().tolist()]})
+
+    parts = src.mapInPandas(run, "acc array<double>").collect()
+    tot = np.sum([np.array(r["acc"]).reshape(4, k, k) for r in parts], axis=0) if parts else np.zeros((4, k, k))
+    n, s_a, s_aa, s_ab = tot
     out = []
-    for (i, j), k in idx.items():
-        n = int(row[f"n{k}"])
-        c, sa, sb = row[f"c{k}"], row[f"sa{k}"], row[f"sb{k}"]
-        r = None
-        if n >= 2 and sa and sb and sa > 0 and sb > 0:
-            r = max(-1.0, min(1.0, c / (sa * sb)))
-            if i == j:
-                r = 1.0
-        out.append((cols[i], cols[j], r, n))
-        if i != j:
-            out.append((cols[j], cols[i], r, n))
+    for i in range(k):
+        for j in range(k):
+            nij = n[i, j]
+            r = None
+            if nij >= 2:
+                cov = nij * s_ab[i, j] - s_a[i, j] * s_a[j, i]
+                va = nij * s_aa[i, j] - s_a[i, j] ** 2
+                vb = nij * s_aa[j, i] - s_a[j, i] ** 2
+                scale_a = nij * s_aa[i, j] + s_a[i, j] ** 2
+                scale_b = nij * s_aa[j, i] + s_a[j, i] ** 2
+                if va > 1e-12 * max(scale_a, 1e-300) and vb > 1e-12 * max(scale_b, 1e-300):
+                    r = 1.0 if i == j else float(max(-1.0, min(1.0, cov / np.sqrt(va * vb))))
+            out.append((cols[i], cols[j], r, int(round(nij))))
     return spark.createDataFrame(out, "col_a string, col_b string, corr double, pairs bigint")

@@ -32,6 +32,7 @@ CASES = [
     (P.histogram, "college_histogram"),
     (P.box_stats, "college_box_stats"),
     (P.pearson_corr, "college_correlations"),
+    (P.column_profile, "player_log_profile"),
     (A.class_counts, "class_counts"),
     (A.group_tail_split, "applicant_tail_split"),
     (CO.one_hot, "private_indicators"),
