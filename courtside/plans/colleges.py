@@ -10,7 +10,9 @@ distributed rows with the model's few numbers as literals.
 
 from __future__ import annotations
 
+import logging
 import math
+import os
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +23,11 @@ from courtside.functions import stats as ST
 from courtside.operators import features as FE
 from courtside.operators import linear as LM
 from courtside.operators.ordering import with_row_number
+from courtside.session import run_dir
 from courtside.sources.extracts import read_extract
 
+log = logging.getLogger(__name__)
+
 ID, RESPONSE = "COLLEGE_ID", "Apps"
 DEFAULT_PREDICTORS = ["Accept", "Enroll", "Top10perc", "F_Undergrad", "Outstate", "Expend", "Grad_Rate"]
 
@@ -217,15 +222,21 @@ def scale_location(spark: SparkSession, data_dir: str, predictors=None) -> DataF
 
 
 def diagnostic_report(spark: SparkSession, data_dir: str, predictors=None, vif_path: str | None = None) -> DataFrame:
-    """Fitted value, residual, r, h, Cook's distance and flags per row; the VIF table is
-    written next to the report when ``vif_path`` is given."""
+    """Fitted value, residual, r, h, Cook's distance and flags per row.
+
+    The VIF table is written alongside, to ``vif_path`` or to a new folder
+    under the shared folder.
+    """
     m = _model(spark, data_dir, predictors)
     thr = 2.0 * m.p / m.fit.n
     out = m.scored().select(ID, "fitted", "residual", "r", "h", "cooks_d",
                             (F.col("h") > F.lit(thr)).alias("high_leverage"),
                             F.coalesce(F.col("cooks_d") > F.lit(0.5), F.lit(False)).alias("influential"))
-    if vif_path:
-        vif(spark, data_dir, predictors).write.mode("overwrite").parquet(vif_path)
+    path = vif_path or os.path.join(run_dir(spark, "diagnostics"), "vif")
+    vals = LM.vif_values(m.mom, m.fit)
+    rows = sorted(((t, round(v, 2)) for t, (_, v) in zip(m.terms, vals)), key=lambda r: (r[1], r[0]))
+    spark.createDataFrame(rows, "term string, vif double").write.mode("overwrite").parquet(path)
+    log.info("vif table written to %s", path)
     return out
 
 
