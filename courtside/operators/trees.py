@@ -39,16 +39,39 @@ def fit_tree(train: DataFrame, features: list[str], label: str, max_depth: int |
     return est.fit(assemble(train, features))
 
 
+def _memory_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    t = text.strip().lower().rstrip("b")
+    return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(int(t) / (1024 * 1024))
+
+
+def node_stats_budget_mb(spark: SparkSession) -> int:
+    """Memory for one pass's node statistics per task: a quarter of a task's share of executor memory.
+
+    Larger budgets let MLlib split more nodes per pass over the data; the
+    budget follows the configured executor memory (the driver's in local mode)
+    and the tasks that share it, between 32 and 1024 MB.
+    """
+    conf = spark.sparkContext.getConf()
+    master = spark.sparkContext.master
+    mem = conf.get("spark.executor.memory", None)
+    if master.startswith("local"):
+        mem = conf.get("spark.driver.memory", "1g")
+    cores = int(conf.get("spark.executor.cores", "0") or 0) or spark.sparkContext.defaultParallelism
+    share = _memory_mb(mem or "1g") / max(1, cores)
+    return int(min(1024, max(32, share / 4)))
+
+
 def fit_forest(train: DataFrame, features: list[str], label: str, trees: int, subset: str = "all",
                max_depth: int | None = None, max_bins: int = 32, seed: int = 0):
     """Bootstrap ensemble: ``subset='all'`` is bagging, a number is candidate features per split."""
     depth = MLLIB_MAX_DEPTH if max_depth is None else int(max_depth)
     # deep trees: cache each row's node ids between levels instead of re-routing from the root,
-    # and give each pass room for more nodes so fewer passes over the data are needed
+    # and let each pass split as many nodes as the task's memory allows
     est = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=int(trees),
                                 featureSubsetStrategy=str(subset), subsamplingRate=1.0, bootstrap=True,
                                 maxDepth=depth, maxBins=max_bins, seed=seed, cacheNodeIds=True,
-                                maxMemoryInMB=1024, checkpointInterval=10)
+                                maxMemoryInMB=node_stats_budget_mb(train.sparkSession), checkpointInterval=10)
     return est.fit(assemble(train, features))
 
 
