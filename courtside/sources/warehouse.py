@@ -113,6 +113,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._created: set[str] = set()
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -134,8 +135,41 @@ class Warehouse:
                 spec = SPECS[name]
                 self.spark.createDataFrame([], spec.schema()).write.mode("append").parquet(self.path(name))
                 made.append(name)
+                self._created.add(name)
         return made
 
+    def dependants(self, name: str) -> list[str]:
+        """Tables whose foreign keys lead to ``name``, directly or through others, children last."""
+        out: list[str] = []
+        for child in LOAD_ORDER:
+            if child in out or child == name:
+                continue
+            parents = {p for _, p, _ in SPECS[child].foreign_keys}
+            if name in parents or parents & set(out):
+                out.append(child)
+        return out
+
+    def drop(self, names) -> list[str]:
+        """Drop tables child first.  Only tables this warehouse created in this run can be dropped;
+        any other table is left alone and reported as an error."""
+        order = [n for n in reversed(LOAD_ORDER) if n in set(names)]
+        foreign = [n for n in order if n not in self._created]
+        if foreign:
+            raise PermissionError(f"not created by this run, not dropped: {foreign}")
+        jvm = self.spark._jvm
+        for name in order:
+            hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hpath, True)
+            self._created.discard(name)
+        return order
+
+    def truncate(self, name: str, cascade: bool = True) -> list[str]:
+        """Empty a table and, with ``cascade``, every table that depends on it; returns them child first."""
+        names = [name] + (self.dependants(name) if cascade else [])
+        dropped = self.drop(names)
+        self.create_missing([n for n in LOAD_ORDER if n in set(names)])
+        return dropped
+
     def read(self, name: str) -> DataFrame:
         spec = SPECS[name]
         if not self.exists(name):

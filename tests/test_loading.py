@@ -88,3 +88,17 @@ def test_warehouse_sql_with_named_parameters(spark, tmp_path):
     got = wh.sql("SELECT team_id FROM team WHERE team_id >= :lo ORDER BY team_id", {"lo": 2}).collect()
     assert [r.team_id for r in got] == [2, 3]
     assert {r.table_name: r.rows for r in wh.row_counts().collect()}["team"] == 3
+
+
+def test_lifecycle_create_truncate_cascade_and_drop(spark, tmp_path):
+    import pytest
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    assert wh.create_missing() == ["team", "player", "draft", "game", "team_box_score", "player_box_score"]
+    LD.guarded_append(wh, "team", teams(spark, [1, 2]))
+    assert wh.dependants("team") == ["draft", "game", "team_box_score", "player_box_score"]
+    assert wh.truncate("team") == ["player_box_score", "team_box_score", "game", "draft", "team"]
+    assert wh.read("team").count() == 0 and wh.exists("draft")
+    other = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(PermissionError):
+        other.drop(["team"])
+    assert wh.drop(["player"]) == ["player"] and not wh.exists("player")
