@@ -65,6 +65,22 @@ def neutral_site_rows(logs: DataFrame) -> DataFrame:
                .select("GAME_ID", "TEAM_ID", "MATCHUP", "PTS", "PULLED_AT"))
 
 
+def enforce_one_home(repaired: DataFrame, game_col: str = "GAME_ID") -> DataFrame:
+    """The repaired rows, failing the job if a game has other than one home row.
+
+    The check is a window sum over the game, which shares the repair's
+    partitioning, so it adds no shuffle and no pass: the error is raised while
+    the rows are produced.
+    """
+    homes = F.sum("IS_HOME").over(Window.partitionBy(game_col))
+    bad = F.raise_error(F.concat(F.lit("game "), F.col(game_col).cast("string"),
+                                 F.lit(" does not have exactly one home row after the neutral-site repair")))
+    return (repaired.withColumn("_homes", homes)
+                    .withColumn("IS_HOME", F.when(F.col("_homes") == 1, F.col("IS_HOME"))
+                                .otherwise(bad.cast("int")))
+                    .drop("_homes"))
+
+
 def home_side_counts(repaired: DataFrame) -> DataFrame:
     """Per game: home_rows, away_rows and neutral_site after the repair."""
     return (repaired.groupBy("GAME_ID")

@@ -6,8 +6,6 @@ over the extracts in ``data_dir``; ``stage_*`` functions also write.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,6 @@ from courtside.operators import quality as Q
 from courtside.operators.ordering import with_row_number
 from courtside.sources.extracts import SCHEMAS, read_csv_extract, read_extract
 
-log = logging.getLogger(__name__)
-
 
 def _team_logs(spark, data_dir):
     return read_extract(spark, data_dir, "team_game_logs")
@@ -142,22 +138,16 @@ def repair_report(spark: SparkSession, data_dir: str) -> dict:
 
 # --------------------------------------------------------- game reshaping
 
-def _checked(repaired: DataFrame, check: bool) -> None:
-    """Fail unless every game has exactly one home row; log games and neutral-site games."""
-    if check:
-        result = G.check_one_home(repaired)
-        log.info("games=%d neutral_site_games=%d", result.games, result.neutral_games)
-
-
 def fix_neutral_site_home(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
     """Home side and neutral-site flag per current (game, team) row after the repair.
 
-    With ``check`` the repaired rows are first verified to hold exactly one
-    home row per game (``HomeSideError`` otherwise), and the game and
-    neutral-site counts are logged.
+    With ``check`` the job fails while producing rows if a game does not have
+    exactly one home row afterwards; ``repair_report`` gives the game and
+    neutral-site counts.
     """
     rep = G.repaired_team_rows(_team_logs(spark, data_dir))
-    _checked(rep, check)
+    if check:
+        rep = G.enforce_one_home(rep)
     return rep.select("GAME_ID", "TEAM_ID", "IS_HOME", F.col("NEUTRAL_SITE").cast("int"))
 
 
@@ -169,18 +159,21 @@ def neutral_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_home_per_game(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
     """Games whose repaired rows are not exactly one home and one away row.
 
-    With ``check`` the job fails when a game has other than one home row, and
-    logs the game and neutral-site counts; one-row games are listed, not failed.
+    With ``check`` the job fails when a game has other than one home row;
+    one-row games are listed, not failed.  ``repair_report`` gives the game and
+    neutral-site counts.
     """
     rep = G.repaired_team_rows(_team_logs(spark, data_dir))
-    _checked(rep, check)
+    if check:
+        rep = G.enforce_one_home(rep)
     return G.games_without_one_home_and_away(rep)
 
 
 def load_game(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
     """The prepared game batch: one row per game with home and away sides (checked as above)."""
     rep = G.repaired_team_rows(_team_logs(spark, data_dir))
-    _checked(rep, check)
+    if check:
+        rep = G.enforce_one_home(rep)
     return G.game_rows(rep)
 
 

@@ -57,13 +57,12 @@ def load_draft(spark: SparkSession, data_dir: str, start_year: int | None = 2000
 def load_game(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
     """Prepared game batch: one row per home/away pair after the neutral-site repair.
 
-    With ``check`` the batch is refused (``HomeSideError``) when a game does
-    not have exactly one home row after the repair.
+    With ``check`` the job fails while producing the batch when a game does
+    not have exactly one home row after the repair (no extra pass).
     """
     repaired = G.repaired_team_rows(_x(spark, data_dir, "team_game_logs"))
     if check:
-        result = G.check_one_home(repaired)
-        log.info("games=%d neutral_site_games=%d", result.games, result.neutral_games)
+        repaired = G.enforce_one_home(repaired)
     return G.game_rows(repaired)
 
 

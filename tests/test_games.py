@@ -79,3 +79,12 @@ def test_staging_writes_by_season_and_reports(spark, sf0001, tmp_path):
     assert L.stage_team_info(spark, sf0001, str(tmp_path / "teams")) == 30
     rep = L.repair_report(spark, sf0001)
     assert rep["games"] > 0 and rep["neutral_site_games"] > 0
+
+
+def test_inline_check_fails_the_job_for_two_home_rows(spark):
+    from pyspark.errors import PySparkException
+    ok = logs(spark, [log_row("7", 1, "AAA vs. BBB", 90), log_row("7", 2, "BBB @ AAA", 80)])
+    assert G.enforce_one_home(G.repaired_team_rows(ok)).count() == 2
+    bad = logs(spark, [log_row("8", 3, "CCC vs. DDD", 90), log_row("8", 4, "DDD vs. CCC", 91)])
+    with pytest.raises(PySparkException):
+        G.game_rows(G.enforce_one_home(G.repaired_team_rows(bad))).collect()
