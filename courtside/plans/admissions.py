@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from courtside.operators import classify as CL
 from courtside.operators import features as FE
 from courtside.operators import metrics as ME
+from courtside.session import cut_lineage
 from courtside.sources.extracts import read_extract
 
 ID, LABEL = "APP_ID", "Group"
@@ -22,10 +23,14 @@ TAIL = 4
 
 
 def applicant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct applicants (copies share APP_ID) with both features, split per class."""
+    """Distinct applicants (copies share APP_ID) with both features, split per class.
+
+    The split rows feed the fit, the scoring and the metrics, so they are
+    checkpointed once instead of being recomputed by each job.
+    """
     rows = (read_extract(spark, data_dir, "applicants").dropDuplicates([ID])
             .na.drop("any", subset=FEATURES + [LABEL]))
-    return FE.group_tail_split(rows, LABEL, ID, TAIL)
+    return cut_lineage(FE.group_tail_split(rows, LABEL, ID, TAIL))
 
 
 def class_list(rows: DataFrame) -> list[int]:
@@ -41,7 +46,7 @@ class Scored:
 
 
 def _discriminant(spark, data_dir, kind) -> tuple[DataFrame, CL.Discriminant]:
-    rows = applicant_rows(spark, data_dir).persist()
+    rows = applicant_rows(spark, data_dir)
     model = CL.fit_discriminant(rows.where(F.col("split") == "train"), LABEL, FEATURES, kind)
     return rows, model
 
@@ -53,7 +58,7 @@ def score_discriminant(spark, data_dir, kind) -> Scored:
 
 
 def score_knn(spark, data_dir, k: int = 2) -> Scored:
-    rows = applicant_rows(spark, data_dir).persist()
+    rows = applicant_rows(spark, data_dir)
     train = rows.where(F.col("split") == "train")
     classes = class_list(train)
     feats = CL.standardized(train, FEATURES)
@@ -101,7 +106,7 @@ def lda_pairwise_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test error for every k from 1 to n_train - 2; the smallest k with the lowest test error."""
-    rows = applicant_rows(spark, data_dir).persist()
+    rows = applicant_rows(spark, data_dir)
     train = rows.where(F.col("split") == "train")
     classes = class_list(train)
     n_train = train.count()
@@ -124,7 +129,7 @@ def decision_regions(spark: SparkSession, data_dir: str, model: str = "lda", res
     """Predicted class over a resolution x resolution grid spanning the train range padded by ``pad``."""
     resolution = resolution or (200 if model == "knn" else 100)
     pad = pad if pad is not None else (0.1 if model == "knn" else 1.0)
-    rows = applicant_rows(spark, data_dir).persist()
+    rows = applicant_rows(spark, data_dir)
     train = rows.where(F.col("split") == "train")
     b = train.agg(F.min("GPA").alias("a0"), F.max("GPA").alias("a1"),
                   F.min("GMAT").alias("b0"), F.max("GMAT").alias("b1")).first()

@@ -23,7 +23,7 @@ from courtside.functions import stats as ST
 from courtside.operators import features as FE
 from courtside.operators import linear as LM
 from courtside.operators.ordering import with_row_number
-from courtside.session import run_dir
+from courtside.session import cut_lineage, run_dir
 from courtside.sources.extracts import read_extract
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ class OLSModel:
         self.predictors = list(predictors or DEFAULT_PREDICTORS)
         self.response = response
         used = [response] + self.predictors
-        self.rows = distinct_colleges(spark, data_dir).na.drop("any", subset=list(dict.fromkeys(used)))
+        self.rows = cut_lineage(distinct_colleges(spark, data_dir).na.drop("any", subset=list(dict.fromkeys(used))))
         # duplicate predictors get distinct internal names so each keeps its own term
         self.keys = [f"x{i}" for i in range(len(self.predictors))]
         self.x = {k: F.col(c).cast("double") for k, c in zip(self.keys, self.predictors)}
@@ -208,7 +208,7 @@ def vif(spark: SparkSession, data_dir: str, predictors=None) -> DataFrame:
 def qq_points(spark: SparkSession, data_dir: str, predictors=None) -> DataFrame:
     """Sorted studentized residuals against normal quantiles at i / (k + 1)."""
     m = _model(spark, data_dir, predictors)
-    r = m.scored().select(ID, "r").where(F.col("r").isNotNull()).persist()
+    r = m.scored().select(ID, "r").where(F.col("r").isNotNull())
     k = r.count()
     ranked = with_row_number(r, ["r", ID], name="i")
     out = ranked.select(F.col("i").cast("bigint").alias("i"), ID, F.col("r").alias("sample"),
@@ -391,7 +391,7 @@ class CollegeDesign:
         self.numeric = numeric_predictors(raw)
         used = [RESPONSE, "Private", *self.numeric]
         rows = raw.na.drop("any", subset=used)
-        self.split_rows = FE.top_fraction_split(rows, ID, test_fraction)
+        self.split_rows = cut_lineage(FE.top_fraction_split(rows, ID, test_fraction))
         self.stats = FE.scaling_stats(self.split_rows, self.numeric, where=F.col("split") == "train")
         z = FE.z_columns(self.stats)
         lv = FE.levels(self.split_rows.where(F.col("split") == "train"), "Private")

@@ -58,3 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with its lineage cut.
+
+    Used where several jobs reuse one prepared input: they read the written
+    copy instead of recomputing its shuffles, and a lost executor costs a
+    re-read, not a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
