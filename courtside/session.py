@@ -67,5 +67,10 @@ def cut_lineage(df):
     copy instead of recomputing its shuffles, and a lost executor costs a
     re-read, not a recomputation.
     """
+    from pyspark import StorageLevel
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # cached first, so writing the checkpoint does not compute the input a second time
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
