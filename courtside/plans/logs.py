@@ -221,14 +221,15 @@ SMALL_DISTINCT = 1000
 
 
 def approx_distinct_counts(df: DataFrame, cols, rsd: float = 0.01) -> dict:
-    """Distinct counts by HyperLogLog++, exact for columns with few values.
+    """Row count and distinct counts by HyperLogLog++, exact for columns with few values.
 
-    One pass estimates every column.  A column whose estimate is near or under
-    ``SMALL_DISTINCT`` is then counted exactly; such a count keeps a hash table
-    of at most a few thousand entries per task, so the second pass is a cheap
-    scan of that one column.
+    One pass counts the rows and estimates every column.  A column whose
+    estimate is near or under ``SMALL_DISTINCT`` is then counted exactly; such
+    a count keeps a hash table of at most a few thousand entries per task, so
+    the second pass is a cheap scan of that one column.
     """
-    est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols]).first().asDict()
+    est = df.agg(F.count(F.lit(1)).alias("_rows"),
+                 *[F.approx_count_distinct(c, rsd).alias(c) for c in cols]).first().asDict()
     small = [c for c in cols if est[c] < SMALL_DISTINCT * 1.1]
     if small:
         exact = df.agg(*[F.count_distinct(c).alias(c) for c in small]).first().asDict()
@@ -243,7 +244,6 @@ def approx_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                  ("player_game_logs", _player_logs(spark, data_dir), True)):
         cols = ["GAME_ID", "TEAM_ID"] + (["PLAYER_ID"] if has_player else [])
         est = approx_distinct_counts(df, cols)
-        n = df.count()
-        rows.append((name, n, est["GAME_ID"], est["TEAM_ID"], est.get("PLAYER_ID")))
+        rows.append((name, est["_rows"], est["GAME_ID"], est["TEAM_ID"], est.get("PLAYER_ID")))
     return spark.createDataFrame(
         rows, "table_name string, rows bigint, games bigint, teams bigint, players bigint")

@@ -70,3 +70,17 @@ def test_csv_round_trip_and_union(spark, sf0001, tmp_path):
     with pytest.raises(ValueError):
         conform(logs, [("NOPE", "x")])
     assert c.where(F.col("pts").isNull()).count() == 0
+
+
+def test_approx_log_summary_is_within_tolerance(spark, sf0001):
+    exact = {r.table_name: r for r in L.log_summary(spark, sf0001).collect()}
+    for r in L.approx_log_summary(spark, sf0001).collect():
+        e = exact[r.table_name]
+        assert r.rows == e.rows
+        for c in ("games", "teams", "players"):
+            if e[c] is None:
+                assert r[c] is None
+            elif e[c] < 1000:
+                assert r[c] == e[c]
+            else:
+                assert abs(r[c] - e[c]) <= 0.05 * e[c]
