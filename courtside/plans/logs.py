@@ -6,7 +6,7 @@ over the extracts in ``data_dir``; ``stage_*`` functions also write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions import columns as C
@@ -53,11 +53,10 @@ def ingest_player_game_logs(spark: SparkSession, data_dir: str, seasons=None,
 def stage_game_log(staged: DataFrame, out_dir: str, seasons=None, team_col="TEAM_ID") -> dict:
     """Write a staged log partitioned by season and report what was staged.
 
-    The counts are collected as observed metrics of the write itself, so the
-    report costs no extra pass; only the listed-but-absent seasons need a
-    small distinct query over the written, season-partitioned folder.
+    The row count is observed during the write itself.  Distinct games and
+    teams, and the listed seasons with no rows, are counted from the written
+    folder, reading only those columns (the seasons from the folder names).
     """
-    from pyspark.sql import Observation
     obs = Observation("staged")
     observed = staged.observe(obs, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("overwrite").partitionBy("SEASON_YEAR").parquet(out_dir)
@@ -117,7 +116,6 @@ def stage_player_game_logs(spark: SparkSession, data_dir: str, out_dir: str, sea
 
 def stage_team_info(spark: SparkSession, data_dir: str, out_dir: str) -> int:
     """Write the one-row-per-team file; returns its row count."""
-    from pyspark.sql import Observation
     obs = Observation("teams")
     ingest_team_info(spark, data_dir).observe(obs, F.count(F.lit(1)).alias("rows")) \
         .write.mode("overwrite").parquet(out_dir)
