@@ -53,3 +53,55 @@ def test_ridge_and_lasso_fits_match_their_objectives(spark, sf0001):
         else:
             assert grad[j] == pytest.approx(50.0 * np.sign(b[j]), abs=1e-4 * scale)
     assert lasso[0] == pytest.approx(y.mean() - Xt.mean(0) @ b, rel=1e-9)
+
+
+def _folds(n, k=5):
+    q, r = divmod(n, k)
+    sizes = [q + 1] * r + [q] * (k - r)
+    return np.repeat(np.arange(k), sizes)
+
+
+def _ols(X, y):
+    D = np.column_stack([np.ones(len(y)), X])
+    return np.linalg.lstsq(D, y, rcond=None)[0]
+
+
+def _r2(X, y, b):
+    e = y - (b[0] + X @ b[1:])
+    return 1 - (e @ e) / ((y - y.mean()) @ (y - y.mean()))
+
+
+def test_forward_selection_and_ridge_cv_match_brute_force(spark, sf0001):
+    df, X = rebuilt(sf0001)
+    names = [*NUMERIC, "Private_Yes"]
+    tr = (df.split == "train").to_numpy()
+    Xt, yt = X[tr, 1:], df.Apps.to_numpy(float)[tr]
+    Xs, ys = X[~tr, 1:], df.Apps.to_numpy(float)[~tr]
+    fold = _folds(len(yt))
+    chosen, path = [], []
+    for _ in range(len(names) - 1):
+        best = None
+        for j in range(len(names)):
+            if j in chosen:
+                continue
+            idx = chosen + [j]
+            cv = np.mean([_r2(Xt[fold == f][:, idx], yt[fold == f], _ols(Xt[fold != f][:, idx], yt[fold != f]))
+                          for f in range(5)])
+            if best is None or cv > best[1] + 1e-12:
+                best = (j, cv)
+        chosen.append(best[0])
+        path.append((names[best[0]], best[1], _r2(Xs[:, chosen], ys, _ols(Xt[:, chosen], yt))))
+    got = CO.forward_selection(spark, sf0001).orderBy("size").toPandas()
+    assert list(got.added_term) == [p[0] for p in path]
+    assert np.allclose(got.cv_r2, [p[1] for p in path], rtol=1e-8)
+    assert np.allclose(got.test_r2, [p[2] for p in path], rtol=1e-8)
+    cv = CO.ridge_lasso_cv(spark, sf0001).where("model = 'ridge'").toPandas().set_index("alpha")
+    for alpha in (0.005, 1.355, 10.0, 990.0):
+        errs = []
+        for f in range(5):
+            a, b = Xt[fold != f], yt[fold != f]
+            ac, bc = a - a.mean(0), b - b.mean()
+            beta = np.linalg.solve(ac.T @ ac + alpha * np.eye(a.shape[1]), ac.T @ bc)
+            e = yt[fold == f] - (b.mean() - a.mean(0) @ beta + Xt[fold == f] @ beta)
+            errs.append(e @ e / len(e))
+        assert cv.loc[alpha, "mean_mse"] == pytest.approx(np.mean(errs), rel=1e-8)
