@@ -32,11 +32,3 @@ def first_per_key(df: DataFrame, keys: list[str], order_cols: list) -> DataFrame
     return (df.withColumn("_first_rank", F.row_number().over(w))
               .where(F.col("_first_rank") == 1)
               .drop("_first_rank"))
-
-
-def distinct_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct rows of a table whose rows sharing ``keys`` are exact copies.
-
-    Deduplicating on the key hashes only the key columns instead of whole rows.
-    """
-    return df.dropDuplicates(keys)

@@ -412,9 +412,6 @@ def fit_lasso(mom: Moments, alpha: float, start: np.ndarray | None = None,
     return np.concatenate([[mom.ybar - float(mom.xbar @ b)], b])
 
 
-def lstsq_coef(mom: Moments) -> np.ndarray:
-    return fit_ols(mom).coef
-
 
 def r2_on(mom: Moments, coef: np.ndarray) -> float:
     tss = mom.syy

@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import key_text
+from courtside.functions.columns import key_text, lower_names
 from courtside.operators import games as G
 from courtside.operators.current import latest_per_key
 from courtside.operators.ordering import with_row_number
@@ -34,7 +34,7 @@ def prepare_team(team_info: DataFrame) -> DataFrame:
     """Distinct team rows, one per TEAM_ID, names lower-cased."""
     cols = ["TEAM_ID", "TEAM_NAME", "TEAM_ABBREVIATION", "TEAM_CITY", "TEAM_CONFERENCE", "TEAM_DIVISION",
             "TEAM_CODE", "TEAM_SLUG"]
-    return team_info.select(*cols).dropDuplicates(["TEAM_ID"]).toDF(*[c.lower() for c in cols])
+    return lower_names(team_info.select(*cols).dropDuplicates(["TEAM_ID"]))
 
 
 def _year_window(col: Column, start_year: int | None, end_year: int | None) -> Column:
@@ -188,9 +188,6 @@ class LoadResult:
     detail: str = ""
 
 
-class LoadFailed(RuntimeError):
-    """A batch broke a rule other than a repeated key; the run must stop."""
-
 
 def guarded_append(wh: Warehouse, name: str, batch: DataFrame, extra_failures: int = 0,
                    raw: DataFrame | None = None) -> LoadResult:

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from courtside.functions import columns as C
 from courtside.operators import games as G
-from courtside.operators.current import latest_per_key
 from courtside.operators.merge import current_partitions, read_partitioned, upsert_partitioned
 from courtside.sources.extracts import SCHEMAS
 
@@ -121,8 +120,3 @@ def games_missing_a_side(spark: SparkSession, staged_dir: str) -> DataFrame:
 
 def current_games(spark: SparkSession, games_dir: str) -> DataFrame | None:
     return read_partitioned(spark, games_dir)
-
-
-def batch_equivalent(logs: DataFrame, keys: list[str]) -> DataFrame:
-    """What the stream converges to: the staged view of the latest row per key over all rows."""
-    return staged_view(latest_per_key(logs, keys))

@@ -88,3 +88,12 @@ def test_inline_check_fails_the_job_for_two_home_rows(spark):
     bad = logs(spark, [log_row("8", 3, "CCC vs. DDD", 90), log_row("8", 4, "DDD vs. CCC", 91)])
     with pytest.raises(PySparkException):
         G.game_rows(G.enforce_one_home(G.repaired_team_rows(bad))).collect()
+
+
+def test_player_log_staging(spark, sf0001, tmp_path):
+    from courtside.plans import logs as L
+    out = str(tmp_path / "players")
+    rep = L.stage_player_game_logs(spark, sf0001, out, seasons=[2020], season_type=None)
+    assert rep["rows"] == spark.read.parquet(out).count() == L.ingest_player_game_logs(
+        spark, sf0001, seasons=[2020], season_type=None).count()
+    assert rep["missing_seasons"] == []
