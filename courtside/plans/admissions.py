@@ -45,20 +45,20 @@ class Scored:
         self.classes = classes
 
 
-def _discriminant(spark, data_dir, kind) -> tuple[DataFrame, CL.Discriminant]:
-    rows = applicant_rows(spark, data_dir)
+def _discriminant(spark, data_dir, kind, rows: DataFrame | None = None) -> tuple[DataFrame, CL.Discriminant]:
+    rows = rows if rows is not None else applicant_rows(spark, data_dir)
     model = CL.fit_discriminant(rows.where(F.col("split") == "train"), LABEL, FEATURES, kind)
     return rows, model
 
 
-def score_discriminant(spark, data_dir, kind) -> Scored:
-    rows, model = _discriminant(spark, data_dir, kind)
+def score_discriminant(spark, data_dir, kind, rows: DataFrame | None = None) -> Scored:
+    rows, model = _discriminant(spark, data_dir, kind, rows)
     out = model.transform(rows, FEATURES).select(ID, "split", LABEL, "prediction", "probability")
     return Scored(out, model.classes)
 
 
-def score_knn(spark, data_dir, k: int = 2) -> Scored:
-    rows = applicant_rows(spark, data_dir)
+def score_knn(spark, data_dir, k: int = 2, rows: DataFrame | None = None) -> Scored:
+    rows = rows if rows is not None else applicant_rows(spark, data_dir)
     train = rows.where(F.col("split") == "train")
     classes = class_list(train)
     feats = CL.standardized(train, FEATURES)
@@ -68,11 +68,12 @@ def score_knn(spark, data_dir, k: int = 2) -> Scored:
     return Scored(out, classes)
 
 
-def scored_model(spark, data_dir, model: str = "lda", k: int = 2) -> Scored:
+def scored_model(spark, data_dir, model: str = "lda", k: int = 2, rows: DataFrame | None = None) -> Scored:
+    """Scored rows of one model; ``rows`` lets several models share one prepared copy."""
     if model in ("lda", "qda"):
-        return score_discriminant(spark, data_dir, model)
+        return score_discriminant(spark, data_dir, model, rows)
     if model == "knn":
-        return score_knn(spark, data_dir, k)
+        return score_knn(spark, data_dir, k, rows)
     raise ValueError(f"unknown model {model!r}: use 'lda', 'qda' or 'knn'")
 
 
@@ -104,9 +105,9 @@ def lda_pairwise_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(ID, F.explode(F.array(*pairs)).alias("m")).select(ID, "m.class_a", "m.class_b", "m.margin")
 
 
-def knn_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_select_k(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Train and test error for every k from 1 to n_train - 2; the smallest k with the lowest test error."""
-    rows = applicant_rows(spark, data_dir)
+    rows = rows if rows is not None else applicant_rows(spark, data_dir)
     train = rows.where(F.col("split") == "train")
     classes = class_list(train)
     n_train = train.count()
@@ -120,8 +121,8 @@ def knn_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.withColumn("chosen", F.col("k") == F.lit(best)).orderBy("k")
 
 
-def chosen_k(spark, data_dir) -> int:
-    return int(knn_select_k(spark, data_dir).where("chosen").first()["k"])
+def chosen_k(spark, data_dir, rows: DataFrame | None = None) -> int:
+    return int(knn_select_k(spark, data_dir, rows).where("chosen").first()["k"])
 
 
 def decision_regions(spark: SparkSession, data_dir: str, model: str = "lda", resolution: int | None = None,
@@ -187,10 +188,11 @@ def roc_auc(spark: SparkSession, data_dir: str, model: str = "lda") -> DataFrame
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error rate and macro AUC per model and split; KNN uses the k chosen on the error curve."""
-    k = chosen_k(spark, data_dir)
+    rows = applicant_rows(spark, data_dir)
+    k = chosen_k(spark, data_dir, rows)
     parts = []
     for name in ("lda", "qda", "knn"):
-        s = scored_model(spark, data_dir, name, k)
+        s = scored_model(spark, data_dir, name, k, rows)
         err = ME.error_rates(s.frame, LABEL).select("split", "error_rate")
         auc = ME.roc_auc(s.frame, LABEL, s.classes).where(F.col("class").isNull()).select("split", "auc")
         parts.append(err.join(auc, "split").select(F.lit(name).alias("model"), "split", "error_rate", "auc"))
