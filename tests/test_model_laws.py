@@ -90,3 +90,28 @@ def test_split_and_fold_laws_hold_under_repartitioning(spark):
     folds = FE.kfold_assign(spark.range(1, 103).withColumnRenamed("id", "k"), "k", 5, shuffle=True, seed=3)
     sizes = sorted(r["count"] for r in folds.groupBy("fold").count().collect())
     assert sizes == [20, 20, 20, 21, 21]
+
+
+def test_vif_and_influence_rules_follow_their_definitions(spark, sf0001):
+    import pandas as pd
+    from courtside.plans import colleges as CO
+    preds = CO.DEFAULT_PREDICTORS
+    df = pd.read_parquet(f"{sf0001}/colleges.parquet").drop_duplicates("COLLEGE_ID").dropna(subset=["Apps", *preds])
+    X = df[preds].to_numpy(float)
+    D = np.column_stack([np.ones(len(df)), X])
+    G = np.linalg.inv(D.T @ D)
+    got = {r.term: r.vif for r in CO.vif(spark, sf0001).collect()}
+    assert got["const"] == pytest.approx(round(len(df) * G[0, 0], 2), abs=0.005)
+    for j, p in enumerate(preds):
+        others = np.column_stack([np.ones(len(df)), np.delete(X, j, axis=1)])
+        resid = X[:, j] - others @ np.linalg.lstsq(others, X[:, j], rcond=None)[0]
+        r2 = 1 - resid @ resid / ((X[:, j] - X[:, j].mean()) @ (X[:, j] - X[:, j].mean()))
+        assert got[p] == pytest.approx(round(1 / (1 - r2), 2), abs=0.0051)
+    cooks = {r.COLLEGE_ID: r.cooks_d for r in CO.cooks_distance(spark, sf0001).collect()}
+    n, p = len(df), len(preds) + 1
+    for rule, cut in (("convention", 4 / n), ("dof", 4 / (n - p))):
+        flagged = {r.COLLEGE_ID: r.threshold for r in CO.influential_points(spark, sf0001, rule=rule).collect()}
+        assert set(flagged) == {i for i, c in cooks.items() if c is not None and c > cut}
+        assert all(t == pytest.approx(cut) for t in flagged.values())
+    with pytest.raises(ValueError):
+        CO.influential_points(spark, sf0001, rule="nope")
