@@ -34,22 +34,31 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must be present (a folder every executor can
-    reach).  In local mode, when unset, a fresh folder is created and
-    registered, which is what tests and single-machine runs need.
+    reach).  In local mode, when unset, a fresh folder is created and used as
+    the context's checkpoint folder, which is what tests and single-machine
+    runs need.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if sc.applicationId in _LOCAL_DIRS:
+        return _LOCAL_DIRS[sc.applicationId]
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = sc.getCheckpointDir()
+        try:
+            path = spark.conf.get("spark.checkpoint.dir")
+        except Exception:
+            path = None
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         path = tempfile.mkdtemp(prefix="courtside-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        _LOCAL_DIRS[sc.applicationId] = path
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path
