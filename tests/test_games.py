@@ -97,3 +97,31 @@ def test_player_log_staging(spark, sf0001, tmp_path):
     assert rep["rows"] == spark.read.parquet(out).count() == L.ingest_player_game_logs(
         spark, sf0001, seasons=[2020], season_type=None).count()
     assert rep["missing_seasons"] == []
+
+
+def test_surrogate_ids_are_dense_above_stored_max_and_stable(spark, sf0001):
+    from courtside.plans import logs as L
+    a = {(r.GAME_ID, r.TEAM_ID): r.team_box_id for r in L.surrogate_keys(spark, sf0001, stored_max=100).collect()}
+    b = {(r.GAME_ID, r.TEAM_ID): r.team_box_id for r in L.surrogate_keys(spark, sf0001, stored_max=100).collect()}
+    assert a == b
+    assert sorted(a.values()) == list(range(101, 101 + len(a)))
+
+
+def test_traded_player_keeps_the_earlier_complete_row(spark):
+    from courtside.operators import ingest as I
+    cols = [f.name for f in SCHEMAS["team_rosters"].fields]
+
+    def roster(team, pulled, school="U"):
+        d = dict.fromkeys(cols, "x")
+        d.update(TeamID=team, SEASON="2023-24", PLAYER="A B", PLAYER_ID=7, AGE=25.0, SCHOOL=school,
+                 PULLED_AT=T0 + dt.timedelta(days=pulled))
+        return tuple(d[c] for c in cols)
+
+    info = spark.createDataFrame([(t, f"C{t}", f"N{t}", "T", "East", "Atl", "c", "s") for t in (1, 2, 3)],
+                                 "TEAM_ID long, TEAM_CITY string, TEAM_NAME string, TEAM_ABBREVIATION string, "
+                                 "TEAM_CONFERENCE string, TEAM_DIVISION string, TEAM_CODE string, TEAM_SLUG string")
+    rows = spark.createDataFrame([roster(2, 0), roster(1, 0), roster(3, 1)], SCHEMAS["team_rosters"])
+    got = I.roster_rows(rows, info).collect()
+    assert [(r.TeamID, r.team_name) for r in got] == [(1, "C1 N1")]
+    incomplete_first = spark.createDataFrame([roster(1, 0, None), roster(3, 1)], SCHEMAS["team_rosters"])
+    assert [r.TeamID for r in I.roster_rows(incomplete_first, info).collect()] == [3]
