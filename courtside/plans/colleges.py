@@ -15,7 +15,7 @@ import math
 import os
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -265,7 +265,6 @@ def top_outliers(spark: SparkSession, data_dir: str, predictors=None, k: int = 3
     long = sc.select(ID, F.explode(F.array(*[
         F.struct(F.lit(name).alias("metric"), expr.alias("value")) for name, expr in metrics.items()
     ])).alias("m")).select(ID, "m.metric", "m.value").where(F.col("value").isNotNull())
-    from pyspark.sql import Window
     w = Window.partitionBy("metric").orderBy(F.col("value").desc(), F.col(ID).asc())
     return (long.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
                 .select("metric", F.col("rank").cast("int"), ID, "value"))
@@ -334,7 +333,8 @@ def polynomial_screen(spark: SparkSession, data_dir: str, degree: int = 3) -> Da
     table.sort(key=lambda r: (rank[r[0]], ["const", *names].index(r[1])))
     df = spark.createDataFrame(table, "predictor string, term string, coef double, std_err double, t double, "
                                       "p_value double, r2 double")
-    return df
+    # term names sort as const < x < x^2 < x^3
+    return df.orderBy(F.col("r2").desc(), "predictor", "term")
 
 
 def fitted_curve(spark: SparkSession, data_dir: str) -> DataFrame:
