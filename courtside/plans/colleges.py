@@ -17,7 +17,6 @@ import os
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from courtside.functions import stats as ST
 from courtside.operators import features as FE
