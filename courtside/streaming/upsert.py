@@ -21,6 +21,7 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from courtside.functions import columns as C
@@ -54,16 +55,36 @@ def _run(stream: DataFrame, fn, checkpoint_dir: str, timeout_s: int | None) -> N
         raise RuntimeError(str(q.exception()))
 
 
+def _start(stream: DataFrame, fn, checkpoint_dir: str, interval: str) -> StreamingQuery:
+    return (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint_dir)
+            .trigger(processingTime=interval).start())
+
+
+def _log_merge(staged_dir: str, keys: list[str]):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_partitioned(batch.sparkSession, staged_dir, batch, keys, "PULLED_AT", "SEASON_YEAR",
+                           version=int(batch_id))
+    return merge
+
+
 def run_log_upsert(spark: SparkSession, source_dir: str, table: str, keys: list[str], staged_dir: str,
                    checkpoint_dir: str, max_files_per_batch: int | None = None,
                    timeout_s: int | None = None) -> None:
     """Consume every file now in ``source_dir`` into the staged table, then stop."""
+    _run(_source(spark, source_dir, table, max_files_per_batch), _log_merge(staged_dir, keys), checkpoint_dir,
+         timeout_s)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitioned(batch.sparkSession, staged_dir, batch, keys, "PULLED_AT", "SEASON_YEAR",
-                           version=int(batch_id))
 
-    _run(_source(spark, source_dir, table, max_files_per_batch), merge, checkpoint_dir, timeout_s)
+def start_log_upsert(spark: SparkSession, source_dir: str, table: str, keys: list[str], staged_dir: str,
+                     checkpoint_dir: str, interval: str = "1 minute",
+                     max_files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep the staged table current while files keep arriving; returns the running query.
+
+    The same merge and checkpoint as ``run_log_upsert``, so a query stopped here
+    can be resumed by either.
+    """
+    return _start(_source(spark, source_dir, table, max_files_per_batch), _log_merge(staged_dir, keys),
+                  checkpoint_dir, interval)
 
 
 def staged_log(spark: SparkSession, staged_dir: str, table: str) -> DataFrame:

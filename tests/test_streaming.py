@@ -74,3 +74,17 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark, tmp_path):
     # replaying the same version gives the same table
     upsert_partitioned(spark, base, late, ["k"], "ts", "season", version=v)
     assert sorted(tuple(r) for r in read_partitioned(spark, base).select("k", "v").collect()) == got
+
+
+def test_continuous_start_and_resume_by_the_run_once_job(spark, tmp_path):
+    src = str(tmp_path / "landing")
+    os.makedirs(src)
+    staged, ckpt = str(tmp_path / "staged"), str(tmp_path / "ckpt")
+    land(spark, [row("0001", 1, 100, T0)], src, "a")
+    q = SU.start_log_upsert(spark, src, "team_game_logs", ["GAME_ID", "TEAM_ID"], staged, ckpt, interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    land(spark, [row("0001", 1, 104, T0 + dt.timedelta(days=1)), row("0001", 2, 99, T0, "BBB @ AAA")], src, "b")
+    SU.run_log_upsert(spark, src, "team_game_logs", ["GAME_ID", "TEAM_ID"], staged, ckpt)
+    got = {(r.TEAM_ID, r.PTS) for r in SU.staged_log(spark, staged, "team_game_logs").collect()}
+    assert got == {(1, 104), (2, 99)}
