@@ -95,9 +95,7 @@ def staged_log(spark: SparkSession, staged_dir: str, table: str) -> DataFrame:
     return staged_view(cur)
 
 
-def run_game_build(spark: SparkSession, source_dir: str, staged_dir: str, games_dir: str, checkpoint_dir: str,
-                   max_files_per_batch: int | None = None, timeout_s: int | None = None) -> None:
-    """Keep the staged team rows and the game table current from arriving team log files."""
+def _game_merge(staged_dir: str, games_dir: str):
     keys = ["GAME_ID", "TEAM_ID"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -116,7 +114,21 @@ def run_game_build(spark: SparkSession, source_dir: str, staged_dir: str, games_
         log.info("batch %d: %d touched games still missing a side", b, sides)
         batch.unpersist()
 
-    _run(_source(spark, source_dir, "team_game_logs", max_files_per_batch), merge, checkpoint_dir, timeout_s)
+    return merge
+
+
+def run_game_build(spark: SparkSession, source_dir: str, staged_dir: str, games_dir: str, checkpoint_dir: str,
+                   max_files_per_batch: int | None = None, timeout_s: int | None = None) -> None:
+    """Keep the staged team rows and the game table current from arriving team log files, then stop."""
+    _run(_source(spark, source_dir, "team_game_logs", max_files_per_batch), _game_merge(staged_dir, games_dir),
+         checkpoint_dir, timeout_s)
+
+
+def start_game_build(spark: SparkSession, source_dir: str, staged_dir: str, games_dir: str, checkpoint_dir: str,
+                     interval: str = "1 minute", max_files_per_batch: int | None = None) -> StreamingQuery:
+    """The game build running continuously; returns the running query (resumable by ``run_game_build``)."""
+    return _start(_source(spark, source_dir, "team_game_logs", max_files_per_batch),
+                  _game_merge(staged_dir, games_dir), checkpoint_dir, interval)
 
 
 def upsert_games(spark: SparkSession, games_dir: str, new_games: DataFrame, touched: DataFrame, version: int) -> None:
