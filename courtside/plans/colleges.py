@@ -45,11 +45,14 @@ def numeric_predictors(df: DataFrame) -> list[str]:
 class OLSModel:
     """Least squares of the response on chosen predictors over complete distinct rows."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, predictors=None, response: str = RESPONSE):
+    def __init__(self, spark: SparkSession, data_dir: str, predictors=None, response: str = RESPONSE,
+                 rescan: bool = False):
         self.predictors = list(predictors or DEFAULT_PREDICTORS)
         self.response = response
         used = [response] + self.predictors
-        self.rows = cut_lineage(distinct_colleges(spark, data_dir).na.drop("any", subset=list(dict.fromkeys(used))))
+        rows = distinct_colleges(spark, data_dir).na.drop("any", subset=list(dict.fromkeys(used)))
+        # rows read again after the fit (scoring) are checkpointed once; a fit alone reads them once
+        self.rows = cut_lineage(rows) if rescan else rows
         # duplicate predictors get distinct internal names so each keeps its own term
         self.keys = [f"x{i}" for i in range(len(self.predictors))]
         self.x = {k: F.col(c).cast("double") for k, c in zip(self.keys, self.predictors)}
@@ -81,20 +84,20 @@ class OLSModel:
         return out.withColumn("r", r).withColumn("cooks_d", cooks).drop("_h")
 
 
-def _model(spark, data_dir, predictors=None) -> OLSModel:
-    return OLSModel(spark, data_dir, predictors)
+def _model(spark, data_dir, predictors=None, rescan: bool = True) -> OLSModel:
+    return OLSModel(spark, data_dir, predictors, rescan=rescan)
 
 
 def ols_coefficients(spark: SparkSession, data_dir: str, predictors=None) -> DataFrame:
     """Per term: coefficient, standard error, t and two-sided p (all but coef to 4 places)."""
-    m = _model(spark, data_dir, predictors)
+    m = _model(spark, data_dir, predictors, rescan=False)
     rows = [(term, *vals[1:]) for term, vals in zip(m.terms, LM.coefficient_rows(m.fit, 4))]
     return spark.createDataFrame(rows, "term string, coef double, std_err double, t double, p_value double")
 
 
 def ols_conf_int(spark: SparkSession, data_dir: str, predictors=None, alpha: float = 0.05) -> DataFrame:
     """coef -/+ t quantile(1 - alpha/2, n - m) times the unrounded standard error."""
-    m = _model(spark, data_dir, predictors)
+    m = _model(spark, data_dir, predictors, rescan=False)
     q = ST.t_quantile(1.0 - alpha / 2.0, m.fit.df_resid)
     se = m.fit.std_err()
     rows = [(t, float(b), float(b - q * s), float(b + q * s)) for t, b, s in zip(m.terms, m.fit.coef, se)]
@@ -103,7 +106,7 @@ def ols_conf_int(spark: SparkSession, data_dir: str, predictors=None, alpha: flo
 
 def ols_fit_stats(spark: SparkSession, data_dir: str, predictors=None) -> DataFrame:
     """n, rank, degrees of freedom, R2, adjusted R2, F and its p, likelihood, AIC, BIC, condition number, rse."""
-    m = _model(spark, data_dir, predictors)
+    m = _model(spark, data_dir, predictors, rescan=False)
     st = LM.fit_stats(m.mom, m.fit)
     schema = ("n bigint, rank int, df_model int, df_resid bigint, r2 double, adj_r2 double, f_stat double, "
               "f_pvalue double, log_lik double, aic double, bic double, cond_no double, rse double")
@@ -197,7 +200,7 @@ def influential_points(spark: SparkSession, data_dir: str, predictors=None, rule
 
 def vif(spark: SparkSession, data_dir: str, predictors=None) -> DataFrame:
     """VIF of every design column including the constant, 2 places, ascending."""
-    m = _model(spark, data_dir, predictors)
+    m = _model(spark, data_dir, predictors, rescan=False)
     vals = LM.vif_values(m.mom, m.fit)
     rows = [(t, round(v, 2)) for t, (_, v) in zip(m.terms, vals)]
     rows.sort(key=lambda r: (r[1], r[0]))
