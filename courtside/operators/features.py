@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.operators.ordering import with_row_number
+from courtside.operators.ordering import partitions_for, with_row_number
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.DoubleType, T.FloatType, T.DecimalType)
 
@@ -53,7 +53,7 @@ def top_fraction_split(df: DataFrame, order_col: str, fraction: float = 0.3) ->
     """
     n = df.count()
     n_test = math.ceil(fraction * n - 1e-9)
-    ranked = with_row_number(df, [F.col(order_col).desc()], name="_pos")
+    ranked = with_row_number(df, [F.col(order_col).desc()], name="_pos", num_partitions=partitions_for(df, n))
     return ranked.withColumn("split", F.when(F.col("_pos") <= n_test, F.lit("test"))
                              .otherwise(F.lit("train"))).drop("_pos")
 
@@ -68,7 +68,7 @@ def seeded_split(df: DataFrame, id_col: str, seed: int = 0, fraction: float = 0.
     n = df.count()
     n_test = math.ceil(fraction * n - 1e-9)
     keyed = df.select(id_col, F.xxhash64(F.lit(int(seed)), F.col(id_col)).alias("_h"))
-    ranked = with_row_number(keyed, ["_h", id_col], name="_pos")
+    ranked = with_row_number(keyed, ["_h", id_col], name="_pos", num_partitions=partitions_for(df, n))
     return ranked.select(id_col, F.when(F.col("_pos") <= n_test, F.lit("test"))
                          .otherwise(F.lit("train")).alias("split"))
 
@@ -90,7 +90,7 @@ def kfold_assign(df: DataFrame, id_col: str, k: int = 5, shuffle: bool = False,
     base = df.select(id_col)
     if shuffle:
         base = base.withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col(id_col)))
-    ranked = with_row_number(base, order, name="_pos", start=0)
+    ranked = with_row_number(base, order, name="_pos", start=0, num_partitions=partitions_for(df, n))
     return ranked.select(id_col, fold_of_position(F.col("_pos"), n, k).alias("fold"))
 
 

@@ -18,6 +18,15 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+ROWS_PER_RANGE = 500_000
+
+
+def partitions_for(df: DataFrame, rows: int) -> int:
+    """Range partitions for ``rows`` rows: about ROWS_PER_RANGE each, at most the shuffle setting."""
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(cap, -(-int(rows) // ROWS_PER_RANGE)))
+
+
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return int(num_partitions)

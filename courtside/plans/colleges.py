@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from courtside.functions import stats as ST
 from courtside.operators import features as FE
 from courtside.operators import linear as LM
-from courtside.operators.ordering import with_row_number
+from courtside.operators.ordering import partitions_for, with_row_number
 from courtside.session import cut_lineage, run_dir
 from courtside.sources.extracts import read_extract
 
@@ -212,7 +212,7 @@ def qq_points(spark: SparkSession, data_dir: str, predictors=None) -> DataFrame:
     m = _model(spark, data_dir, predictors)
     r = m.scored().select(ID, "r").where(F.col("r").isNotNull())
     k = r.count()
-    ranked = with_row_number(r, ["r", ID], name="i")
+    ranked = with_row_number(r, ["r", ID], name="i", num_partitions=partitions_for(r, k))
     out = ranked.select(F.col("i").cast("bigint").alias("i"), ID, F.col("r").alias("sample"),
                         ST.normal_quantile_col(F.col("i") / F.lit(float(k + 1))).alias("theoretical"))
     return out
@@ -410,7 +410,8 @@ class CollegeDesign:
         """Moments per training fold (contiguous in id order) and of the test rows, in one pass."""
         train = self.split_rows.where(F.col("split") == "train")
         n_train = train.count()
-        pos = with_row_number(self.split_rows, [F.col("split").desc(), F.col(ID)], name="_pos", start=0)
+        pos = with_row_number(self.split_rows, [F.col("split").desc(), F.col(ID)], name="_pos", start=0,
+                              num_partitions=partitions_for(train, n_train))
         # train rows come first (split 'train' > 'test'), so positions below n_train are train positions
         fold = F.when(F.col("split") == "train", FE.fold_of_position(F.col("_pos"), n_train, k)) \
             .otherwise(F.lit(-1))
