@@ -121,13 +121,13 @@ def predict_residuals(spark: SparkSession, data_dir: str, predictors=None) -> Da
                          (F.col(RESPONSE) - fitted).alias("residual"))
 
 
-def _durbin_watson(scored: DataFrame) -> float:
+def _durbin_watson(scored: DataFrame, n: int) -> float:
     """Sum of squared successive differences of residuals in id order over their sum of squares.
 
     Positions come from the distributed rank; each residual meets its
     predecessor through an equi-join on position, so no single task sees all rows.
     """
-    pos = with_row_number(scored.select(ID, "residual"), [ID], name="_pos")
+    pos = with_row_number(scored.select(ID, "residual"), [ID], name="_pos", num_partitions=partitions_for(scored, n))
     prev = pos.select((F.col("_pos") + 1).alias("_pos"), F.col("residual").alias("_prev"))
     row = (pos.join(prev, "_pos", "left")
               .agg(F.sum(F.pow(F.col("residual") - F.col("_prev"), 2)).alias("num"),
@@ -150,7 +150,7 @@ def residual_tests(spark: SparkSession, data_dir: str, predictors=None) -> DataF
     kurt = m4 / m2 ** 2 if m2 > 0 else float("nan")
     jb = (n / 6.0) * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0)
     omni = ST.skewtest_z(skew, n) ** 2 + ST.kurtosistest_z(kurt, n) ** 2
-    dw = _durbin_watson(scored)
+    dw = _durbin_watson(scored, n)
     scored.unpersist()
     return spark.createDataFrame(
         [(skew, kurt, jb, math.exp(-jb / 2.0), omni, math.exp(-omni / 2.0), dw)],
