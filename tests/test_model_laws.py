@@ -115,3 +115,24 @@ def test_vif_and_influence_rules_follow_their_definitions(spark, sf0001):
         assert all(t == pytest.approx(cut) for t in flagged.values())
     with pytest.raises(ValueError):
         CO.influential_points(spark, sf0001, rule="nope")
+
+
+def test_decision_regions_grid_and_predictions(spark, sf0001):
+    import pandas as pd
+    from courtside.plans import admissions as AD
+    raw = pd.read_parquet(f"{sf0001}/applicants.parquet").drop_duplicates("APP_ID").dropna(subset=["GPA", "GMAT"])
+    raw["test"] = raw.groupby("Group")["APP_ID"].rank(ascending=False) <= 4
+    tr = raw[~raw.test]
+    x, lab = tr[["GPA", "GMAT"]].to_numpy(float), tr.Group.to_numpy()
+    cls = np.sort(np.unique(lab))
+    mus = np.array([x[lab == c].mean(0) for c in cls])
+    pri = np.array([(lab == c).mean() for c in cls])
+    S = sum((x[lab == c] - mus[i]).T @ (x[lab == c] - mus[i]) for i, c in enumerate(cls)) / (len(lab) - len(cls))
+    Si = np.linalg.inv(S)
+    got = AD.decision_regions(spark, sf0001, "lda", resolution=20, pad=1.0).toPandas()
+    assert len(got) == 400
+    assert got.gpa.min() == pytest.approx(x[:, 0].min() - 1.0) and got.gpa.max() == pytest.approx(x[:, 0].max() + 1.0)
+    assert got.gmat.min() == pytest.approx(x[:, 1].min() - 1.0) and got.gmat.max() == pytest.approx(x[:, 1].max() + 1.0)
+    g = got[["gpa", "gmat"]].to_numpy()
+    sc = g @ Si @ mus.T - 0.5 * np.einsum("ij,jk,ik->i", mus, Si, mus) + np.log(pri)
+    assert (got.prediction.to_numpy() == cls[np.argmax(sc, 1)]).all()
