@@ -51,3 +51,20 @@ def test_step_values_track_the_cut():
         leaves = TR.leaves_of(t, st.collapsed_upto(k))
         assert st.values[k] == sum(vals[i] for i in leaves)
         assert st.leaves[k] == len(leaves)
+
+
+def test_tree_segments_are_consistent(spark):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    from courtside.plans import college_trees as CT
+    seg = CT.tree_segments(spark, folder, max_depth=3).toPandas().set_index("node")
+    root = seg.loc[0]
+    assert root.depth == 0 and root.rule == ""
+    inner = seg[~seg.is_leaf]
+    for _, r in inner.iterrows():
+        prefix = r.rule + " AND " if r.rule else ""
+        kids = seg[(seg.depth == r.depth + 1) & seg.rule.str.startswith(prefix)]
+        assert len(kids) == 2
+        assert kids.rows.sum() == r.rows
+        assert np.isclose((kids.rows * kids["mean"]).sum(), r.rows * r["mean"])
+    assert seg[seg.is_leaf].rows.sum() == root.rows
