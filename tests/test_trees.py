@@ -68,3 +68,15 @@ def test_tree_segments_are_consistent(spark):
         assert kids.rows.sum() == r.rows
         assert np.isclose((kids.rows * kids["mean"]).sum(), r.rows * r["mean"])
     assert seg[seg.is_leaf].rows.sum() == root.rows
+
+
+def test_pruned_tree_cv_path_properties(spark):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    from courtside.plans import college_trees as CT
+    out = CT.pruned_tree_cv(spark, folder, folds=5).toPandas()
+    assert out.alpha.iloc[0] == 0.0 and (np.diff(out.alpha) >= 0).all()
+    assert (np.diff(out.leaves) <= 0).all() and out.leaves.iloc[-1] == 1
+    chosen = out[out.chosen]
+    assert len(chosen) == 1 and chosen.cv_mse.iloc[0] == out.cv_mse.min()
+    assert out.test_mse.notna().sum() == 1 and chosen.test_mse.notna().all()
