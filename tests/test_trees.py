@@ -80,3 +80,15 @@ def test_pruned_tree_cv_path_properties(spark):
     chosen = out[out.chosen]
     assert len(chosen) == 1 and chosen.cv_mse.iloc[0] == out.cv_mse.min()
     assert out.test_mse.notna().sum() == 1 and chosen.test_mse.notna().all()
+
+
+def test_small_ensembles_and_importances(spark):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    from courtside.plans import college_trees as CT
+    bag = CT.bagging(spark, folder, sizes=(2, 4)).toPandas()
+    assert sorted(set(bag.trees)) == [2, 4] and set(bag.split) == {"train", "test", "all"}
+    assert (bag.mse >= 0).all()
+    imp = CT.feature_importance(spark, folder, trees=5, subset="3").toPandas()
+    assert list(imp["rank"]) == list(range(1, len(imp) + 1)) and len(imp) <= 10
+    assert (np.diff(imp.importance) <= 0).all() and imp.importance.sum() <= 1 + 1e-9 and (imp.importance >= 0).all()
