@@ -34,13 +34,6 @@ def stage_log(logs: DataFrame, keys: list[str], seasons=None,
                .select(*logs.columns, "W", "IS_HOME"))
 
 
-def missing_seasons(staged: DataFrame, seasons) -> list[str]:
-    """Listed season labels with no staged rows (one small distinct job)."""
-    wanted = C.season_labels(seasons)
-    have = {r[0] for r in staged.select("SEASON_YEAR").where(F.col("SEASON_YEAR").isin(wanted))
-            .distinct().collect()}
-    return [s for s in wanted if s not in have]
-
 
 def log_counts(staged: DataFrame, game_col="GAME_ID", team_col="TEAM_ID") -> dict:
     """Rows, distinct games and distinct teams of a staged log, in one aggregate."""

@@ -64,10 +64,23 @@ def stage_game_log(staged: DataFrame, out_dir: str, seasons=None, team_col="TEAM
     written = spark.read.parquet(out_dir)
     report = {"rows": int(obs.get["rows"])}
     report.update({k: v for k, v in I.log_counts(written, "GAME_ID", team_col).items() if k != "rows"})
-    report["missing_seasons"] = I.missing_seasons(written, seasons) if seasons is not None else []
+    report["missing_seasons"] = _absent_seasons(spark, out_dir, seasons) if seasons is not None else []
     return report
 
 
+def _absent_seasons(spark: SparkSession, out_dir: str, seasons) -> list[str]:
+    """Listed season labels with no ``SEASON_YEAR=<label>`` folder in a written staged log.
+
+    The folder names are the partition values, so a listing answers it without reading data.
+    """
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    have = {st.getPath().getName().split("=", 1)[1] for st in fs.listStatus(path)
+            if st.isDirectory() and st.getPath().getName().startswith("SEASON_YEAR=")}
+    return [s for s in C.season_labels(seasons) if s not in have]
+
+
 def ingest_team_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per team from the repeated per-season team extract."""
     return I.team_info_rows(read_extract(spark, data_dir, "team_info"))
