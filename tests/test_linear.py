@@ -92,3 +92,20 @@ def test_ridge_closed_form_and_lasso_optimality(spark):
         else:
             assert grad[j] == pytest.approx(lam * np.sign(b[j]), abs=1e-8)
     assert (b == 0.0).any()
+
+
+def test_cubic_in_a_large_column_stays_accurate(spark):
+    rng = np.random.default_rng(14)
+    x = rng.uniform(3000, 60000, 400)
+    y = 2000 + 0.01 * x + rng.normal(0, 3000, 400)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
+    powers = {"x": F.col("x"), "x^2": F.pow(F.col("x"), 2.0), "x^3": F.pow(F.col("x"), 3.0)}
+    fit = LM.fit_ols(LM.moments(df, powers, F.col("y")))
+    P = np.column_stack([x, x ** 2, x ** 3])
+    mu, sd = P.mean(0), P.std(0)
+    Z = np.column_stack([np.ones_like(x), (P - mu) / sd])
+    g = np.linalg.lstsq(Z, y, rcond=None)[0]
+    beta = g[1:] / sd
+    b = np.concatenate([[g[0] - mu @ beta], beta])
+    assert np.allclose(fit.coef, b, rtol=1e-9)
+    assert 0.0 <= fit.r2 <= 1.0
