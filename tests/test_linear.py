@@ -109,3 +109,16 @@ def test_cubic_in_a_large_column_stays_accurate(spark):
     b = np.concatenate([[g[0] - mu @ beta], beta])
     assert np.allclose(fit.coef, b, rtol=1e-9)
     assert 0.0 <= fit.r2 <= 1.0
+
+
+def test_simple_screen_handles_a_constant_column_and_nulls(spark):
+    from courtside.plans import colleges as CO
+    rows = spark.createDataFrame([(1, 10, 5.0, 1.0), (2, 20, 5.0, 2.0), (3, 30, 5.0, None), (4, 41, 5.0, 4.0)],
+                                 "COLLEGE_ID long, Apps long, flat double, v double")
+    fits = CO._simple_fits(rows, ["flat", "v"])
+    assert fits["flat"] == (pytest.approx(25.25), None, 0.0, 4)
+    b0, b1, r2, n = fits["v"]
+    x, y = np.array([1.0, 2.0, 4.0]), np.array([10.0, 20.0, 41.0])
+    slope, icpt = np.polyfit(x, y, 1)
+    assert n == 3 and b1 == pytest.approx(slope) and b0 == pytest.approx(icpt)
+    assert r2 == pytest.approx(np.corrcoef(x, y)[0, 1] ** 2)
