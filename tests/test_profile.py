@@ -41,3 +41,17 @@ def test_pearson_pairs_use_complete_pairs_and_null_for_constants(spark):
     assert got[("a", "b")][0] == pytest.approx(exp) and got[("a", "b")][1] == 3
     assert got[("b", "a")] == got[("a", "b")]
     assert got[("a", "c")][0] is None and got[("a", "a")][0] == 1.0
+
+
+def test_parameters_of_the_profiling_jobs(spark, sf0001):
+    from courtside.plans import colleges as CO
+    from courtside.plans import profiling as P
+    assert CO.one_hot(spark, sf0001, drop_first=True).columns == ["COLLEGE_ID", "Private_Yes"]
+    roles = dict((r.column_name, r.role) for r in P.column_roles(spark, sf0001, table="applicants").collect())
+    assert roles == {"APP_ID": "id", "GPA": "numeric", "GMAT": "numeric", "De": "excluded", "Group": "response"}
+    h = P.histogram(spark, sf0001, column="Accept", bins=7).collect()
+    assert [r.bin for r in h] == list(range(1, 8))
+    import pandas as pd
+    acc = pd.read_parquet(f"{sf0001}/colleges.parquet").Accept.dropna()
+    assert sum(r.rows for r in h) == len(acc)
+    assert h[0].bin_lower == acc.min() and h[-1].bin_upper == pytest.approx(acc.max())
