@@ -157,9 +157,14 @@ def decision_regions(spark: SparkSession, data_dir: str, model: str = "lda", res
 
 # ------------------------------------------------------------- metrics
 
+def _all_classes(s: Scored) -> list[int]:
+    """The model's classes and any class seen only among the scored rows (a class held out whole)."""
+    return sorted(set(s.classes) | set(class_list(s.frame)))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str, model: str = "lda") -> DataFrame:
     s = scored_model(spark, data_dir, model)
-    return ME.confusion_counts(s.frame, LABEL, s.classes)
+    return ME.confusion_counts(s.frame, LABEL, _all_classes(s))
 
 
 def error_rates(spark: SparkSession, data_dir: str, model: str = "lda") -> DataFrame:
@@ -168,12 +173,12 @@ def error_rates(spark: SparkSession, data_dir: str, model: str = "lda") -> DataF
 
 def sensitivity_specificity(spark: SparkSession, data_dir: str, model: str = "lda") -> DataFrame:
     s = scored_model(spark, data_dir, model)
-    return ME.sensitivity_specificity(ME.confusion_counts(s.frame, LABEL, s.classes))
+    return ME.sensitivity_specificity(ME.confusion_counts(s.frame, LABEL, _all_classes(s)))
 
 
 def classification_report(spark: SparkSession, data_dir: str, model: str = "lda") -> DataFrame:
     s = scored_model(spark, data_dir, model)
-    return ME.classification_report(ME.confusion_counts(s.frame, LABEL, s.classes))
+    return ME.classification_report(ME.confusion_counts(s.frame, LABEL, _all_classes(s)))
 
 
 def roc_curve(spark: SparkSession, data_dir: str, model: str = "lda") -> DataFrame:

@@ -87,3 +87,21 @@ def test_auc_equals_mann_whitney_with_ties(spark):
     pts = curve.sort_values(["fpr", "tpr"])
     assert pts.fpr.iloc[-1] == 1.0 and pts.tpr.iloc[-1] == 1.0
     assert np.trapezoid(pts.tpr, pts.fpr) == pytest.approx(mw, rel=1e-12)
+
+
+def test_class_held_out_whole_still_appears_in_the_confusion_grid(spark, tmp_path):
+    from courtside.plans import admissions as AD
+    rng = np.random.default_rng(15)
+    rows = []
+    for i in range(60):
+        g = 1 + i % 2
+        rows.append((i, float(2.5 + g * 0.4 + rng.normal(0, 0.1)), int(400 + g * 80 + rng.integers(0, 30)), "x", g))
+    # made-up class 9 with only three applicants: all of them are held out as test rows
+    rows += [(100 + j, 3.9, 700, "x", 9) for j in range(3)]
+    spark.createDataFrame(rows, "APP_ID long, GPA double, GMAT long, De string, `Group` long") \
+        .write.parquet(str(tmp_path / "applicants.parquet"))
+    conf = AD.confusion_matrix(spark, str(tmp_path)).toPandas()
+    assert set(conf.truth) == {1, 2, 9} and len(conf) == 3 * 9
+    assert conf[(conf.split == "test") & (conf.truth == 9)].rows.sum() == 3
+    rep = AD.classification_report(spark, str(tmp_path)).toPandas()
+    assert "9" in set(rep.label)
