@@ -105,3 +105,11 @@ def test_class_held_out_whole_still_appears_in_the_confusion_grid(spark, tmp_pat
     assert conf[(conf.split == "test") & (conf.truth == 9)].rows.sum() == 3
     rep = AD.classification_report(spark, str(tmp_path)).toPandas()
     assert "9" in set(rep.label)
+
+
+def test_qda_refuses_a_class_too_small_for_its_covariance(spark):
+    rows = [(i, float(i % 7), float(i % 5), 1) for i in range(20)] + [(99, 1.0, 2.0, 2)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, label long")
+    with pytest.raises(ValueError):
+        CL.fit_discriminant(df, "label", ["a", "b"], "qda")
+    assert CL.fit_discriminant(df, "label", ["a", "b"], "lda").classes == [1, 2]
