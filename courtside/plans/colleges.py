@@ -139,15 +139,12 @@ def residual_tests(spark: SparkSession, data_dir: str, predictors=None) -> DataF
     """Skew, kurtosis, Jarque-Bera, omnibus K^2 (with p-values) and Durbin-Watson of the residuals."""
     m = _model(spark, data_dir, predictors)
     scored = m.scored().select(ID, "residual").persist()
-    mom = scored.agg(F.count("*").alias("n"), F.avg("residual").alias("mu")).first()
-    mu = float(mom["mu"])
-    c = F.col("residual") - F.lit(mu)
-    cm = scored.agg(F.avg(c * c).alias("m2"), F.avg(c * c * c).alias("m3"),
-                    F.avg(c * c * c * c).alias("m4")).first()
-    n = int(mom["n"])
-    m2, m3, m4 = float(cm["m2"]), float(cm["m3"]), float(cm["m4"])
-    skew = m3 / m2 ** 1.5 if m2 > 0 else float("nan")
-    kurt = m4 / m2 ** 2 if m2 > 0 else float("nan")
+    # one pass: Spark's skewness and kurtosis are population central-moment ratios (kurtosis in excess)
+    mo = scored.agg(F.count(F.lit(1)).alias("n"), F.skewness("residual").alias("skew"),
+                    F.kurtosis("residual").alias("kurt")).first()
+    n = int(mo["n"])
+    skew = float(mo["skew"]) if mo["skew"] is not None else float("nan")
+    kurt = float(mo["kurt"]) + 3.0 if mo["kurt"] is not None else float("nan")
     jb = (n / 6.0) * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0)
     omni = ST.skewtest_z(skew, n) ** 2 + ST.kurtosistest_z(kurt, n) ** 2
     dw = _durbin_watson(scored, n)

@@ -136,3 +136,22 @@ def test_decision_regions_grid_and_predictions(spark, sf0001):
     g = got[["gpa", "gmat"]].to_numpy()
     sc = g @ Si @ mus.T - 0.5 * np.einsum("ij,jk,ik->i", mus, Si, mus) + np.log(pri)
     assert (got.prediction.to_numpy() == cls[np.argmax(sc, 1)]).all()
+
+
+def test_residual_tests_follow_their_formulas(spark, sf0001):
+    import pandas as pd
+    from courtside.plans import colleges as CO
+    preds = CO.DEFAULT_PREDICTORS
+    df = pd.read_parquet(f"{sf0001}/colleges.parquet").drop_duplicates("COLLEGE_ID").dropna(subset=["Apps", *preds])
+    df = df.sort_values("COLLEGE_ID")
+    D = np.column_stack([np.ones(len(df)), df[preds].to_numpy(float)])
+    y = df.Apps.to_numpy(float)
+    e = y - D @ np.linalg.lstsq(D, y, rcond=None)[0]
+    c = e - e.mean()
+    m2, m3, m4 = (c ** 2).mean(), (c ** 3).mean(), (c ** 4).mean()
+    got = CO.residual_tests(spark, sf0001).first()
+    assert got.skew == pytest.approx(m3 / m2 ** 1.5, rel=1e-6)
+    assert got.kurtosis == pytest.approx(m4 / m2 ** 2, rel=1e-6)
+    n = len(e)
+    assert got.jarque_bera == pytest.approx(n / 6 * (got.skew ** 2 + (got.kurtosis - 3) ** 2 / 4), rel=1e-12)
+    assert got.durbin_watson == pytest.approx(np.sum(np.diff(e) ** 2) / (e @ e), rel=1e-8)
