@@ -102,3 +102,25 @@ def test_lifecycle_create_truncate_cascade_and_drop(spark, tmp_path):
     with pytest.raises(PermissionError):
         other.drop(["team"])
     assert wh.drop(["player"]) == ["player"] and not wh.exists("player")
+
+
+def test_overflow_and_too_long_values_are_reported(spark):
+    import datetime as dt
+    from courtside.sources.warehouse import SPECS
+    names = [f.name for f in SCHEMAS["player_game_logs"].fields]
+
+    def row(player, minutes, pct):
+        d = dict.fromkeys(names)
+        d.update(GAME_ID="0001", PLAYER_ID=player, TEAM_ID=1, MIN=minutes, FG_PCT=pct, PTS=3,
+                 PULLED_AT=dt.datetime(2021, 1, 6))
+        return tuple(d[n] for n in names)
+
+    # made-up impossible values: 1200 minutes and a 150 percent shooting rate
+    logs = spark.createDataFrame([row(1, 1200.0, 0.5), row(2, 30.0, 150.0), row(3, 30.0, None)],
+                                 SCHEMAS["player_game_logs"])
+    raw = LD.prepare_player_box_score(logs, raw=True).withColumn("player_box_id", F.lit(None).cast("bigint"))
+    got = {(r.column_name, r.key_value, r.problem) for r in LD.type_violations(raw, SPECS["player_box_score"]).collect()}
+    assert got == {("min_played", "1|1", "overflow"), ("fg_pct", "1|2", "overflow")}
+    long_name = teams(spark, [5]).withColumn("team_city", F.lit("C" * 51))
+    rows = LD.type_violations(long_name, SPECS["team"]).collect()
+    assert [(r.column_name, r.key_value, r.problem) for r in rows] == [("team_city", "5", "too_long")]
