@@ -119,7 +119,8 @@ def test_overflow_and_too_long_values_are_reported(spark):
     logs = spark.createDataFrame([row(1, 1200.0, 0.5), row(2, 30.0, 150.0), row(3, 30.0, None)],
                                  SCHEMAS["player_game_logs"])
     raw = LD.prepare_player_box_score(logs, raw=True).withColumn("player_box_id", F.lit(None).cast("bigint"))
-    got = {(r.column_name, r.key_value, r.problem) for r in LD.type_violations(raw, SPECS["player_box_score"]).collect()}
+    found = LD.type_violations(raw, SPECS["player_box_score"]).collect()
+    got = {(r.column_name, r.key_value, r.problem) for r in found}
     assert got == {("min_played", "1|1", "overflow"), ("fg_pct", "1|2", "overflow")}
     long_name = teams(spark, [5]).withColumn("team_city", F.lit("C" * 51))
     rows = LD.type_violations(long_name, SPECS["team"]).collect()
