@@ -69,3 +69,16 @@ def test_orphan_reference_fails_and_stops(spark, tmp_path):
                    "team_box_score": "not_run", "player_box_score": "not_run"}
     assert wh.read("game").count() == 0
     assert W.main([src, str(tmp_path / "wh2")]) == 1
+
+
+def test_counts_and_summary_agree_with_the_load(spark, sf0001):
+    status = {r.table_name: (r.status, r.rows) for r in W.load_all(spark, sf0001).collect()}
+    counts = [(r.table_name, r.rows) for r in W.table_row_counts(spark, sf0001).collect()]
+    assert [t for t, _ in counts] == sorted(status)
+    assert dict(counts) == {t: (rows if st == "loaded" else 0) for t, (st, rows) in status.items()}
+    summary = W.warehouse_summary(spark, sf0001).toPandas()
+    for table, part in summary.groupby("table_name"):
+        assert list(part.ordinal) == list(range(1, len(part) + 1))
+        assert set(part.table_rows) == {dict(counts)[table]}
+    first = summary[summary.ordinal == 1].set_index("table_name").column_name.to_dict()
+    assert first["draft"] == "draft_id" and first["player_box_score"] == "player_box_id"
