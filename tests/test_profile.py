@@ -55,3 +55,17 @@ def test_parameters_of_the_profiling_jobs(spark, sf0001):
     acc = pd.read_parquet(f"{sf0001}/colleges.parquet").Accept.dropna()
     assert sum(r.rows for r in h) == len(acc)
     assert h[0].bin_lower == acc.min() and h[-1].bin_upper == pytest.approx(acc.max())
+
+
+def test_approx_describe_agrees_with_describe_except_quartiles(spark, sf0001):
+    import pandas as pd
+    from courtside.plans import profiling as P
+    exact = P.describe(spark, sf0001).toPandas().set_index("column_name")
+    approx = P.approx_describe(spark, sf0001).toPandas().set_index("column_name")
+    assert list(exact.index) == list(approx.index)
+    for c in ("count", "mean", "std", "min", "max"):
+        assert np.allclose(exact[c].astype(float), approx[c].astype(float), rtol=1e-9, equal_nan=True)
+    raw = pd.read_parquet(f"{sf0001}/colleges.parquet")
+    for col in approx.index:
+        values = set(raw[col].dropna().astype(float))
+        assert {approx.loc[col, q] for q in ("q25", "q50", "q75")} <= values
