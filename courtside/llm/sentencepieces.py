@@ -15,7 +15,7 @@ can then end each prefix, so the lattice yields the merge result itself.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,8 @@ from courtside.llm.common import read_table, text_chunks
 SPACE = 0x2581
 #: Words longer than this (text without any boundary) are encoded one by one by the library.
 LONG_WORD = 64
-CHUNK_BYTES = 4 << 20
+#: Text whose distinct words are encoded together.
+SHARED_BYTES = 8 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93  # odd, so powers can be inverted modulo 2**64
 _BITS = 21
@@ -58,6 +59,24 @@ def _slots(keys: np.ndarray) -> np.ndarray:
     return ((keys * _MIX) >> np.uint64(64 - _BITS)).astype(np.int64)
 
 
+def _gathered(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Runs of ``values`` one after the other."""
+    total = np.cumsum(counts)
+    return values[np.repeat(starts - total + counts, counts) + np.arange(total[-1] if len(total) else 0)]
+
+
+def distinct_words(codes: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words among back-to-back runs of ``codes``: a run of each, and the word of every run."""
+    place = np.arange(len(codes)) - np.repeat(begin, size)
+    keys = np.add.reduceat(_mixed(codes) * _UP[place % (LONG_WORD + 1)], begin) ^ (size.astype(np.uint64) * _MIX)
+    _, first, word = np.unique(keys, return_index=True, return_inverse=True)
+    # runs whose characters differ from those of their hash's first run stand for themselves
+    twin = np.minimum(np.repeat(begin[first[word]], size) + place, len(codes) - 1)
+    clash = np.logical_or.reduceat(codes != codes[twin], begin) | (size != size[first[word]])
+    word[clash] = len(first) + np.arange(clash.sum())
+    return np.append(first, np.flatnonzero(clash)), word
+
+
 class Vocabulary(NamedTuple):
     """Tables of one model; their size is that of the vocabulary."""
     merges: bool  # BPE, else unigram
@@ -236,61 +255,90 @@ class Encoder:
             self.library = sentencepiece.SentencePieceProcessor(model_proto=self.v.proto)
         return np.array(self.library.encode("".join(map(chr, codes.tolist()))), np.int32)
 
-    def encode(self, texts: str, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of joined texts of the given lengths (characters): all ids in a row, and counts."""
+    def _cut(self, text: str, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Characters of joined texts, their words' starts, and how many words each text has."""
         v = self.v
-        codes = np.frombuffer(texts.encode("utf-32-le"), "<u4").astype(np.int64)
-        starts = np.cumsum(lengths) - lengths
-        full = lengths > 0
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int32)
+        starts, full = np.cumsum(lengths) - lengths, lengths > 0
         if v.prefix:
             codes = np.insert(codes, starts[full], SPACE)
-            lengths = lengths + full
-            starts = np.cumsum(lengths) - lengths
-        counts = np.zeros(len(lengths), np.int64)
-        if not len(codes):
-            return np.zeros(0, np.int32), counts
+            starts = np.cumsum(lengths + full) - lengths - full
         codes[codes == 32] = SPACE
         mixed = _mixed(codes)
-        cut = np.ones(len(codes), bool)
-        cut[1:] = ~v.joined[_slots(mixed[:-1] * _MIX + mixed[1:])]
         strange = v.single[codes] < 0
-        cut |= strange
-        cut[1:] |= strange[:-1]
+        cut = strange.copy()
+        cut[1:] |= strange[:-1] | ~v.joined[_slots(mixed[:-1] * _MIX + mixed[1:])]
         cut[starts[full]] = True
         begin = np.flatnonzero(cut)
-        size = np.diff(np.append(begin, len(codes)))
-        place = np.arange(len(codes)) - np.repeat(begin, size)
-        keys = np.add.reduceat(mixed * _UP[place % (LONG_WORD + 1)], begin) ^ (size.astype(np.uint64) * _MIX)
-        _, first, word = np.unique(keys, return_index=True, return_inverse=True)
-        # words whose characters differ from those of their hash's first word stand for themselves
-        clash = np.logical_or.reduceat(codes != codes[np.minimum(np.repeat(begin[first[word]], size) + place,
-                                                                 len(codes) - 1)], begin)
-        word[clash] = len(first) + np.arange(clash.sum())
-        first = np.append(first, np.flatnonzero(clash))
-
-        ids, count = [], np.zeros(len(first), np.int64)
-        order = np.argsort(size[first], kind="stable")
-        sizes, group = np.unique(size[first][order], return_index=True)
-        for length, members in zip(sizes.tolist(), np.split(order, group[1:]), strict=True):
+        words = np.zeros(len(lengths), np.int64)
+        words[full] = np.diff(np.append(np.searchsorted(begin, starts[full]), len(begin)))
+        return codes, begin, words
+
+    def encode(self, parts: Iterable[tuple[str, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of texts: all ids in a row, and their number per text.
+
+        Each part holds joined texts and their lengths in characters.  Parts only
+        bound the memory; words are encoded once for all of them.
+        """
+        rows, codes, sizes, counts = [], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for text, lengths in parts:
+            code, begin, words = self._cut(text, lengths)
+            first, word = np.zeros(0, np.int64), begin
+            if len(begin):
+                size = np.diff(np.append(begin, len(code)))
+                first, word = distinct_words(code, begin, size)
+                codes.append(_gathered(code, begin[first], size[first]))
+                sizes.append(size[first])
+            rows.append((len(first), word.astype(np.int32), words))
+        codes, size = np.concatenate(codes), np.concatenate(sizes)
+        begin = np.cumsum(size) - size
+        first, word = distinct_words(codes, begin, size) if len(size) else (begin, begin)
+        pieces, at, count = self._pieces(codes, begin[first], size[first])
+        out, seen = [pieces[:0]], 0
+        for distinct, local, words in rows:
+            every = word[seen:seen + distinct][local]
+            seen += distinct
+            out.append(_gathered(pieces, at[every], count[every]))
+            total = np.cumsum(np.append(0, count[every]))
+            counts.append(np.diff(total[np.cumsum(np.append(0, words))]))
+        return np.concatenate(out), np.concatenate(counts)
+
+    def _pieces(self, codes: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pieces of words given as runs of ``codes``: all ids, and each word's place and number in them."""
+        v, ids, count = self.v, [np.zeros(0, np.int32)], np.zeros(len(begin), np.int64)
+        order = np.argsort(size, kind="stable")
+        lengths, group = np.unique(size[order], return_index=True)
+        for length, members in zip(lengths.tolist(), np.split(order, group[1:]) if len(order) else [], strict=True):
             if length == 1:
-                char = codes[begin[first[members]]]
+                char = codes[begin[members]]
                 found = [np.array([piece], np.int32) if piece >= 0 else v.bytes[list(chr(c).encode())]
                          for c, piece in zip(char.tolist(), v.single[char].tolist(), strict=True)]
             elif length > LONG_WORD:
-                found = [self._long_word(codes[b:b + length]) for b in begin[first[members]].tolist()]
+                found = [self._long_word(codes[b:b + length]) for b in begin[members].tolist()]
             else:
-                flat, count[members] = self.words(codes[begin[first[members]][:, None] + np.arange(length)])
+                flat, count[members] = self.words(codes[begin[members][:, None] + np.arange(length)])
                 ids.append(flat)
                 continue
             ids += found
             count[members] = [len(f) for f in found]
-        at = np.zeros(len(first), np.int64)
+        at = np.zeros(len(begin), np.int64)
         at[order] = np.cumsum(count[order]) - count[order]
-        each = count[word]
-        total = np.cumsum(each)
-        out = np.concatenate(ids)[np.repeat(at[word] - total + each, each) + np.arange(total[-1])]
-        counts[full] = np.add.reduceat(each, np.searchsorted(begin, starts[full]))
-        return out, counts
+        return np.concatenate(ids), at, count
+
+
+def _encoded_groups(column: pa.Array, encoder: Encoder) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Groups of texts of about ``SHARED_BYTES`` with their piece ids and counts."""
+    for first, end, _, _ in text_chunks(column, SHARED_BYTES):
+        group = column.slice(first, end - first)
+        ids, counts = encoder.encode(
+            (data.tobytes().decode(), np.diff(np.cumsum(np.append(0, (data & 0xC0) != 0x80))[offsets]))
+            for _, _, data, offsets in text_chunks(group))
+        yield group, ids, counts
+
+
+def _lists(ids: list[np.ndarray], counts: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate([np.zeros(1, np.int64), *counts])), pa.int32()),
+                                    pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
 
 def encoded(text: Column, vocabulary: Vocabulary) -> Column:
@@ -299,25 +347,38 @@ def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for column in columns:
-            ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            for _, _, data, offsets in text_chunks(column, CHUNK_BYTES):
-                points = np.cumsum(np.append(0, (data & 0xC0) != 0x80))[offsets]
-                found, count = encoder.encode(data.tobytes().decode(), np.diff(points))
+            groups = list(_encoded_groups(column, encoder))
+            yield _lists([g[1] for g in groups], [g[2] for g in groups])
+
+    return F.arrow_udf(run, "array<int>")(text)
+
+
+def encoded_and_restored(text: Column, vocabulary: Vocabulary) -> Column:
+    """Struct of the ``ids`` of a text and whether decoding them gives the text back (``restored``).
+
+    Pieces write a space as U+2581, so that character comes back as a space.
+    """
+
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary)
+        for column in columns:
+            ids, counts, same = [], [], []
+            for group, found, count in _encoded_groups(column, encoder):
                 ids.append(found)
                 counts.append(count)
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()),
-                                           pa.array(np.concatenate(ids), pa.int32()))
+                same += [(t or "").replace(chr(SPACE), " ") == back
+                         for t, back in zip(group.to_pylist(), decode(found, count, vocabulary), strict=True)]
+            yield pa.StructArray.from_arrays([_lists(ids, counts), pa.array(same, pa.bool_())], ["ids", "restored"])
 
-    return F.arrow_udf(run, "array<int>")(text)
+    return F.arrow_udf(run, "ids array<int>, restored boolean")(text)
 
 
 def decode(ids: np.ndarray, counts: np.ndarray, v: Vocabulary) -> list[str]:
     """Texts of rows of piece ids."""
     ids = np.where((ids >= 0) & (ids < len(v.size)), ids, np.flatnonzero(v.size == 0)[0])
     size = np.diff(v.text_at)[ids]
-    total = np.cumsum(np.append(0, size))
-    data = v.text[np.repeat(v.text_at[ids] - total[:-1], size) + np.arange(total[-1])].tobytes()
-    at = total[np.cumsum(np.append(0, counts))].tolist()
+    data = _gathered(v.text, v.text_at[ids], size).tobytes()
+    at = np.cumsum(np.append(0, size))[np.cumsum(np.append(0, counts))].tolist()
     texts = [data[a:b].decode(errors="replace") for a, b in zip(at, at[1:], strict=False)]
     return [t[1:] if v.prefix and t[:1] == " " else t for t in texts]
 
@@ -350,11 +411,9 @@ def document_tokens(spark: SparkSession, data_dir: str, model: str | None = None
     """Piece ids of every document, and whether decoding them restores its text.
 
     ``model`` is the path of a ``.model`` file, by default the BPE model in the
-    folder that ``TOKENIZER_DIR`` names.  Pieces write a space as U+2581, so that
-    character comes back as a space.
+    folder that ``TOKENIZER_DIR`` names.
     """
     vocabulary = load_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = docs.withColumn("ids", encoded(F.col("text"), vocabulary))
-    return ids.select("doc_id", "ids", F.size("ids").alias("n_ids"),
-                      (decoded(F.col("ids"), vocabulary) == F.translate("text", chr(SPACE), " ")).alias("restored"))
+    return (read_table(spark, data_dir, "documents")
+            .select("doc_id", encoded_and_restored(F.col("text"), vocabulary).alias("e"))
+            .select("doc_id", F.size("e.ids").alias("n_ids"), "e.ids", "e.restored"))

@@ -21,7 +21,8 @@ def vocabulary():
 def test_same_pieces_as_the_library(spark, sf001, vocabulary):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     texts = ODD + [r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
-    ids, counts = sentencepieces.Encoder(vocabulary).encode("".join(texts), np.array([len(t) for t in texts]))
+    ids, counts = sentencepieces.Encoder(vocabulary).encode(
+        ("".join(part), np.array([len(t) for t in part], int)) for part in (texts[:3], [], texts[3:500], texts[500:]))
     rows = np.split(ids, np.cumsum(counts)[:-1])
     for text, row in zip(texts, rows, strict=True):
         assert row.tolist() == library.encode(text), text[:80]
@@ -35,6 +36,8 @@ def test_rows_of_a_table(spark, vocabulary):
     assert [r.n_ids for r in got.collect()][:4] == [0, 0, 0, 2]
     back = got.select(sentencepieces.decoded(got.ids, vocabulary).alias("t")).collect()
     assert [r.t for r in back] == [t or "" for _, t, _ in rows]
+    checked = docs.select(sentencepieces.encoded_and_restored(docs.text, vocabulary).alias("e"))
+    assert [(len(r.e.ids), r.e.restored) for r in checked.collect()] == [(r.n_ids, True) for r in got.collect()]
     ids = spark.createDataFrame([(None,), ([],), ([-5, None, 10**6],)], "ids array<int>")
     assert ids.select(sentencepieces.decoded(ids.ids, vocabulary)).collect()[:2] == [(None,), ("",)]
     assert sentencepieces.tokenized(docs.limit(0), vocabulary).count() == 0
@@ -42,14 +45,14 @@ def test_rows_of_a_table(spark, vocabulary):
 
 def test_hash_clashes_change_nothing(vocabulary, monkeypatch):
     text = "the cat and the dog and the cow saw the cat"
-    want, _ = sentencepieces.Encoder(vocabulary).encode(text, np.array([len(text)]))
+    want, _ = sentencepieces.Encoder(vocabulary).encode([(text, np.array([len(text)]))])
     unique = np.unique
 
     def crowded(values, **options):  # word hashes lose all but two bits
         return unique(values >> np.uint64(62) if values.dtype == np.uint64 else values, **options)
 
     monkeypatch.setattr(sentencepieces.np, "unique", crowded)
-    got, _ = sentencepieces.Encoder(vocabulary).encode(text, np.array([len(text)]))
+    got, _ = sentencepieces.Encoder(vocabulary).encode([(text, np.array([len(text)]))])
     assert got.tolist() == want.tolist()
 
 
@@ -71,7 +74,7 @@ def test_unigram_scores_give_the_best_path():
     names = [p.piece for p in model.pieces]
     for _ in range(60):
         text = "".join(rng.choices(" abc", k=rng.randrange(1, 9)))
-        ids, _ = sentencepieces.Encoder(vocabulary).encode(text, np.array([len(text)]))
+        ids, _ = sentencepieces.Encoder(vocabulary).encode([(text, np.array([len(text)]))])
         whole = "▁" + text.replace(" ", "▁")
         totals = []
         for cuts in itertools.product([0, 1], repeat=len(whole) - 1):
