@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.operators.ordering import partitions_for, with_row_number
+from courtside.operators.ordering import with_row_number
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.DoubleType, T.FloatType, T.DecimalType)
 
@@ -48,14 +48,19 @@ def column_roles(df: DataFrame, response: str, id_col: str | None, excluded=())
 def top_fraction_split(df: DataFrame, order_col: str, fraction: float = 0.3) -> DataFrame:
     """Add ``split``: the ceil(fraction n) rows highest in ``order_col`` are 'test'.
 
-    The cut is found by an exact distributed rank (no single-task window), so
-    it holds at any size; ``order_col`` must be unique.
+    Only ``order_col`` is ranked, to find the smallest test value; the rows are
+    then compared with it.  ``order_col`` must be unique and not null.
     """
     n = df.count()
     n_test = math.ceil(fraction * n - 1e-9)
-    ranked = with_row_number(df, [F.col(order_col).desc()], name="_pos", num_partitions=partitions_for(df, n))
-    return ranked.withColumn("split", F.when(F.col("_pos") <= n_test, F.lit("test"))
-                             .otherwise(F.lit("train"))).drop("_pos")
+    lowest = values_at(df, order_col, [n - n_test]).get(n - n_test)
+    return df.withColumn("split", F.when(F.col(order_col) >= F.lit(lowest), F.lit("test")).otherwise(F.lit("train")))
+
+
+def values_at(df: DataFrame, col: str, positions: list[int]) -> dict:
+    """Values of ``col`` at the given 0-based positions of its ascending order; positions past the end are absent."""
+    ranked = with_row_number(df.select(col), [col], name="_pos", start=0)
+    return {r["_pos"]: r[col] for r in ranked.where(F.col("_pos").isin([int(p) for p in positions])).collect()}
 
 
 def seeded_split(df: DataFrame, id_col: str, seed: int = 0, fraction: float = 0.3) -> DataFrame:
@@ -68,7 +73,7 @@ def seeded_split(df: DataFrame, id_col: str, seed: int = 0, fraction: float = 0.
     n = df.count()
     n_test = math.ceil(fraction * n - 1e-9)
     keyed = df.select(id_col, F.xxhash64(F.lit(int(seed)), F.col(id_col)).alias("_h"))
-    ranked = with_row_number(keyed, ["_h", id_col], name="_pos", num_partitions=partitions_for(df, n))
+    ranked = with_row_number(keyed, ["_h", id_col], name="_pos")
     return ranked.select(id_col, F.when(F.col("_pos") <= n_test, F.lit("test"))
                          .otherwise(F.lit("train")).alias("split"))
 
@@ -90,7 +95,7 @@ def kfold_assign(df: DataFrame, id_col: str, k: int = 5, shuffle: bool = False,
     base = df.select(id_col)
     if shuffle:
         base = base.withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col(id_col)))
-    ranked = with_row_number(base, order, name="_pos", start=0, num_partitions=partitions_for(df, n))
+    ranked = with_row_number(base, order, name="_pos", start=0)
     return ranked.select(id_col, fold_of_position(F.col("_pos"), n, k).alias("fold"))
 
 

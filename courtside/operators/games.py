@@ -125,17 +125,17 @@ def check_one_home(repaired: DataFrame, raise_on_error: bool = True) -> HomeChec
     return result
 
 
-def game_rows(repaired: DataFrame) -> DataFrame:
+def game_rows(repaired: DataFrame, home_columns: tuple[str, ...] = ()) -> DataFrame:
     """One game row per (home row, away row) pair of a game; a one-row game gives none.
 
-    Date, season and minutes come from the home row.  The repaired rows are
+    ``home_columns`` are further columns to take from the home row.  Date, season and minutes come from the home row.  The repaired rows are
     already clustered by game (the repair window shuffled them on GAME_ID), so
     grouping by game adds no exchange; each game holds about two rows, and
     its home and away rows are paired from the group's two short lists.  This
     replaces a self-join, which would recompute the whole pipeline for each side.
     """
     home = F.struct(F.col("GAME_DATE").alias("d"), F.col("SEASON_YEAR").alias("s"), F.col("MIN").alias("m"),
-                    F.col("TEAM_ID").alias("t"), F.col("PTS").alias("p"), F.col("NEUTRAL_SITE").alias("n"))
+                    F.col("TEAM_ID").alias("t"), F.col("PTS").alias("p"), F.col("NEUTRAL_SITE").alias("n"), *home_columns)
     away = F.struct(F.col("TEAM_ID").alias("t"), F.col("PTS").alias("p"))
     sides = repaired.groupBy("GAME_ID").agg(
         F.collect_list(F.when(F.col("IS_HOME") == 1, home)).alias("_homes"),
@@ -150,4 +150,4 @@ def game_rows(repaired: DataFrame) -> DataFrame:
                         F.col("h.t").alias("home_team_id"), F.col("a.t").alias("away_team_id"),
                         F.col("h.p").alias("home_score"), F.col("a.p").alias("away_score"),
                         C.overtime_periods(minutes).alias("overtime"),
-                        F.col("h.n").cast("int").alias("neutral_site"))
+                        F.col("h.n").cast("int").alias("neutral_site"), *[F.col(f"h.{c}") for c in home_columns])

@@ -77,12 +77,15 @@ def prepare_game(team_logs: DataFrame) -> DataFrame:
     return G.game_rows(G.repaired_team_rows(team_logs))
 
 
-def prepare_team_box_score(team_logs: DataFrame) -> DataFrame:
-    """One row per current (game, team); neutral games keep is_home false on both sides."""
+def prepare_team_box_score(team_logs: DataFrame, raw: bool = False) -> DataFrame:
+    """One row per current (game, team); neutral games keep is_home false on both sides.
+
+    ``raw`` keeps percentages unrounded (for type checks).
+    """
     cur = latest_per_key(team_logs, ["GAME_ID", "TEAM_ID"])
     return cur.select(F.col("GAME_ID").cast("bigint").alias("game_id"), F.col("TEAM_ID").alias("team_id"),
                       F.col("MATCHUP").rlike("vs.").alias("is_home"),
-                      F.col("WL").eqNullSafe("W").alias("win"), *_stats())
+                      F.col("WL").eqNullSafe("W").alias("win"), *_stats(not raw))
 
 
 def prepare_player_box_score(player_logs: DataFrame, raw: bool = False, keep_pull: bool = False,
@@ -112,7 +115,8 @@ def with_surrogate(batch: DataFrame, spec: TableSpec, stored_max: int = 0) -> Da
 
 # ---------------------------------------------------------------- validate
 
-DECIMAL_LIMITS = {"decimal(5,3)": 100.0, "decimal(5,2)": 1000.0}
+#: Decimal places of each declared type, and the magnitude that no longer fits.
+DECIMAL_LIMITS = {"decimal(5,3)": (3, 100.0), "decimal(5,2)": (2, 1000.0)}
 
 
 def type_violations(batch: DataFrame, spec: TableSpec, table_label: str | None = None) -> DataFrame:
@@ -131,8 +135,8 @@ def type_violations(batch: DataFrame, spec: TableSpec, table_label: str | None =
                                                            F.lit("too_long").alias("problem"))))
     for name, typ in spec.columns:
         if typ in DECIMAL_LIMITS:
-            c = F.col(name).cast("double")
-            cells.append(F.when(F.abs(c) >= DECIMAL_LIMITS[typ], F.struct(
+            places, limit = DECIMAL_LIMITS[typ]
+            cells.append(F.when(F.abs(F.round(F.col(name).cast("double"), places)) >= limit, F.struct(
                 F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value"),
                 F.lit("overflow").alias("problem"))))
     if not cells:
@@ -203,7 +207,7 @@ def guarded_append(wh: Warehouse, name: str, batch: DataFrame, extra_failures: i
     try:
         typed = raw if raw is not None else data
         if spec.surrogate is not None:
-            typed = data.withColumn(spec.surrogate, F.lit(None).cast("bigint"))
+            typed = typed.withColumn(spec.surrogate, F.lit(None).cast("bigint"))
         bad_types = type_violations(typed, spec).count()
         repeated, stored_hits, null_keys = key_conflicts(data, spec, wh.read(name))
         bad_refs = reference_misses(data, spec, wh)

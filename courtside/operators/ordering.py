@@ -6,6 +6,10 @@ the rows on (group, order), number the rows inside each range partition, and
 add the sizes of the earlier partitions of the same group.  Only a table of
 (partition, group) sizes -- bounded by partitions times groups -- is combined
 across tasks.
+
+The numbered partitions are written before their sizes are taken.  Range
+boundaries come from a sample, so a second evaluation with other columns could
+draw them elsewhere and the sizes would not fit the rows.
 """
 
 from __future__ import annotations
@@ -13,20 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import saved
+
 
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-ROWS_PER_RANGE = 500_000
-
-
-def partitions_for(df: DataFrame, rows: int) -> int:
-    """Range partitions for ``rows`` rows: about ROWS_PER_RANGE each, at most the shuffle setting."""
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(cap, -(-int(rows) // ROWS_PER_RANGE)))
-
-
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return int(num_partitions)
@@ -36,12 +33,10 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 def _ranged(df: DataFrame, group_cols, order_cols, num_partitions) -> DataFrame:
     n = _partitions(df, num_partitions)
     keys = [_as_col(c) for c in group_cols] + [_as_col(c) for c in order_cols]
-    # An explicit partition count keeps adaptive execution from coalescing the
-    # ranges, so every branch reading this exchange sees the same partition ids.
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     pid = F.spark_partition_id().cast("long")
-    return (ranged.withColumn("_pid", pid)
-                  .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(pid, 33)))
+    return saved(ranged.withColumn("_pid", pid)
+                 .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(pid, 33)), "ranges")
 
 
 def _offsets(ranged: DataFrame, group_cols, value_cols=()) -> DataFrame:

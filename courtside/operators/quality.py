@@ -41,9 +41,10 @@ def duplicate_keys(df: DataFrame, keys: list[str], table_name: str) -> DataFrame
     Columns: table_name, key_value (parts joined by '|', null as 'NULL'), rows,
     versions (distinct whole rows among them).  The aggregate is keyed by the
     natural key, so map-side partial aggregation collapses exact repeats before
-    the shuffle; ``versions`` hashes each whole row once.
+    the shuffle; ``versions`` hashes each whole row once, with the places of its
+    nulls, which the hash of the values alone would skip.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
     any_null = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
     grouped = (df.select(*keys, row_hash.alias("_row"))
                  .groupBy(*keys)

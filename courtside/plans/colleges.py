@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from courtside.functions import stats as ST
 from courtside.operators import features as FE
 from courtside.operators import linear as LM
-from courtside.operators.ordering import partitions_for, with_row_number
+from courtside.operators.ordering import with_row_number
 from courtside.session import cut_lineage, run_dir
 from courtside.sources.extracts import read_extract
 
@@ -121,13 +121,13 @@ def predict_residuals(spark: SparkSession, data_dir: str, predictors=None) -> Da
                          (F.col(RESPONSE) - fitted).alias("residual"))
 
 
-def _durbin_watson(scored: DataFrame, n: int) -> float:
+def _durbin_watson(scored: DataFrame) -> float:
     """Sum of squared successive differences of residuals in id order over their sum of squares.
 
     Positions come from the distributed rank; each residual meets its
     predecessor through an equi-join on position, so no single task sees all rows.
     """
-    pos = with_row_number(scored.select(ID, "residual"), [ID], name="_pos", num_partitions=partitions_for(scored, n))
+    pos = with_row_number(scored.select(ID, "residual"), [ID], name="_pos")
     prev = pos.select((F.col("_pos") + 1).alias("_pos"), F.col("residual").alias("_prev"))
     row = (pos.join(prev, "_pos", "left")
               .agg(F.sum(F.pow(F.col("residual") - F.col("_prev"), 2)).alias("num"),
@@ -147,7 +147,7 @@ def residual_tests(spark: SparkSession, data_dir: str, predictors=None) -> DataF
     kurt = float(mo["kurt"]) + 3.0 if mo["kurt"] is not None else float("nan")
     jb = (n / 6.0) * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0)
     omni = ST.skewtest_z(skew, n) ** 2 + ST.kurtosistest_z(kurt, n) ** 2
-    dw = _durbin_watson(scored, n)
+    dw = _durbin_watson(scored)
     scored.unpersist()
     return spark.createDataFrame(
         [(skew, kurt, jb, math.exp(-jb / 2.0), omni, math.exp(-omni / 2.0), dw)],
@@ -209,7 +209,7 @@ def qq_points(spark: SparkSession, data_dir: str, predictors=None) -> DataFrame:
     m = _model(spark, data_dir, predictors)
     r = m.scored().select(ID, "r").where(F.col("r").isNotNull())
     k = r.count()
-    ranked = with_row_number(r, ["r", ID], name="i", num_partitions=partitions_for(r, k))
+    ranked = with_row_number(r, ["r", ID], name="i")
     out = ranked.select(F.col("i").cast("bigint").alias("i"), ID, F.col("r").alias("sample"),
                         ST.normal_quantile_col(F.col("i") / F.lit(float(k + 1))).alias("theoretical"))
     return out
@@ -407,14 +407,16 @@ class CollegeDesign:
         """Moments per training fold (contiguous in id order) and of the test rows, in one pass."""
         train = self.split_rows.where(F.col("split") == "train")
         n_train = train.count()
-        pos = with_row_number(self.split_rows, [F.col("split").desc(), F.col(ID)], name="_pos", start=0,
-                              num_partitions=partitions_for(train, n_train))
-        # train rows come first (split 'train' > 'test'), so positions below n_train are train positions
-        fold = F.when(F.col("split") == "train", FE.fold_of_position(F.col("_pos"), n_train, k)) \
-            .otherwise(F.lit(-1))
-        moms = LM.moments(pos.withColumn("_fold", fold), self.features, F.col(RESPONSE).cast("double"),
-                          group_cols=["_fold"])
+        starts = [f * (n_train // k) + min(f, n_train % k) for f in range(1, k)]
+        firsts = FE.values_at(train, ID, starts)  # the first id of every fold but the first
+        fold = F.lit(0)
+        for start in starts:
+            fold = fold + F.when(F.col(ID) >= F.lit(firsts.get(start)), 1).otherwise(0)
+        rows = self.split_rows.withColumn("_fold", F.when(F.col("split") == "train", fold).otherwise(F.lit(-1)))
+        moms = LM.moments(rows, self.features, F.col(RESPONSE).cast("double"), group_cols=["_fold"])
         folds = {f: moms[f] for f in range(k) if f in moms}
+        if sum(m.n for m in folds.values()) != n_train:
+            raise RuntimeError("the folds do not add up to the training rows")
         return folds, moms.get(-1)
 
 

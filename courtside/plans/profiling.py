@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import features as FE
 from courtside.operators import profile as PR
-from courtside.sources.extracts import read_extract
+from courtside.sources.extracts import read_extract, table_path
 
 ROLE_DEFAULTS = {
     "colleges": ("Apps", "COLLEGE_ID", ()),
@@ -23,7 +23,7 @@ def column_roles(spark: SparkSession, data_dir: str, table: str = "colleges", re
                  id_col: str | None = None, excluded=None) -> DataFrame:
     """Role of every column of a modelling table: response, id, excluded, numeric or categorical."""
     d_resp, d_id, d_excl = ROLE_DEFAULTS.get(table, (None, None, ()))
-    df = read_extract(spark, data_dir, table)
+    df = spark.read.parquet(table_path(data_dir, table))  # the types that the files have, not those declared
     rows = FE.column_roles(df, response or d_resp, id_col or d_id, d_excl if excluded is None else excluded)
     return spark.createDataFrame(rows, "column_name string, role string")
 

@@ -7,11 +7,12 @@ Tests run them in an embedded SQL engine and compare with the Spark jobs.
 from __future__ import annotations
 
 import os
+import re
 
 _HERE = os.path.dirname(__file__)
 
 
 def load_sql(name: str) -> str:
-    """Text of ``<name>.sql`` in this folder."""
+    """Text of ``<name>.sql`` in this folder; ``{other}`` in it stands for the text of ``other.sql``."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+        return re.sub(r"\{(\w+)\}", lambda part: load_sql(part[1]), fh.read())

@@ -84,7 +84,8 @@ def _batches(spark, data_dir, start_year, end_year) -> dict:
         "player": (lambda: LD.prepare_player(players, start_year, end_year), None),
         "draft": (lambda: LD.prepare_draft(players, start_year, end_year), None),
         "game": (lambda: LD.prepare_game(team_logs), None),
-        "team_box_score": (lambda: LD.prepare_team_box_score(team_logs), None),
+        "team_box_score": (lambda: LD.prepare_team_box_score(team_logs),
+                           lambda: LD.prepare_team_box_score(team_logs, raw=True)),
         "player_box_score": (lambda: LD.prepare_player_box_score(player_logs),
                              lambda: LD.prepare_player_box_score(player_logs, raw=True)),
     }

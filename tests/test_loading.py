@@ -125,3 +125,27 @@ def test_overflow_and_too_long_values_are_reported(spark):
     long_name = teams(spark, [5]).withColumn("team_city", F.lit("C" * 51))
     rows = LD.type_violations(long_name, SPECS["team"]).collect()
     assert [(r.column_name, r.key_value, r.problem) for r in rows] == [("team_city", "5", "too_long")]
+
+
+def test_values_that_overflow_their_type_are_not_stored_as_null(spark, tmp_path, sf0001):
+    from courtside.sources.extracts import read_extract
+    wh = Warehouse(spark, str(tmp_path / "overflow"))
+    players = read_extract(spark, sf0001, "player_game_logs").limit(5).persist()
+    teams_log = read_extract(spark, sf0001, "team_game_logs").limit(5).persist()
+    no_parent = {"player_box_score": LD.prepare_player_box_score, "team_box_score": LD.prepare_team_box_score}
+    for column, value, log, table in (("MIN", 1200.0, players, "player_box_score"),
+                                      ("FG_PCT", 150.0, players, "player_box_score"),
+                                      ("FT_PCT", 150.0, teams_log, "team_box_score")):
+        bad = log.withColumn(column, F.lit(value))
+        prepare = no_parent[table]
+        result = LD.guarded_append(wh, table, prepare(bad), raw=prepare(bad, raw=True))
+        assert result.status == "failed"
+        assert "types=0" not in result.detail
+        assert wh.read(table).count() == 0
+
+
+def test_versions_tell_rows_apart_by_where_the_null_is(spark):
+    from courtside.operators.quality import duplicate_keys
+    df = spark.createDataFrame([(1, "x", None), (1, None, "x"), (1, None, "x")], "id long, a string, b string")
+    row = duplicate_keys(df, ["id"], "t").first()
+    assert (row.rows, row.versions) == (3, 2)

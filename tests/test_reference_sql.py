@@ -7,6 +7,7 @@ from courtside.plans import admissions as A
 from courtside.plans import colleges as CO
 from courtside.plans import logs as L
 from courtside.plans import profiling as P
+from courtside.plans import seasons as S
 from courtside.plans import warehouse as W
 from courtside.plans.reference_sql import load_sql
 
@@ -28,6 +29,10 @@ CASES = [
     (W.load_player, "prepared_player"),
     (W.undrafted_players, "undrafted"),
     (W.enforce_types, "batch_type_misfits"),
+    (S.season_standings, "standings"),
+    (S.player_season_stats, "player_totals"),
+    (S.pregame_features, "form_before_games"),
+    (S.reconcile_box_scores, "box_score_differences"),
     (P.describe, "college_describe"),
     (P.histogram, "college_histogram"),
     (P.box_stats, "college_box_stats"),
