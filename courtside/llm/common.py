@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: written steps, text buffers inside tasks, link components."""
+"""Helpers shared by the text operators: tables, text buffers inside tasks, link components."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.session import run_dir
+from courtside.session import saved
 
 CHUNK_BYTES = 1 << 20
 
@@ -19,17 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared folder and read it back.
-
-    Later jobs start from these files, so a lost executor costs a re-read and
-    an iterative job never recomputes its earlier steps.
-    """
-    path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of whole texts as ``(first row, end row, UTF-8 bytes, offsets)``.
 

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.common import connected_components, read_table, saved
+from courtside.llm.common import connected_components, read_table
+from courtside.session import saved
 
 COSINE = 0.9
 #: One cell per so many distinct vectors, at most ``MAX_PIVOTS`` cells; pivots come from a bounded sample.

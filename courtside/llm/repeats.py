@@ -31,8 +31,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.common import read_table, saved, text_chunks
-from courtside.session import run_dir
+from courtside.llm.common import read_table, text_chunks
+from courtside.session import run_dir, saved
 
 LENGTH = 400
 REACH = 256

@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.common import connected_components, read_table, saved, text_chunks
+from courtside.llm.common import connected_components, read_table, text_chunks
+from courtside.session import saved
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2

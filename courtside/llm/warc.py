@@ -25,8 +25,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.common import read_table, saved
-from courtside.session import run_dir
+from courtside.llm.common import read_table
+from courtside.session import run_dir, saved
 
 #: A new archive begins after this many compressed bytes.
 ARCHIVE_BYTES = 1 << 30
