@@ -6,6 +6,8 @@ over the extracts in ``data_dir``; ``stage_*`` functions also write.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from courtside.operators import games as G
 from courtside.operators import ingest as I
 from courtside.operators import quality as Q
 from courtside.operators.ordering import with_row_number
-from courtside.sources.extracts import SCHEMAS, read_csv_extract, read_extract
+from courtside.sources.extracts import SCHEMAS, read_csv_extract, read_extract, union_batches
+
+log = logging.getLogger(__name__)
 
 
 def _team_logs(spark, data_dir):
@@ -81,6 +85,20 @@ def _absent_seasons(spark: SparkSession, out_dir: str, seasons) -> list[str]:
     return [s for s in C.season_labels(seasons) if s not in have]
 
 
+def stack_extracts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """All rows of the Parquet extracts at ``paths`` (by label), matched by column name; reports rows per extract.
+
+    A column that an extract lacks is null in its rows.
+    """
+    extracts = {label: spark.read.parquet(path) for label, path in paths.items()}
+    sizes = union_batches([df.agg(F.count("*").alias("rows")).withColumn("extract", F.lit(label))
+                           for label, df in extracts.items()])
+    for row in sizes.collect():  # one row per extract
+        log.info("%s: %d rows", row["extract"], row["rows"])
+    widest = max(extracts.values(), key=lambda df: len(df.columns))
+    return union_batches(list(extracts.values())).select(widest.columns)
+
+
 def ingest_team_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per team from the repeated per-season team extract."""
     return I.team_info_rows(read_extract(spark, data_dir, "team_info"))

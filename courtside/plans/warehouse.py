@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from courtside.operators import games as G
 from courtside.operators import loading as LD
 from courtside.operators import quality as Q
+from courtside.operators import quarantine as QU
 from courtside.operators.merge import read_partitioned, upsert_partitioned
-from courtside.session import run_dir
-from courtside.sources.extracts import NATURAL_KEYS, read_extract
+from courtside.session import run_dir, saved
+from courtside.sources.extracts import NATURAL_KEYS, conform, read_extract
 from courtside.sources.warehouse import LOAD_ORDER, SPECS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -133,6 +134,83 @@ def load_all(spark: SparkSession, data_dir: str, target: str = "all", start_year
                                  "table_name string, rows bigint, status string")
 
 
+def fill_with_quarantine(spark: SparkSession, data_dir: str, wh: Warehouse, start_year: int | None = 2000,
+                         end_year: int | None = None) -> DataFrame:
+    """Store every row that breaks no rule, parents first; return one row per refused row, column and problem.
+
+    A game that does not have exactly one home and one away row after the
+    neutral-site repair is refused as ``sides`` and for nothing else.
+    """
+    wh.create_missing()
+    repaired = G.repaired_team_rows(_x(spark, data_dir, "team_game_logs"))
+    uneven = saved(G.games_without_one_home_and_away(repaired).select(
+        F.col("GAME_ID").cast("bigint").alias("game_id")), "uneven-games")
+    refusals = uneven.select(F.lit("game").alias("table_name"), F.col("game_id").cast("string").alias("key_value"),
+                             F.lit("game_id").alias("column_name"), F.lit("sides").alias("problem"))
+    batches = _batches(spark, data_dir, start_year, end_year)
+    for name in LOAD_ORDER:
+        make, make_raw = batches[name]
+        batch = (make_raw or make)()
+        if name == "game":
+            batch = batch.join(uneven, "game_id", "left_anti")
+        found, stored, refused = QU.load_rows(wh, SPECS[name], batch)
+        log.info("%s: stored %d, refused %d", name, stored, refused)
+        refusals = refusals.unionByName(found.withColumn("table_name", F.lit(name)))
+    return refusals.distinct()
+
+
+def load_with_quarantine(spark: SparkSession, data_dir: str, start_year: int | None = 2000,
+                         end_year: int | None = None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Fill all tables of a new warehouse (unless one is given) and list what was refused, with reasons."""
+    return fill_with_quarantine(spark, data_dir, warehouse or _fresh_warehouse(spark), start_year, end_year)
+
+
+POSITION_SCORERS = """
+    SELECT p.player_id, p.first_name, p.last_name, count(*) AS games, sum(b.pts) AS pts
+    FROM player p JOIN player_box_score b USING (player_id) JOIN game g USING (game_id)
+    WHERE p.position = :position AND g.season_year = :season_year
+    GROUP BY p.player_id, p.first_name, p.last_name
+"""
+
+
+def sql_scan(spark: SparkSession, data_dir: str, query: str = POSITION_SCORERS, args: dict | None = None) -> DataFrame:
+    """Result of a SQL query over the filled warehouse tables; values go in as named parameters.
+
+    By default, the games and points of each player of one position in a season.
+    """
+    wh = _fresh_warehouse(spark)
+    fill_with_quarantine(spark, data_dir, wh)
+    if args is None and query == POSITION_SCORERS:
+        args = {"position": "G", "season_year": "2023-24"}
+    return wh.sql(query, args)
+
+
+def table_lifecycle(spark: SparkSession, data_dir: str, target: str = "team") -> DataFrame:
+    """Create and fill the tables, empty ``target`` and all that depends on it, and report both."""
+    wh = _fresh_warehouse(spark)
+    created = wh.create_missing()
+    fill_with_quarantine(spark, data_dir, wh)
+    before = {r["table_name"]: r["rows"] for r in wh.row_counts().collect()}
+    emptied = wh.truncate(target)
+    after = {r["table_name"]: r["rows"] for r in wh.row_counts().collect()}
+    return spark.createDataFrame(
+        [(name, place, emptied.index(name) + 1 if name in emptied else None, before[name], after[name])
+         for place, name in enumerate(created, 1)],
+        "table_name string, create_order int, truncate_order int, rows_before bigint, rows_after bigint")
+
+
+def conform_to_table(spark: SparkSession, data_dir: str, source: str = "player_game_logs",
+                     target: str = "player_box_score") -> DataFrame:
+    """The columns of an extract that a warehouse table has, under its names and in its order.
+
+    Only names and order change.  A missing source column is an error.
+    """
+    spec = SPECS[target]
+    names = {"min_played": "MIN"}
+    return conform(_x(spark, data_dir, source),
+                   [(names.get(c, c.upper()), c) for c in spec.column_names if c != spec.surrogate])
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every warehouse table after a default load into an empty warehouse, by name."""
     wh = _fresh_warehouse(spark)
