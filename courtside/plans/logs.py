@@ -16,6 +16,7 @@ from courtside.operators import games as G
 from courtside.operators import ingest as I
 from courtside.operators import quality as Q
 from courtside.operators.ordering import with_row_number
+from courtside.session import run_dir, saved
 from courtside.sources.extracts import SCHEMAS, read_csv_extract, read_extract, union_batches
 
 log = logging.getLogger(__name__)
@@ -42,16 +43,33 @@ def stage_from_csv(spark: SparkSession, csv_path: str, seasons=None,
     return I.stage_log(logs.select(*declared), ["GAME_ID", "TEAM_ID"], seasons, season_type)
 
 
-def ingest_team_game_logs(spark: SparkSession, data_dir: str, seasons=None,
-                          season_type: str | None = "Regular Season") -> DataFrame:
-    """Current team log row per (game, team) for the chosen seasons and type, with W and IS_HOME."""
-    return I.stage_log(_team_logs(spark, data_dir), ["GAME_ID", "TEAM_ID"], seasons, season_type)
+def _staged(logs: DataFrame, key: str, seasons, season_type: str | None) -> DataFrame:
+    return I.stage_log(logs, ["GAME_ID", key], seasons, season_type)
 
 
-def ingest_player_game_logs(spark: SparkSession, data_dir: str, seasons=None,
-                            season_type: str | None = "Regular Season") -> DataFrame:
-    """Current player log row per (game, player) for the chosen seasons and type."""
-    return I.stage_log(_player_logs(spark, data_dir), ["GAME_ID", "PLAYER_ID"], seasons, season_type)
+def _written(spark: SparkSession, staged: DataFrame, path: str) -> DataFrame:
+    return spark.read.schema(staged.schema).parquet(path).select(staged.columns)
+
+
+def ingest_team_game_logs(spark: SparkSession, data_dir: str, seasons=None, season_type: str | None = "Regular Season",
+                          out_dir: str | None = None) -> DataFrame:
+    """Stage the current team log row per (game, team) for the chosen seasons and type, with W and IS_HOME.
+
+    The staged log is written partitioned by season to ``out_dir`` (or a new
+    folder below the shared one); rows, games, teams and listed seasons without
+    rows are logged, and the written log is returned.
+    """
+    staged, path = _staged(_team_logs(spark, data_dir), "TEAM_ID", seasons, season_type), out_dir or run_dir(spark, "log")
+    log.info("team log: %s", stage_game_log(staged, path, seasons))
+    return _written(spark, staged, path)
+
+
+def ingest_player_game_logs(spark: SparkSession, data_dir: str, seasons=None, season_type: str | None = "Regular Season",
+                            out_dir: str | None = None) -> DataFrame:
+    """As ``ingest_team_game_logs``, for the current player log row per (game, player)."""
+    staged, path = _staged(_player_logs(spark, data_dir), "PLAYER_ID", seasons, season_type), out_dir or run_dir(spark, "log")
+    log.info("player log: %s", stage_game_log(staged, path, seasons))
+    return _written(spark, staged, path)
 
 
 def stage_game_log(staged: DataFrame, out_dir: str, seasons=None, team_col="TEAM_ID") -> dict:
@@ -99,13 +117,24 @@ def stack_extracts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return union_batches(list(extracts.values())).select(widest.columns)
 
 
-def ingest_team_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per team from the repeated per-season team extract."""
-    return I.team_info_rows(read_extract(spark, data_dir, "team_info"))
+def ingest_team_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return one row per team from the repeated per-season team extract."""
+    path = out_dir or run_dir(spark, "teams")
+    stage_team_info(spark, data_dir, path)
+    return spark.read.schema(SCHEMAS["team_info"]).parquet(path)
+
+
+def ingest_rosters(spark: SparkSession, data_dir: str, seasons=None, out_dir: str | None = None) -> DataFrame:
+    """Write and return one complete roster row per (season, player) with the team's full name.
+
+    Logs how many rows were incomplete and which teams have no complete row in a season.
+    """
+    path = out_dir or run_dir(spark, "rosters")
+    log.info("rosters: %s", stage_rosters(spark, data_dir, path, seasons))
+    return _written(spark, _rosters(spark, data_dir, seasons), path)
 
 
-def ingest_rosters(spark: SparkSession, data_dir: str, seasons=None) -> DataFrame:
-    """One complete roster row per (season, player) with the team's full name."""
+def _rosters(spark: SparkSession, data_dir: str, seasons=None) -> DataFrame:
     return I.roster_rows(read_extract(spark, data_dir, "team_rosters"),
                          read_extract(spark, data_dir, "team_info"), seasons)
 
@@ -136,48 +165,45 @@ def roster_report(spark: SparkSession, data_dir: str, seasons=None) -> dict:
 def stage_team_game_logs(spark: SparkSession, data_dir: str, out_dir: str, seasons=None,
                          season_type: str | None = "Regular Season") -> dict:
     """Write the staged team log partitioned by season; report rows, games, teams and absent seasons."""
-    return stage_game_log(ingest_team_game_logs(spark, data_dir, seasons, season_type), out_dir, seasons)
+    return stage_game_log(_staged(_team_logs(spark, data_dir), "TEAM_ID", seasons, season_type), out_dir, seasons)
 
 
 def stage_player_game_logs(spark: SparkSession, data_dir: str, out_dir: str, seasons=None,
                            season_type: str | None = "Regular Season") -> dict:
     """Write the staged player log partitioned by season; report rows, games, teams and absent seasons."""
-    return stage_game_log(ingest_player_game_logs(spark, data_dir, seasons, season_type), out_dir, seasons)
+    return stage_game_log(_staged(_player_logs(spark, data_dir), "PLAYER_ID", seasons, season_type), out_dir, seasons)
 
 
 def stage_team_info(spark: SparkSession, data_dir: str, out_dir: str) -> int:
     """Write the one-row-per-team file; returns its row count."""
     obs = Observation("teams")
-    ingest_team_info(spark, data_dir).observe(obs, F.count(F.lit(1)).alias("rows")) \
+    I.team_info_rows(read_extract(spark, data_dir, "team_info")).observe(obs, F.count(F.lit(1)).alias("rows")) \
         .write.mode("overwrite").parquet(out_dir)
     return int(obs.get["rows"])
 
 
 def stage_rosters(spark: SparkSession, data_dir: str, out_dir: str, seasons=None) -> dict:
     """Write the staged roster partitioned by season and return the roster report."""
-    ingest_rosters(spark, data_dir, seasons).write.mode("overwrite").partitionBy("SEASON").parquet(out_dir)
+    _rosters(spark, data_dir, seasons).write.mode("overwrite").partitionBy("SEASON").parquet(out_dir)
     return roster_report(spark, data_dir, seasons)
 
 
-def repair_report(spark: SparkSession, data_dir: str) -> dict:
-    """Games, neutral-site games and games without exactly one home row after the repair."""
-    check = G.check_one_home(G.repaired_team_rows(_team_logs(spark, data_dir)), raise_on_error=False)
-    return {"games": check.games, "neutral_site_games": check.neutral_games, "bad_games": check.bad_games}
-
-
 # --------------------------------------------------------- game reshaping
 
-def fix_neutral_site_home(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
-    """Home side and neutral-site flag per current (game, team) row after the repair.
+def _repaired(spark: SparkSession, data_dir: str, check: bool) -> DataFrame:
+    """Home flags after the repair; logs the numbers of games and neutral-site games.
 
-    With ``check`` the job fails while producing rows if a game does not have
-    exactly one home row afterwards; ``repair_report`` gives the game and
-    neutral-site counts.
+    With ``check``, a game with other than one home row is an error.
     """
-    rep = G.repaired_team_rows(_team_logs(spark, data_dir))
-    if check:
-        rep = G.enforce_one_home(rep)
-    return rep.select("GAME_ID", "TEAM_ID", "IS_HOME", F.col("NEUTRAL_SITE").cast("int"))
+    sides = saved(G.repaired_team_rows(_team_logs(spark, data_dir)).select(
+        "GAME_ID", "TEAM_ID", "IS_HOME", F.col("NEUTRAL_SITE").cast("int")), "home-sides")
+    log.info("home sides: %s", G.check_one_home(sides, raise_on_error=check))
+    return sides
+
+
+def fix_neutral_site_home(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
+    """Home side and neutral-site flag per current (game, team) row after the repair."""
+    return _repaired(spark, data_dir, check)
 
 
 def neutral_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,24 +212,8 @@ def neutral_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_home_per_game(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
-    """Games whose repaired rows are not exactly one home and one away row.
-
-    With ``check`` the job fails when a game has other than one home row;
-    one-row games are listed, not failed.  ``repair_report`` gives the game and
-    neutral-site counts.
-    """
-    rep = G.repaired_team_rows(_team_logs(spark, data_dir))
-    if check:
-        rep = G.enforce_one_home(rep)
-    return G.games_without_one_home_and_away(rep)
-
-
-def load_game(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
-    """The prepared game batch: one row per game with home and away sides (checked as above)."""
-    rep = G.repaired_team_rows(_team_logs(spark, data_dir))
-    if check:
-        rep = G.enforce_one_home(rep)
-    return G.game_rows(rep)
+    """Games whose repaired rows are not exactly one home and one away row; one-row games are listed, not failed."""
+    return G.games_without_one_home_and_away(_repaired(spark, data_dir, check))
 
 
 def head_rows(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -1,9 +1,9 @@
 """Warehouse jobs: prepare the six tables from the extracts, load them
 all-or-nothing parents first, and report on keys, references and types.
 
-Each ``load_<table>`` function returns that table's prepared batch (lazy);
-``load_all`` validates and writes them into a warehouse folder and reports
-one outcome per table.  Run as a module to load from the command line:
+Each ``load_<table>`` function loads and returns that table's batch;
+``load_all`` loads them all into a warehouse folder and reports one outcome
+per table.  Run as a module to load from the command line:
 
     python -m courtside.plans.warehouse <extract_dir> <warehouse_dir> [target] [start_year] [end_year]
 
@@ -34,45 +34,60 @@ def _x(spark, data_dir, name):
     return read_extract(spark, data_dir, name)
 
 
-def _with_ids(batch: DataFrame, name: str) -> DataFrame:
-    return LD.with_surrogate(batch, SPECS[name], 0)
+def _load(spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None, start_year: int | None = None,
+          end_year: int | None = None) -> DataFrame:
+    """Prepare a table's batch, append it to the warehouse or write nothing, log the outcome, return the batch."""
+    make, make_raw = _batches(spark, data_dir, start_year, end_year)[name]
+    return _append(saved(make(), f"{name}-batch"), name, warehouse, make_raw() if make_raw else None)
 
 
-def load_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared team batch: distinct team rows with lower-cased names."""
-    return LD.prepare_team(_x(spark, data_dir, "team_info"))
+def _append(batch: DataFrame, name: str, warehouse: Warehouse | None, raw: DataFrame | None = None) -> DataFrame:
+    result = LD.guarded_append(warehouse or _fresh_warehouse(batch.sparkSession), name, batch, raw=raw)
+    log.info("%s: %s %d (%s)", name, result.status, result.rows, result.detail)
+    return LD.with_surrogate(batch, SPECS[name])
 
 
-def load_player(spark: SparkSession, data_dir: str, start_year: int | None = 2000,
-                end_year: int | None = None) -> DataFrame:
-    """Prepared player batch: players with start_year < FROM_YEAR < end_year."""
-    return LD.prepare_player(_x(spark, data_dir, "player_index"), start_year, end_year)
+def load_team(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load distinct team rows with lower-cased names.
+
+    Like every ``load_<table>``: the batch goes to ``warehouse`` (by default a new,
+    empty one) if all of it keeps the table's rules, and is returned either way.
+    """
+    return _load(spark, data_dir, "team", warehouse)
+
+
+def load_player(spark: SparkSession, data_dir: str, start_year: int | None = 2000, end_year: int | None = None,
+                warehouse: Warehouse | None = None) -> DataFrame:
+    """Load players with start_year < FROM_YEAR < end_year."""
+    return _load(spark, data_dir, "player", warehouse, start_year, end_year)
 
 
-def load_draft(spark: SparkSession, data_dir: str, start_year: int | None = 2000,
-               end_year: int | None = None) -> DataFrame:
-    """Prepared draft batch with new surrogate ids, for start_year < DRAFT_YEAR < end_year."""
-    return _with_ids(LD.prepare_draft(_x(spark, data_dir, "player_index"), start_year, end_year), "draft")
+def load_draft(spark: SparkSession, data_dir: str, start_year: int | None = 2000, end_year: int | None = None,
+               warehouse: Warehouse | None = None) -> DataFrame:
+    """Load draft records with start_year < DRAFT_YEAR < end_year."""
+    return _load(spark, data_dir, "draft", warehouse, start_year, end_year)
 
 
-def load_game(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
-    """Prepared game batch: one row per home/away pair after the neutral-site repair.
+def load_game(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load one row per home/away pair after the neutral-site repair.
 
-    With ``check`` the job fails while producing the batch when a game does
-    not have exactly one home row after the repair (no extra pass).
+    A game without exactly one home row after the repair is an error, and nothing is written.
     """
     repaired = G.repaired_team_rows(_x(spark, data_dir, "team_game_logs"))
-    if check:
-        repaired = G.enforce_one_home(repaired)
-    return G.game_rows(repaired)
+    batch = saved(G.game_rows(G.enforce_one_home(repaired)), "game-batch")
+    sites = batch.agg(F.count("*").alias("games"), F.sum("neutral_site").alias("neutral")).first()
+    log.info("games=%d neutral_site_games=%d", sites["games"], sites["neutral"] or 0)
+    return _append(batch, "game", warehouse)
 
 
-def load_team_box_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_ids(LD.prepare_team_box_score(_x(spark, data_dir, "team_game_logs")), "team_box_score")
+def load_team_box_score(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load one row per current (game, team)."""
+    return _load(spark, data_dir, "team_box_score", warehouse)
 
 
-def load_player_box_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_ids(LD.prepare_player_box_score(_x(spark, data_dir, "player_game_logs")), "player_box_score")
+def load_player_box_score(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load one row per current (game, player)."""
+    return _load(spark, data_dir, "player_box_score", warehouse)
 
 
 def _batches(spark, data_dir, start_year, end_year) -> dict:
@@ -234,7 +249,7 @@ def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def undrafted_players(spark: SparkSession, data_dir: str, start_year: int | None = 2000,
                       end_year: int | None = None) -> DataFrame:
     """Prepared players without a prepared draft row (an anti-join on player_id)."""
-    players = load_player(spark, data_dir, start_year, end_year)
+    players = LD.prepare_player(_x(spark, data_dir, "player_index"), start_year, end_year)
     drafts = LD.prepare_draft(_x(spark, data_dir, "player_index"), start_year, end_year).select("player_id")
     return players.join(drafts, "player_id", "left_anti").select(
         "player_id", "first_name", "last_name", "position", "from_year")
@@ -242,8 +257,8 @@ def undrafted_players(spark: SparkSession, data_dir: str, start_year: int | None
 
 def enforce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values of the team, player and player box score batches that do not fit their declared types."""
-    team = LD.type_violations(load_team(spark, data_dir), SPECS["team"])
-    player = LD.type_violations(load_player(spark, data_dir), SPECS["player"])
+    team = LD.type_violations(LD.prepare_team(_x(spark, data_dir, "team_info")), SPECS["team"])
+    player = LD.type_violations(LD.prepare_player(_x(spark, data_dir, "player_index")), SPECS["player"])
     box = LD.prepare_player_box_score(_x(spark, data_dir, "player_game_logs"), raw=True) \
         .withColumn("player_box_id", F.lit(None).cast("bigint"))
     return team.unionByName(player).unionByName(LD.type_violations(box, SPECS["player_box_score"]))

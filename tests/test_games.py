@@ -7,7 +7,7 @@ import pytest
 
 from courtside.operators import games as G
 from courtside.operators import ingest as I
-from courtside.sources.extracts import SCHEMAS
+from courtside.sources.extracts import SCHEMAS, read_extract
 
 T0 = dt.datetime(2021, 1, 6, 12, 0)
 
@@ -77,8 +77,8 @@ def test_staging_writes_by_season_and_reports(spark, sf0001, tmp_path):
     assert roster["dropped_incomplete"] > 0
     assert all(s == "2023-24" for s, _ in roster["teams_missing"])
     assert L.stage_team_info(spark, sf0001, str(tmp_path / "teams")) == 30
-    rep = L.repair_report(spark, sf0001)
-    assert rep["games"] > 0 and rep["neutral_site_games"] > 0
+    rep = vars(G.check_one_home(G.repaired_team_rows(read_extract(spark, sf0001, "team_game_logs"))))
+    assert rep["games"] > 0 and rep["neutral_games"] > 0
 
 
 def test_inline_check_fails_the_job_for_two_home_rows(spark):

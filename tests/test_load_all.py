@@ -82,3 +82,25 @@ def test_counts_and_summary_agree_with_the_load(spark, sf0001):
         assert set(part.table_rows) == {dict(counts)[table]}
     first = summary[summary.ordinal == 1].set_index("table_name").column_name.to_dict()
     assert first["draft"] == "draft_id" and first["player_box_score"] == "player_box_id"
+
+
+def test_single_table_loads_write_their_batch(spark, sf0001, tmp_path):
+    from courtside.plans import warehouse as W
+    from courtside.sources.warehouse import Warehouse
+    wh = Warehouse(spark, str(tmp_path / "one-by-one"))
+    team = W.load_team(spark, sf0001, warehouse=wh)
+    assert wh.read("team").count() == team.count() == 30
+    player = W.load_player(spark, sf0001, warehouse=wh)  # some last names are too long: nothing is written
+    assert player.count() > 0 and wh.read("player").count() == 0
+    draft = W.load_draft(spark, sf0001, warehouse=wh)
+    assert wh.read("draft").count() == 0
+    assert sorted(r[0] for r in draft.select("draft_id").collect()) == list(range(1, draft.count() + 1))
+
+
+def test_ingest_jobs_write_what_they_return(spark, sf0001, tmp_path):
+    from courtside.plans import logs as L
+    for name, job in (("team", L.ingest_team_game_logs), ("player", L.ingest_player_game_logs),
+                      ("info", L.ingest_team_info), ("rosters", L.ingest_rosters)):
+        out = str(tmp_path / name)
+        got = job(spark, sf0001, out_dir=out)
+        assert got.count() == spark.read.parquet(out).count() > 0

@@ -19,7 +19,7 @@ CASES = [
     (L.fix_neutral_site_home, "neutral_site_repair"),
     (L.neutral_site_rows, "neutral_site_rows"),
     (L.one_home_per_game, "games_without_one_home"),
-    (L.load_game, "game_rows"),
+    (W.load_game, "game_rows"),
     (L.head_rows, "first_pulled_rows"),
     (L.check_violations, "team_box_rule_violations"),
     (L.log_summary, "log_counts"),
