@@ -117,6 +117,8 @@ def _row_to_moments(row, names: list[str]) -> Moments:
 
 
 WIDE = 8
+#: Partial summaries are merged by this many tasks, so what the driver collects does not grow with the partitions.
+MERGE_TASKS = 16
 
 
 def _partition_moments(data: DataFrame, names: list[str], group_cols: list[str]) -> DataFrame:
@@ -156,7 +158,16 @@ def _partition_moments(data: DataFrame, names: list[str], group_cols: list[str])
         rows = [list(key) + [n, mu.tolist(), cr.ravel().tolist()] for key, (n, mu, cr) in acc.items()]
         yield pd.DataFrame(rows, columns=list(group_cols) + ["_n", "_mean", "_cross"])
 
-    return data.mapInPandas(run, schema)
+    def merge(pdf):
+        names = [str(i) for i in range(k - 1)]
+        whole = merge_all([Moments(names, n, np.array(mean), np.array(cross).reshape(k, k))
+                           for n, mean, cross in zip(pdf["_n"], pdf["_mean"], pdf["_cross"])])
+        out = pdf.iloc[:1].copy()
+        out["_n"], out["_mean"], out["_cross"] = whole.n, [whole.mean.tolist()], [whole.cross.ravel().tolist()]
+        return out[pdf.columns.drop("_task")]
+
+    parts = data.mapInPandas(run, schema).withColumn("_task", F.pmod(F.spark_partition_id(), F.lit(MERGE_TASKS)))
+    return parts.groupBy(*group_cols, "_task").applyInPandas(merge, schema)
 
 
 def moments(df: DataFrame, x: dict[str, Column], y: Column, group_cols=None) -> dict:

@@ -189,11 +189,13 @@ def pearson_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
             z = np.where(m, v - shift, 0.0)
             mf = m.astype(float)
             acc += np.stack([mf.T @ mf, z.T @ mf, (z * z).T @ mf, z.T @ z])
-        yield pd.DataFrame({"acc": [acc.ravel().tolist()]})
+        yield pd.DataFrame({"place": np.arange(acc.size), "value": acc.ravel()})
 
-    parts = src.mapInPandas(run, "acc array<double>").collect()
-    tot = np.sum([np.array(r["acc"]).reshape(4, k, k) for r in parts], axis=0) if parts else np.zeros((4, k, k))
-    n, s_a, s_aa, s_ab = tot
+    # added up by place: the driver gets four numbers per pair of columns, whatever the number of tasks
+    sums = src.mapInPandas(run, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    tot = np.zeros(4 * k * k)
+    tot[sums["place"]] = sums["value"]
+    n, s_a, s_aa, s_ab = tot.reshape(4, k, k)
     out = []
     for i in range(k):
         for j in range(k):

@@ -14,7 +14,7 @@ every row passes through.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -262,52 +262,49 @@ def leaves_of(t: TreeTable, collapsed) -> list[int]:
 
 # ------------------------------------------------------------------ routing
 
-def route_paths(df: DataFrame, t: TreeTable, features: list[str], keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``path``: node ids from the root to the row's leaf.
+def _descend(x: np.ndarray, node: np.ndarray, t: TreeTable) -> tuple[np.ndarray, np.ndarray]:
+    """Rows whose node splits, and the child that each of them goes to."""
+    rows = np.flatnonzero(t.left[node] >= 0)
+    at = node[rows]
+    return rows, np.where(x[rows, t.feature[at]] <= t.threshold[at], t.left[at], t.right[at])
 
-    The node arrays travel with the task closure (they are model-sized); each
-    task routes its whole batch level by level with vectorised NumPy.
+
+def node_sums(df: DataFrame, t: TreeTable, features: list[str], label: str) -> DataFrame:
+    """Per tree node that rows pass: ``node, n, total, squares`` (sums of the label's deviation from the
+    node's prediction, and of its square).
+
+    The node arrays travel with the task (they are model-sized).  Each task
+    routes its batches level by level and adds up its rows per node, so one row
+    per task and node is shuffled, however deep the tree is.
     """
-    left, right, feat, thr = t.left, t.right, t.feature, t.threshold
     k = len(features)
-    src = df.select(*keep, *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)])
-    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in src.schema.fields
-                           if f.name in keep) + ", path array<int>"
+    src = df.select(F.col(label).cast("double").alias("_y"),
+                    *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)])
+    prediction = np.nan_to_num(t.prediction)
 
     def run(batches):
+        sums = np.zeros((3, t.size))
         for pdf in batches:
-            x = pdf[[f"_x{i}" for i in range(k)]].to_numpy(float)
+            x, y = pdf[[f"_x{i}" for i in range(k)]].to_numpy(float), pdf["_y"].to_numpy()
             node = np.zeros(len(pdf), dtype=int)
-            steps = [node.copy()]
-            while True:
-                inner = left[node] >= 0
-                if not inner.any():
-                    break
-                f = feat[node[inner]]
-                go_left = x[np.nonzero(inner)[0], f] <= thr[node[inner]]
-                nxt = node.copy()
-                nxt[inner] = np.where(go_left, left[node[inner]], right[node[inner]])
-                node = nxt
-                steps.append(np.where(inner, node, -1))
-            mat = np.stack(steps, axis=1)
-            paths = [row[row >= 0].astype(np.int32).tolist() for row in mat]
-            res = pdf[keep].copy()
-            res["path"] = paths
-            yield res
-
-    return src.mapInPandas(run, out_schema)
+            while len(node):
+                off = y - prediction[node]
+                sums += [np.bincount(node, w, t.size) for w in (np.ones(len(node)), off, off * off)]
+                rows, node = _descend(x, node, t)
+                x, y = x[rows], y[rows]
+        seen = np.flatnonzero(sums[0])
+        yield pd.DataFrame({"node": seen, "n": sums[0][seen].astype(np.int64), "total": sums[1][seen],
+                            "squares": sums[2][seen]})
 
+    parts = src.mapInPandas(run, "node int, n bigint, total double, squares double")
+    return parts.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")])
 
-def node_errors(routed: DataFrame, label: str, t: TreeTable) -> dict[int, tuple[float, int]]:
-    """Per node: sum of squared errors against the node's prediction over routed rows, and their count.
 
-    Each routed row is exploded along its path (depth rows per row) and
-    aggregated by node, so the result has one entry per tree node.
-    """
-    preds = F.element_at(F.array(*[F.lit(float(v)) for v in np.nan_to_num(t.prediction)]), F.col("node") + 1)
-    ex = routed.select(F.col(label).cast("double").alias("y"), F.explode("path").alias("node"))
-    agg = ex.groupBy("node").agg(F.sum(F.pow(F.col("y") - preds, 2)).alias("sse"), F.count(F.lit(1)).alias("n"))
-    return {int(r["node"]): (float(r["sse"]), int(r["n"])) for r in agg.collect()}
+def pruned(t: TreeTable, collapsed) -> TreeTable:
+    """The tree whose ``collapsed`` nodes are leaves."""
+    left, right = t.left.copy(), t.right.copy()
+    left[list(collapsed)] = right[list(collapsed)] = -1
+    return replace(t, left=left, right=right)
 
 
 def rule_texts(t: TreeTable, names: list[str]) -> dict[int, str]:
@@ -323,15 +320,6 @@ def rule_texts(t: TreeTable, names: list[str]) -> dict[int, str]:
     return rules
 
 
-def leaf_predictions(path_col: str, t: TreeTable, collapsed) -> "F.Column":
-    """Prediction of the pruned tree: the first node on the path that is a leaf of the cut."""
-    cut = set(leaves_of(t, collapsed))
-    flags = F.array(*[F.lit(i in cut) for i in range(t.size)])
-    preds = F.array(*[F.lit(float(v)) for v in np.nan_to_num(t.prediction)])
-    first = F.element_at(F.filter(F.col(path_col), lambda n: F.element_at(flags, n + 1)), 1)
-    return F.element_at(preds, first + 1)
-
-
 def forest_tables(model, save_dir: str, spark: SparkSession) -> list[TreeTable]:
     """Node tables of every tree of a fitted forest, in tree order, from its saved form."""
     path = os.path.join(save_dir, "forest")

@@ -105,14 +105,19 @@ def lda_pairwise_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(ID, F.explode(F.array(*pairs)).alias("m")).select(ID, "m.class_a", "m.class_b", "m.margin")
 
 
-def knn_select_k(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
-    """Train and test error for every k from 1 to n_train - 2; the smallest k with the lowest test error."""
+def knn_select_k(spark: SparkSession, data_dir: str, rows: DataFrame | None = None,
+                 train_rows: int = CL.CURVE_TRAIN_ROWS) -> DataFrame:
+    """Train and test error for every k from 1 to n_train - 2; the smallest k with the lowest test error.
+
+    Every row is scored.  The classifier is fitted on at most ``train_rows``
+    training rows, and n_train is their number.
+    """
     rows = rows if rows is not None else applicant_rows(spark, data_dir)
     train = rows.where(F.col("split") == "train")
     classes = class_list(train)
-    n_train = train.count()
-    k_max = max(n_train - 2, 1)
     feats = CL.standardized(train, FEATURES)
+    train = CL.bounded_sample(train, ID, train_rows)
+    k_max = max(min(train.count(), train_rows) - 2, 1)
     curve = CL.knn_error_curve(rows, ID, LABEL, "split", train, ID, LABEL, feats, classes, k_max)
     wide = curve.groupBy("k").pivot("split", ["train", "test"]).agg(F.first(F.col("wrong") / F.col("rows")))
     wide = wide.select(F.col("k").cast("int").alias("k"), F.col("train").alias("train_error"),

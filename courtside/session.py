@@ -27,9 +27,11 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     the cluster's defaults decide otherwise.
     """
     builder = SparkSession.builder.appName(app_name)
+    conf = dict(DEFAULT_CONF)
     if master is not None:
         builder = builder.master(master)
-    conf = dict(DEFAULT_CONF)
+        if master.startswith("local"):
+            conf["spark.driver.memory"] = "8g"  # the driver runs the tasks too
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

@@ -50,7 +50,9 @@ def _source(spark: SparkSession, source_dir: str, table: str, max_files: int | N
 def _run(stream: DataFrame, fn, checkpoint_dir: str, timeout_s: int | None) -> None:
     q = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
-    q.awaitTermination(timeout_s)
+    if not q.awaitTermination(timeout_s) and timeout_s is not None:
+        q.stop()
+        raise TimeoutError(f"the stream did not consume its input within {timeout_s} seconds")
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
 
