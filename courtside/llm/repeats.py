@@ -128,15 +128,17 @@ def _settled(rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
 
     ``rank`` stands for the bytes that the windows of a row share, ``rank`` and
     ``sides`` for all the bytes that they span.  Rows marked ``done`` only stand
-    for others.
+    for others.  Counts are written before they meet the rows again, so that
+    adaptive execution can split the rank of a passage with very many copies.
     """
-    repeated = rows.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
+    repeated = saved(rows.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"), f"{label}-ranks")
     rows = saved(rows.join(repeated, "rank"), label)
-    equal = rows.groupBy("rank", "sides").agg(
+    equal = saved(rows.groupBy("rank", "sides").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("one"), F.min("near").alias("near"),
-        F.max("far").alias("far"), F.max("done").alias("done"))
+        F.max("far").alias("far"), F.max("done").alias("done")), f"{label}-equal")
     found = rows.where("not done").join(equal.where("n > 1").select("rank", "sides"), ["rank", "sides"])
-    several = equal.groupBy("rank").agg(F.count("*").alias("kinds")).where("kinds > 1").select("rank")
+    several = saved(equal.groupBy("rank").agg(F.count("*").alias("kinds")).where("kinds > 1").select("rank"),
+                    f"{label}-several")
     left = equal.join(several, "rank").select(
         "one.key", "one.at", "near", "far", (F.col("done") | (F.col("n") > 1)).alias("done"), "rank", "sides")
     return _starts(found), left
@@ -165,7 +167,8 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     window = F.substring("sides", F.lit(PART) - shift, F.lit(PART - 1))
     windows = saved(left.withColumn("back", F.explode(F.sequence("near", "far"))).select(
         "key", "at", "back", "done", "rank", shift.alias("shift"), window.alias("sides")), "windows")
-    equal = windows.groupBy("rank", "shift", "sides").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    equal = saved(windows.groupBy("rank", "shift", "sides").agg(F.count("*").alias("n")).where("n > 1").drop("n"),
+                  "windows-equal")
     found_windows = windows.where("not done").join(equal, ["rank", "shift", "sides"]).select(
         "key", (F.col("at") - F.col("back")).alias("first"), (F.col("at") - F.col("back")).alias("last"))
     whole = texts.where("copies > 1").where(F.length("text") >= LENGTH).select(
