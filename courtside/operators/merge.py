@@ -21,26 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.current import latest_per_key
-from courtside.sources.warehouse import latest_version_path, version_number
-
-
-def latest_below(spark: SparkSession, base: str, below: int | None = None) -> str | None:
-    """Highest committed version folder, optionally only among versions < ``below``."""
-    if below is None:
-        return latest_version_path(spark, base)
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(base)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    best = None
-    for st in fs.listStatus(hpath):
-        nm = st.getPath().getName()
-        if nm.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            v = int(nm.split("=", 1)[1])
-            if v < below and (best is None or v > best):
-                best = v
-    return None if best is None else os.path.join(base, f"version={best}")
+from courtside.sources.warehouse import committed_versions, latest_version_path, version_number
 
 
 def read_current(spark: SparkSession, base: str, schema=None) -> DataFrame | None:
@@ -65,7 +46,7 @@ def upsert_version(spark: SparkSession, base: str, batch: DataFrame, keys: list[
     version below it and overwrites that version, so replaying a batch
     repeats the same write.
     """
-    prev = latest_below(spark, base, version)
+    prev = latest_version_path(spark, base, version)
     stored = None if prev is None else spark.read.parquet(prev)
     merged = merge_latest(stored, batch, keys, order_col)
     v = version if version is not None else version_number(prev) + 1
@@ -77,20 +58,6 @@ def upsert_version(spark: SparkSession, base: str, batch: DataFrame, keys: list[
     return path
 
 
-def _committed_versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(base)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        nm = st.getPath().getName()
-        if nm.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append((int(nm.split("=", 1)[1]), st.getPath().toString()))
-    return sorted(out)
-
-
 def _part_folders(spark: SparkSession, version_path: str) -> dict[str, str]:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(version_path)
@@ -102,7 +69,7 @@ def _part_folders(spark: SparkSession, version_path: str) -> dict[str, str]:
 def current_partitions(spark: SparkSession, base: str, below: int | None = None) -> dict[str, str]:
     """Folder of the latest committed copy of every partition (versions < ``below`` when given)."""
     latest: dict[str, str] = {}
-    for v, path in _committed_versions(spark, base):
+    for v, path in committed_versions(spark, base):
         if below is not None and v >= below:
             continue
         latest.update(_part_folders(spark, path))
@@ -133,7 +100,7 @@ def upsert_partitioned(spark: SparkSession, base: str, batch: DataFrame, keys: l
     touched = sorted(str(r[0]) for r in batch.select(part_col).distinct().collect())
     prior = current_partitions(spark, base, version)
     if version is None:
-        done = _committed_versions(spark, base)
+        done = committed_versions(spark, base)
         version = (done[-1][0] + 1) if done else 0
     olds = [prior[p] for p in touched if p in prior]
     stored = spark.read.parquet(*olds) if olds else None

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.operators.ordering import with_row_number
+from courtside.operators.ordering import with_running_sum
 
 
 def column_profile(df: DataFrame, threads: int = 8) -> DataFrame:
@@ -54,24 +54,28 @@ def _long(df: DataFrame, cols: list[str], group: str | None = None) -> DataFrame
 def exact_quantiles(long: DataFrame, key_cols: list[str], probs: list[float], names: list[str]) -> DataFrame:
     """One row per key: ``names[i]`` is the interpolated quantile at position p(n - 1) of the sorted values.
 
-    ``long`` has the key columns and ``value``.  Values are ranked with the
-    range-partitioned row number; each key's count is joined back (one row
-    per key), the two order statistics around every quantile position are
-    kept, and a grouped aggregate interpolates between them.  Nothing is
-    collected, and no task holds more than its range of values.
+    ``long`` has the key columns and ``value``.  Rows are counted per distinct
+    value first, so a value that very many rows share is one row from then on.
+    Running sums of these counts tell which value stands at a position; the two
+    around every quantile are kept, and a grouped aggregate interpolates.
     """
-    counts = long.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = with_row_number(long.select(*key_cols, "value"), ["value"], group_cols=key_cols, name="_pos", start=0)
-    j = ranked.join(counts, key_cols)
+    counts = long.groupBy(*key_cols, "value").agg(F.count(F.lit(1)).alias("_rows"))
+    running = with_running_sum(counts, ["_rows"], ["value"], group_cols=key_cols)
+    totals = running.groupBy(*key_cols).agg(F.sum("_rows").alias("_n"))
+    j = running.join(totals, key_cols)
     n1 = F.col("_n") - F.lit(1)
+
+    def holds(position: Column) -> Column:
+        return (F.col("cum__rows") > position) & (F.col("cum__rows") - F.col("_rows") <= position)
+
     aggs, keep = [], F.lit(False)
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * n1
         lo = F.floor(pos)
         hi = F.least(lo + F.lit(1), n1)
-        keep = keep | (F.col("_pos") == lo) | (F.col("_pos") == hi)
-        aggs += [F.max(F.when(F.col("_pos") == lo, F.col("value"))).alias(f"_lo{i}"),
-                 F.max(F.when(F.col("_pos") == hi, F.col("value"))).alias(f"_hi{i}"),
+        keep = keep | holds(lo) | holds(hi)
+        aggs += [F.max(F.when(holds(lo), F.col("value"))).alias(f"_lo{i}"),
+                 F.max(F.when(holds(hi), F.col("value"))).alias(f"_hi{i}"),
                  F.first(pos - lo).alias(f"_f{i}")]
     picked = j.where(keep).groupBy(*key_cols).agg(*aggs)
     return picked.select(*key_cols, *[

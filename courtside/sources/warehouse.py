@@ -198,21 +198,25 @@ class Warehouse:
         return parts.orderBy("table_name")
 
 
-def latest_version_path(spark: SparkSession, base: str) -> str | None:
-    """Highest committed ``version=<n>`` folder under ``base``, or None."""
+def committed_versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
+    """Number and path of every committed ``version=<n>`` folder under ``base``, oldest first."""
     jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(base)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    best = None
-    for st in fs.listStatus(hpath):
-        nm = st.getPath().getName()
-        if nm.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            v = int(nm.split("=", 1)[1])
-            if best is None or v > best:
-                best = v
-    return None if best is None else os.path.join(base, f"version={best}")
+    folder = jvm.org.apache.hadoop.fs.Path(base)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    out = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append((int(name.removeprefix("version=")), status.getPath().toString()))
+    return sorted(out)
+
+
+def latest_version_path(spark: SparkSession, base: str, below: int | None = None) -> str | None:
+    """Highest committed version folder under ``base`` (of those under ``below``), or None."""
+    versions = [path for number, path in committed_versions(spark, base) if below is None or number < below]
+    return versions[-1] if versions else None
 
 
 def version_number(path: str | None) -> int:
