@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.common import read_table
@@ -38,15 +38,15 @@ REVISIT_BYTES = 100
 
 INDEX = ("record_id long, archive string, offset long, length long, url string, digest string, "
          "record_type string, refers_to long")
-_HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _CONTROL = re.compile(r"[\x00-\x20\x7f]")
 
 
 def repeated_payloads(records: DataFrame, digest: str = "digest", size: str = "size") -> DataFrame:
     """``record_id, refers_to`` of the records whose payload an earlier one (smaller id) holds already."""
     large = records.where(F.col(size) >= REVISIT_BYTES).select("record_id", digest)
-    first = (large.groupBy(digest).agg(F.min("record_id").alias("refers_to"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
+    # written, so that the join can split a payload with very many copies
+    first = saved(large.groupBy(digest).agg(F.min("record_id").alias("refers_to"), F.count("*").alias("n"))
+                  .where("n > 1").drop("n"), "repeated-payloads")
     return large.join(first, digest).where("record_id > refers_to").select("record_id", "refers_to").distinct()
 
 
@@ -57,7 +57,8 @@ def _located(folder: str) -> tuple[fs.FileSystem, str]:
 
 def _record(record_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     kind = "response" if refers_to is None else "revisit"
-    body = _HTTP + payload if refers_to is None else _HTTP
+    body = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    body += payload if refers_to is None else b""
     head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:record:{record_id}>", f"WARC-Date: {date}",
             f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http; msgtype=response",
             f"Content-Length: {len(body)}"]
@@ -114,7 +115,8 @@ _INDEX_SCHEMA = pa.schema([("record_id", pa.int64()), ("archive", pa.string()),
                            ("length", pa.int64()), ("url", pa.string()), ("digest", pa.string()),
                            ("record_type", pa.string()), ("refers_to", pa.int64())])
 _RECORD_SCHEMA = pa.schema([("record_id", pa.int64()), ("record_type", pa.string()), ("url", pa.string()),
-                            ("refers_to", pa.int64()), ("payload", pa.binary())])
+                            ("refers_to", pa.int64()), ("digest", pa.string()), ("size", pa.int64()),
+                            ("payload", pa.binary())])
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -141,19 +143,27 @@ def _number(urn: str) -> int:
     return int(urn.removeprefix("<urn:record:").removesuffix(">"))
 
 
-def parse_record(data: bytes) -> tuple[int, str, str | None, int | None, bytes | None]:
-    """Record id, type, url, the record referred to, and payload (null for revisits)."""
+def _fields(head: bytes) -> dict[str, str]:
+    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+
+
+def parse_record(data: bytes) -> tuple[int, str, str | None, int | None, str, int, bytes | None]:
+    """Record id, type, url, the record referred to, digest and size of the full payload, and payload.
+
+    A revisit holds no payload (null), but its headers still tell digest and size.
+    """
     head, _, body = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    body = body[:int(fields["Content-Length"])]
+    fields = _fields(head)
+    head, _, payload = body[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     revisit = fields["WARC-Type"] == "revisit"
     return (_number(fields["WARC-Record-ID"]), fields["WARC-Type"], fields.get("WARC-Target-URI"),
             _number(fields["WARC-Refers-To"]) if revisit else None,
-            None if revisit else body.partition(b"\r\n\r\n")[2])
+            fields["WARC-Payload-Digest"].removeprefix("sha256:"), int(_fields(head)["Content-Length"]),
+            None if revisit else payload)
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """The records that ``index`` (any rows of a written index) selects: id, type, url, refers_to, payload.
+    """The records that ``index`` (any rows of a written index) selects, as ``parse_record`` gives them.
 
     Places are range-partitioned by archive and offset, so a task reads
     neighbours, and an archive of any size is shared by many tasks.
@@ -171,7 +181,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     return (index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
             .sortWithinPartitions("archive", "offset")
-            .mapInArrow(run, "record_id long, record_type string, url string, refers_to long, payload binary"))
+            .mapInArrow(run, "record_id long, record_type string, url string, refers_to long, digest string, size long, payload binary"))
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
@@ -184,19 +194,13 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     return write_archives(records.join(repeats, "record_id", "left"), folder)
 
 
-def _described(payload: Column) -> list[Column]:
-    return [F.length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_digest")]
-
-
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Archive the ``pages`` table, read every record back and describe its payload."""
+    """Archive the ``pages`` table, read every record back and describe its payload.
+
+    Size and digest are those of the payload that was read; a revisit has them from its headers.
+    """
     folder = folder or run_dir(spark, "warc")
     index = archive_pages(read_table(spark, data_dir, "pages"), folder)
-    records = saved(read_records(index, folder).select(
-        F.col("record_id").alias("page_id"), *_described(F.col("payload")), "record_type", "refers_to"), "warc-records")
-    stored = (records.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d"))
-        .dropDuplicates(["refers_to"]))
-    return records.join(stored, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "b").alias("payload_bytes"),
-        F.coalesce("payload_digest", "d").alias("payload_digest"), "record_type", "refers_to")
+    return read_records(index, folder).select(
+        F.col("record_id").alias("page_id"), F.coalesce(F.length("payload").cast("long"), "size").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "digest").alias("payload_digest"), "record_type", "refers_to")
