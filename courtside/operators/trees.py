@@ -63,13 +63,18 @@ def node_stats_budget_mb(spark: SparkSession) -> int:
 
 
 def fit_forest(train: DataFrame, features: list[str], label: str, trees: int, subset: str = "all",
-               max_depth: int | None = None, max_bins: int = 32, seed: int = 0):
-    """Bootstrap ensemble: ``subset='all'`` is bagging, a number is candidate features per split."""
+               max_depth: int | None = None, max_bins: int = 32, seed: int = 0, rows_per_tree: int = 50_000):
+    """Bootstrap ensemble: ``subset='all'`` is bagging, a number is candidate features per split.
+
+    Trees grow to single rows, so ``rows_per_tree`` bounds the model: beyond it, a
+    tree's bootstrap sample holds about that many rows instead of all.
+    """
+    rate = min(1.0, rows_per_tree / max(train.count(), 1))
     depth = MLLIB_MAX_DEPTH if max_depth is None else int(max_depth)
     # deep trees: cache each row's node ids between levels instead of re-routing from the root,
     # and let each pass split as many nodes as the task's memory allows
     est = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=int(trees),
-                                featureSubsetStrategy=str(subset), subsamplingRate=1.0, bootstrap=True,
+                                featureSubsetStrategy=str(subset), subsamplingRate=rate, bootstrap=True,
                                 maxDepth=depth, maxBins=max_bins, seed=seed, cacheNodeIds=True,
                                 maxMemoryInMB=node_stats_budget_mb(train.sparkSession), checkpointInterval=10)
     return est.fit(assemble(train, features))

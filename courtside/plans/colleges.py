@@ -51,6 +51,7 @@ class OLSModel:
         self.response = response
         used = [response] + self.predictors
         rows = distinct_colleges(spark, data_dir).na.drop("any", subset=list(dict.fromkeys(used)))
+        rows = rows.select(*dict.fromkeys([ID, RESPONSE, *used]))
         # rows read again after the fit (scoring) are checkpointed once; a fit alone reads them once
         self.rows = cut_lineage(rows) if rescan else rows
         # duplicate predictors get distinct internal names so each keeps its own term
