@@ -8,13 +8,12 @@ at a fixed grid of anchors per curve rather than at every row:
 * bandwidths: the distance from an anchor that covers ``frac`` of the points,
   read from a fine histogram of x (one aggregate with a bounded result; the
   bandwidth is exact to within one histogram bin);
-* each pass: rows meet the anchors within their bandwidth through a join with
-  the anchor table (curves x grid rows, broadcast), the weighted sums of a
-  local line are aggregated per anchor, and the lines are solved on the driver;
+* each pass: rows are added up per curve and fine bin of x, with their weights,
+  and the anchors' lines are solved on the driver from these sums;
 * robustness: each row's residual against the interpolated curve gives its
   bisquare weight, with six times the median absolute residual as the scale.
 
-No pass sorts or gathers the rows; every pass is one join and one aggregate.
+No pass sorts, joins or gathers the rows; every pass is one aggregate.
 """
 
 from __future__ import annotations
@@ -102,21 +101,23 @@ def lowess_grid(long: DataFrame, frac: float = 2.0 / 3.0, iterations: int = 3, g
         d = _bandwidths(lo, hi if hi > lo else lo + 1e-12, counts[name], a, q)
         anchor_rows += [(name, int(k), float(a[k]), float(d[k])) for k in range(len(a))]
         grids[name] = (lo, (hi - lo) / max(len(a) - 1, 1) if hi > lo else 1.0, np.zeros(len(a)))
-    # curves x grid rows: fixed by the caller's grid size, not by the data
-    anchors = F.broadcast(spark.createDataFrame(anchor_rows, "curve string, anchor int, a double, d double"))
     robust = F.lit(1.0)
     fits = {}
     for it in range(iterations + 1):
-        rows = data.withColumn("_rw", robust)
-        j = rows.join(anchors, (rows["curve"] == anchors["curve"]) & (F.abs(rows["x"] - anchors["a"]) < anchors["d"]))
-        u = F.abs(F.col("x") - F.col("a")) / F.col("d")
-        w = F.pow(F.lit(1.0) - F.pow(u, 3), 3) * F.col("_rw")
-        sums = j.groupBy(anchors["curve"].alias("curve"), "anchor", "a").agg(
-            F.sum(w).alias("sw"), F.sum(w * F.col("x")).alias("swx"), F.sum(w * F.col("y")).alias("swy"),
-            F.sum(w * F.col("x") * F.col("x")).alias("swxx"), F.sum(w * F.col("x") * F.col("y")).alias("swxy"))
+        # one row per curve and bin: a bin is so narrow that its rows share one distance to every anchor
+        x, y = F.col("x"), F.col("y")
+        sums = data.withColumn("_rw", robust).groupBy("curve", bounds.alias("b")).agg(
+            *[F.sum(F.col("_rw") * v).alias(n) for n, v in (
+                ("sw", F.lit(1.0)), ("swx", x), ("swy", y), ("swxx", x * x), ("swxy", x * y))]).where("sw > 0").toPandas()
         fits = {}
-        for r in sums.collect():
-            fits[(r["curve"], r["anchor"])] = _line(r["sw"], r["swx"], r["swy"], r["swxx"], r["swxy"], r["a"])
+        for name, part in sums.groupby("curve"):
+            values = part[["sw", "swx", "swy", "swxx", "swxy"]].to_numpy()
+            centre = values[:, 1] / values[:, 0]
+            for curve, anchor, at, width in anchor_rows:
+                if curve == name:
+                    near = np.maximum(1 - (np.abs(centre - at) / width) ** 3, 0) ** 3
+                    if near.any():
+                        fits[name, anchor] = _line(*(near @ values), at)
         for name, (lo, step, arr) in grids.items():
             vals = np.array([fits.get((name, k), np.nan) for k in range(len(arr))])
             if np.isnan(vals).all():
