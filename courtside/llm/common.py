@@ -46,8 +46,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     direction and links of an id to itself are fine.  Each round points every
     id's larger neighbours, then its smaller ones, at the smallest id around
     it, until only stars are left (a logarithmic number of rounds).  The number
-    of links never grows, and a round costs two aggregates and two joins whose
-    large keys adaptive execution can split.
+    of links never grows.  Each round's smallest ids are written before they meet
+    the links, so that adaptive execution can split an id with very many links.
     """
     links = (links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
              .where("hi <> lo").distinct())
@@ -55,10 +55,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while (now := _checksum(links)) != before:
         before = now
         both = links.unionAll(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-        least = both.groupBy("hi").agg(F.least("hi", F.min("lo")).alias("root"))
+        least = saved(both.groupBy("hi").agg(F.least("hi", F.min("lo")).alias("root")), "least")
         large = (both.join(least, "hi").where("lo > hi")
                  .select(F.col("lo").alias("hi"), F.col("root").alias("lo")).where("hi <> lo").distinct())
-        least = large.groupBy("hi").agg(F.min("lo").alias("root"))
+        large = saved(large, "links")
+        least = saved(large.groupBy("hi").agg(F.min("lo").alias("root")), "least")
         small = large.join(least, "hi").select(
             F.explode(F.array(F.struct("hi", F.col("root").alias("lo")),
                               F.struct(F.col("lo").alias("hi"), F.col("root").alias("lo")))).alias("e"))

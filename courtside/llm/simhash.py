@@ -97,7 +97,7 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     chains = [F.struct(F.lit(s).alias("start"), F.col("print").bitwiseAND(_chain(s, 2, masks)).alias("key"))
               for s in range(SEGMENTS)]
     keyed = prints.select("print", F.explode(F.array(*chains)).alias("k")).select("k.start", "k.key", "print")
-    groups = keyed.groupBy("start", "key").agg(F.count("*").alias("n")).where("n > 1")
+    groups = saved(keyed.groupBy("start", "key").agg(F.count("*").alias("n")).where("n > 1"), "key-groups")
     keyed = saved(keyed.join(groups, ["start", "key"]), "fingerprint-keys")
 
     near = keyed.where(F.col("n") <= PAIRWISE_GROUP).drop("n")
@@ -135,7 +135,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", words: int = SHINGLE_WO
     merged = saved(groups.join(first, groups["id"] == first["print"]).select("id", "component", "first"), "groups")
     roots = merged.groupBy("component").agg(F.min("first").alias("root"))
     linked = merged.join(roots, "component").select(F.col("id").alias("print"), "root")
-    ids = first.join(linked, "print", "left").select("print", F.coalesce("root", "first").alias("component_id"))
+    # written, so that the join can split the fingerprint of a text with very many copies
+    ids = saved(first.join(linked, "print", "left").select("print", F.coalesce("root", "first").alias("component_id")),
+                "components")
     return prints.join(ids, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
