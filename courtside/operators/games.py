@@ -128,8 +128,8 @@ def check_one_home(repaired: DataFrame, raise_on_error: bool = True) -> HomeChec
 def game_rows(repaired: DataFrame, home_columns: tuple[str, ...] = ()) -> DataFrame:
     """One game row per (home row, away row) pair of a game; a one-row game gives none.
 
-    ``home_columns`` are further columns to take from the home row.  Date, season and minutes come from the home row.  The repaired rows are
-    already clustered by game (the repair window shuffled them on GAME_ID), so
+    ``home_columns`` are further columns to take from the home row, beside
+    date, season and minutes.  The repaired rows are already clustered by game (the repair window shuffled them on GAME_ID), so
     grouping by game adds no exchange; each game holds about two rows, and
     its home and away rows are paired from the group's two short lists.  This
     replaces a self-join, which would recompute the whole pipeline for each side.
