@@ -180,19 +180,14 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         rows = []
         for text, windows in zip(batch.column(1), batch.column(2), strict=True):
-            text, kept, removed, spans, end = text.as_py(), hashlib.sha256(), 0, 0, -1
-            last_end = 0
-            for window in sorted((w["first"], w["last"]) for w in windows.as_py()):
-                first, stop = window[0], window[1] + LENGTH
-                if first > end:
-                    kept.update(text[last_end:first])
-                    spans += 1
-                    removed += stop - first
-                    end = last_end = stop
-                elif stop > end:
-                    removed += stop - end
-                    end = last_end = stop
-            kept.update(text[last_end:])
+            text, kept, removed, spans, end = text.as_py(), hashlib.sha256(), 0, 0, 0
+            for first, last in sorted((w["first"], w["last"]) for w in windows.as_py()):
+                if first > end or not spans:
+                    kept.update(text[end:first])
+                    spans, end = spans + 1, first
+                removed += max(last + LENGTH - end, 0)
+                end = max(end, last + LENGTH)
+            kept.update(text[end:])
             rows.append((removed, spans, kept.hexdigest()))
         removed, spans, kept = zip(*rows, strict=True) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),

@@ -181,7 +181,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     return (index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
             .sortWithinPartitions("archive", "offset")
-            .mapInArrow(run, "record_id long, record_type string, url string, refers_to long, digest string, size long, payload binary"))
+            .mapInArrow(run, "record_id long, record_type string, url string, refers_to long, digest string, size long, "
+                             "payload binary"))
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
