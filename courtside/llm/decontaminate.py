@@ -30,12 +30,18 @@ _TABLE_BITS = 21
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _DROPPED = bytes(b for b in range(128) if not chr(b).isalnum())
-_KEPT = ~np.isin(np.arange(256), np.frombuffer(_DROPPED, np.uint8))
 LEAK = "array<struct<item_id:bigint,start:bigint,end:bigint,edits:int>>"
 
 
 def normalised(text: bytes) -> bytes:
-    """Letters and digits of a UTF-8 text, ASCII ones in lower case."""
+    """Letters and digits of a UTF-8 text, without regard to case in any language.
+
+    Upper case comes first, since it joins letters that lower case keeps apart (``ß``
+    and ``SS``, ``ı`` and ``I``).  Each character is folded by itself.
+    """
+    if not text.isascii():
+        text = (text.decode(errors="surrogateescape").replace("İ", "I").upper().casefold()
+                .encode(errors="surrogateescape"))
     return text.translate(_LOWER, _DROPPED)
 
 
@@ -161,10 +167,10 @@ def find_leaks(texts: list[bytes], index: Passages) -> dict[int, list[tuple[int,
 
 def _original_span(text: bytes, start: int, end: int) -> tuple[int, int]:
     """Code points of a part of the normalised text."""
-    data = np.frombuffer(text, np.uint8)
-    kept = np.flatnonzero(_KEPT[data])
-    points = np.cumsum((data & 0xC0) != 0x80)
-    return int(points[kept[start]]) - 1, int(points[kept[end - 1]])
+    chars = text.decode(errors="surrogateescape")
+    size = {c: len(normalised(c.encode(errors="surrogateescape"))) for c in set(chars)}
+    ends = np.cumsum(np.fromiter(map(size.__getitem__, chars), np.int64, len(chars)))
+    return int(np.searchsorted(ends, start, side="right")), int(np.searchsorted(ends, end)) + 1
 
 
 def leaks(text: Column, items: list[tuple[int, str]]) -> Column:

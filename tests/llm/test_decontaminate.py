@@ -65,6 +65,23 @@ def test_no_region_within_the_budget_is_missed(spark):
         decontaminate.normalised(dict(items)[span.item_id].encode())
 
 
+def test_case_is_ignored_in_every_language():
+    chars = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    fold = lambda text: decontaminate.normalised(text.encode())
+    assert [c for c in chars if fold(c) != fold(c.upper())] == []
+    assert fold("".join(chars)) == b"".join(map(fold, chars))
+    assert fold("İı") == b"ii"
+
+
+def test_capitals_with_accents_cost_no_edits(spark):
+    item = "Où était le château dont les fenêtres étaient fermées? Größere Straßen führen über die Brücke, señor Núñez."
+    texts = ["«É» " + item.upper() + " ß", "İ ﬁ " + item + " É"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {r.doc_id: (texts[r.doc_id][r.start:r.end], r.edits) for r in decontaminate.leaked_items(docs, bench).collect()}
+    assert got == {0: (item.upper()[:-1], 0), 1: (item[:-1], 0)}
+
+
 def test_blocks_and_empty_tables(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "alpha beta gamma delta"), (2, "one two three four five")], "doc_id long, text string")
     bench = spark.createDataFrame([(7, "beta gamma delta"), (8, "two three four")], "item_id long, text string")
