@@ -1,7 +1,8 @@
 """Benchmark passages in documents: q-gram counts in diagonal bands, then banded alignment.
 
 Benchmark items are cut into passages of about ``PASSAGE`` letters and digits.
-A document leaks a passage if some region of it aligns with the passage within
+Shorter passages of ``WINDOW`` begin every ``STRIDE`` letters, so that any excerpt
+of at least ``WINDOW + STRIDE - 1`` letters holds a whole one.  A document leaks a passage if some region of it aligns with the passage within
 an edit budget of ``EDIT_RATE`` times its length.  The q-gram lemma says that
 such a region shares at least ``m + 1 - q * (1 + k)`` q-grams with a passage of
 length ``m`` at ``k`` edits, all on diagonals at most ``k`` apart.  So shared
@@ -11,6 +12,7 @@ the bound are aligned.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,6 +25,8 @@ from courtside.llm.common import read_table, text_chunks
 
 Q = 8
 PASSAGE = 128
+WINDOW = 64
+STRIDE = 16
 EDIT_RATE = 0.08
 #: Benchmark text handled in one pass over the documents; larger benchmarks take several.
 BLOCK_CHARS = 4_000_000
@@ -55,6 +59,8 @@ class Passages(NamedTuple):
     """Index of a block of benchmark passages."""
     items: np.ndarray
     texts: list[bytes]
+    begins: list[int]  # where each passage begins in its item
+    within: list[range]  # the longer passages that an overlapping one lies in; empty for the longer ones
     edits: np.ndarray  # budget of each passage
     shared: np.ndarray  # q-grams that a region within the budget shares at least
     grams: np.ndarray  # sorted distinct q-grams
@@ -65,30 +71,35 @@ class Passages(NamedTuple):
 
 
 def index_passages(items: list[tuple[int, str]]) -> Passages:
-    """Cut items into passages and index their q-grams.
+    """Cut items into passages, overlapping ones after the others, and index their q-grams.
 
     Items with fewer than ``Q`` letters and digits cannot be told from chance and
     are left out.  The budget of short passages shrinks until the bound is positive.
     """
-    ids, texts = [], []
+    ids, texts, begins, within = [], [], [], []
     for item, text in items:
         text = normalised((text or "").encode())
         if len(text) >= Q:
             parts = -(-len(text) // PASSAGE)
             cuts = [len(text) * k // parts for k in range(parts + 1)]
-            texts += [text[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-            ids += [item] * parts
+            windows = range(0, len(text) - WINDOW + 1, STRIDE) if len(text) > WINDOW else range(0)
+            first = len(texts) - 1
+            within += [range(0)] * parts + [range(first + bisect_right(cuts, a), first + bisect_left(cuts, a + WINDOW))
+                                            for a in windows]
+            texts += [text[a:b] for a, b in zip(cuts, cuts[1:], strict=False)] + [text[a:a + WINDOW] for a in windows]
+            begins += [*cuts[:-1], *windows]
+            ids += [item] * (parts + len(windows))
     length = np.array([len(t) for t in texts], np.int64)
     edits = np.minimum((length * EDIT_RATE).astype(np.int64), np.maximum((length - Q) // Q, 0))
     grams = [_grams(t) for t in texts]
     every = np.concatenate([np.zeros(0, np.uint64), *grams])
     order = np.argsort(every, kind="stable")
-    passage = np.repeat(np.arange(len(texts)), [len(g) for g in grams])[order] if texts else np.zeros(0, np.int64)
-    offset = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])[order]
+    passage = np.repeat(np.arange(len(texts), dtype=np.int32), np.array([len(g) for g in grams], np.int64))[order]
+    offset = np.concatenate([np.zeros(0, np.int16), *(np.arange(len(g), dtype=np.int16) for g in grams)])[order]
     distinct, first = np.unique(every[order], return_index=True)
     known = np.zeros(1 << _TABLE_BITS, bool)
     known[_slots(distinct)] = True
-    return Passages(np.array(ids, np.int64), texts, edits, length + 1 - Q * (1 + edits), distinct,
+    return Passages(np.array(ids, np.int64), texts, begins, within, edits, length + 1 - Q * (1 + edits), distinct,
                     np.append(first, len(every)), passage, offset, known)
 
 
@@ -119,7 +130,10 @@ def align(passage: bytes, region: bytes, budget: int) -> tuple[int, int, int] |
 
 
 def find_leaks(texts: list[bytes], index: Passages) -> dict[int, list[tuple[int, int, int, int]]]:
-    """Leaked passages by text: (passage, start, end, edits), in positions of the normalised text."""
+    """Leaked passages by text: (passage, start, end, edits), in positions of the normalised text.
+
+    Overlapping passages are left out where the longer ones around them are leaked.
+    """
     texts = [normalised(t) for t in texts]
     starts = np.cumsum([0, *(len(t) + Q for t in texts)])
     data = bytes(Q).join([*texts, b""])
@@ -153,14 +167,18 @@ def find_leaks(texts: list[bytes], index: Passages) -> dict[int, list[tuple[int,
     keys, shared = np.unique(np.concatenate([key, key - 1]), return_counts=True)  # each diagonal is in two bands
     keys = keys[shared >= index.shared[keys // bands % len(index.texts)]]
     found: dict[int, list[tuple[int, int, int, int]]] = {}
+    leaked: set[tuple[int, int]] = set()
     for key in keys.tolist():
         row, band = divmod(key, bands)
         row, k = divmod(row, len(index.texts))
+        if index.within[k] and all((row, longer) in leaked for longer in index.within[k]):
+            continue
         budget = int(index.edits[k])
         low = (band - 1) * half - PASSAGE - int(starts[row])
         low, high = max(0, low - budget), low + 2 * half + len(index.texts[k]) + budget
         hit = align(index.texts[k], texts[row][low:max(high, 0)], budget)
         if hit:
+            leaked.add((row, k))
             found.setdefault(row, []).append((k, low + hit[1], low + hit[2], hit[0]))
     return found
 
@@ -176,7 +194,8 @@ def _original_span(text: bytes, start: int, end: int) -> tuple[int, int]:
 def leaks(text: Column, items: list[tuple[int, str]]) -> Column:
     """Array of the items that a text leaks: item, start and end of the leaked part (code points), edits.
 
-    An item counts as leaked if any of its passages is.  Null texts leak nothing.
+    An item counts as leaked if any of its passages is; its edits are those in leaked
+    passages that do not overlap.  Null texts leak nothing.
     """
     index = index_passages(items)
 
@@ -202,10 +221,22 @@ def _by_item(text: bytes, found: list, index: Passages) -> list[dict]:
     out = []
     for item, parts in sorted(items.items()):
         start, end = _original_span(text, min(p[0] for p in parts.values()), max(p[1] for p in parts.values()))
-        out.append({"item_id": item, "start": start, "end": end, "edits": sum(p[2] for p in parts.values())})
+        out.append({"item_id": item, "start": start, "end": end, "edits": _edits(parts, index)})
     return out
 
 
+def _edits(parts: dict[int, tuple[int, int, int]], index: Passages) -> int:
+    """Edits of an item's leaked passages, each part of the item counted once, in its longest passage."""
+    counted = np.zeros(max(index.begins[k] + len(index.texts[k]) for k in parts), bool)
+    total = 0
+    for k, (_, _, edits) in sorted(parts.items()):
+        part = counted[index.begins[k]:index.begins[k] + len(index.texts[k])]
+        if not part.any():
+            part[:] = True
+            total += edits
+    return total
+
+
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """Benchmark items in blocks of at most about ``BLOCK_CHARS`` characters, one block at a time on the driver."""
     block, size = [], 0

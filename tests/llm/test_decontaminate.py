@@ -82,6 +82,30 @@ def test_capitals_with_accents_cost_no_edits(spark):
     assert got == {0: (item.upper()[:-1], 0), 1: (item[:-1], 0)}
 
 
+def test_excerpts_at_all_offsets_are_found():
+    rng = random.Random(6)
+    shortest = decontaminate.WINDOW + decontaminate.STRIDE - 1
+    for length in (shortest, 128, 129, 256, 300):
+        item = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=length))
+        index = decontaminate.index_passages([(5, "another item of the benchmark"), (6, item)])
+        texts = [f"0123456789{item[a:a + shortest]}9876543210".encode() for a in range(length - shortest + 1)]
+        found = decontaminate.find_leaks(texts, index)
+        assert sorted(found) == list(range(len(texts)))
+        for k, text in enumerate(texts):
+            (leak,) = decontaminate._by_item(text, found[k], index)
+            assert leak["item_id"] == 6
+            assert leak["end"] - leak["start"] + leak["edits"] >= decontaminate.WINDOW
+
+
+def test_edits_of_overlapping_passages_count_once():
+    rng = random.Random(7)
+    item = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=256))
+    index = decontaminate.index_passages([(6, item)])
+    for text, edits in ((item[:100] + "0" + item[101:], 1), (item[32:70] + "0" + item[71:224], 1)):
+        found = decontaminate.find_leaks([text.encode()], index)
+        assert [leak["edits"] for leak in decontaminate._by_item(text.encode(), found[0], index)] == [edits]
+
+
 def test_blocks_and_empty_tables(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "alpha beta gamma delta"), (2, "one two three four five")], "doc_id long, text string")
     bench = spark.createDataFrame([(7, "beta gamma delta"), (8, "two three four")], "item_id long, text string")
