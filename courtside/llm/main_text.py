@@ -5,6 +5,10 @@ punctuation under few paths, menus and notices put little under many.  So the
 characters outside links and the punctuation marks are added up per path, their
 ratios to the number of blocks are fused, smoothed with those of the enclosing
 paths, and paths below a share of the page's best are dropped.
+
+Classes, ids and roles that name clutter drop small elements at once.  Articles
+and containers of most of the text can bear such words too (``has-sidebar``), so
+there a name only lowers the score that the element has to show.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +29,8 @@ from courtside.llm.common import read_table
 DEPTH = 24
 #: Share of the best path's score that a path needs.
 SHARE = 0.4
+#: What is left of an element's score if its name speaks against it.
+NAMED = 0.5
 
 _ATTRIBUTES = r"""(?:[^"'>]++|"[^"]*+"|'[^']*+')*+>|[^>]*+>"""
 _TOKEN = re.compile(
@@ -49,9 +56,25 @@ _SELF_CLOSING = set("p li dt dd tr td th option".split())
 _CONTENT = {"article", "main"}
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Blocks of text outside boilerplate, in page order: tag path, text, characters outside links."""
-    stack: list[tuple[str, bool, bool]] = []  # open block elements: tag, is it boilerplate, is it inside an article
+class Landmark(NamedTuple):
+    """An article, or an element whose name speaks against it."""
+    parent: int  # the landmark around it
+    tag: str
+    named: bool
+
+
+class Block(NamedTuple):
+    path: tuple[str, ...]  # tags, with a star if the element's name speaks against it
+    text: str
+    plain: int  # characters outside links
+    landmark: int  # the innermost one
+
+
+def text_blocks(page: str) -> tuple[list[Block], list[Landmark]]:
+    """Blocks of text outside boilerplate tags, in page order, and the landmarks, the page itself first."""
+    # open block elements: tag, is it boilerplate, is it inside an article, step of the path, innermost landmark
+    stack: list[tuple[str, bool, bool, str, int]] = []
+    landmarks = [Landmark(0, "", False)]
     still_open: Counter[str] = Counter()
     blocks, text, links = [], [], 0
     in_link = False
@@ -61,7 +84,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if text:
             block = " ".join(html.unescape("".join(text)).split())
             if block and not (stack and stack[-1][1]):
-                blocks.append((tuple(entry[0] for entry in stack[:DEPTH]), block, max(0, len(block) - links)))
+                blocks.append(Block(tuple(entry[3] for entry in stack[:DEPTH]), block, max(0, len(block) - links),
+                                    stack[-1][4] if stack else 0))
         text.clear()
         links = 0
 
@@ -101,26 +125,79 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         in_link = False
         if stack and stack[-1][0] in _SELF_CLOSING and (stack[-1][0] in ("p", tag)):
             still_open[stack.pop()[0]] -= 1
-        _, dropped, within = stack[-1] if stack else ("", False, False)
+        _, dropped, within, _, landmark = stack[-1] if stack else ("", False, False, "", 0)
+        named = False
         if not dropped:
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if len(attributes) > 4 else ""
-            dropped = (tag in BOILERPLATE_TAGS or (tag == "header" and not within)
-                       or (tag not in ("html", "body") and bool(names) and bool(BOILERPLATE_NAMES.search(names))))
-        stack.append((tag, dropped, within or tag in _CONTENT))
+            dropped = tag in BOILERPLATE_TAGS or (tag == "header" and not within)
+            named = tag not in ("html", "body") and bool(names) and bool(BOILERPLATE_NAMES.search(names))
+            if not dropped and (named or tag in _CONTENT):
+                landmarks.append(Landmark(landmark, tag, named))
+                landmark = len(landmarks) - 1
+        stack.append((tag, dropped, within or tag in _CONTENT, tag + "*" * named, landmark))
         still_open[tag] += 1
     rest = page[at:] if rest is None else rest
     cut = _OPEN_TAG.search(rest)
     add(rest[:cut.start()] if cut else rest)
     flush()
-    return blocks
+    return blocks, landmarks
+
+
+def _weights(blocks: list[Block], landmarks: list[Landmark]) -> list[float]:
+    """What the names around each landmark leave of its score; 0 drops it.
+
+    Names count against articles, against what holds the longest article, and once
+    against all that holds most of the text.  Other named elements are dropped, and
+    so is a single block of text beside an article, however short the article is.
+    """
+    held, count = [0] * len(landmarks), [0] * len(landmarks)
+    for block in blocks:
+        held[block.landmark] += block.plain
+        count[block.landmark] += 1
+    for k in range(len(landmarks) - 1, 0, -1):
+        held[landmarks[k].parent] += held[k]
+        count[landmarks[k].parent] += count[k]
+    around = set()
+    for tag in _CONTENT:
+        k = max((k for k, mark in enumerate(landmarks) if mark.tag == tag), key=held.__getitem__, default=0)
+        while k and held[k]:
+            around.add(k)
+            k = landmarks[k].parent
+    weights = [1.0]
+    for k, (parent, tag, named) in enumerate(landmarks[1:], 1):
+        weight = weights[parent]
+        if named and weight and 2 * held[k] > held[0] and (count[k] > 1 or k in around or not around):
+            weight = NAMED
+        elif named:
+            weight *= NAMED if tag in _CONTENT or k in around else 0
+        weights.append(weight)
+    return weights
 
 
 def main_text(page: str) -> str:
     """Article text of one page, blocks joined by one space."""
-    blocks = text_blocks(page)
+    blocks, landmarks = text_blocks(page)
+    weights = _weights(blocks, landmarks)
+    blocks = [block for block in blocks if weights[block.landmark]]
+    if any(weights[block.landmark] < 1 for block in blocks):
+        scores = path_scores(blocks)
+        best = [0.0] * len(landmarks)
+        for block in blocks:
+            best[block.landmark] = max(best[block.landmark], scores[block.path] * weights[block.landmark])
+        for k in range(len(landmarks) - 1, 0, -1):
+            best[landmarks[k].parent] = max(best[landmarks[k].parent], best[k])
+        blocks = [block for block in blocks
+                  if weights[block.landmark] == 1 or best[block.landmark] >= SHARE * best[0]]
+    scores = path_scores(blocks)
+    least = SHARE * max(scores.values(), default=0)
+    return " ".join(block.text for block in blocks if scores[block.path] >= least)
+
+
+def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
+    """Fused and smoothed ratios of every tag path that has text."""
     own: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])  # of blocks right below a path
     inside: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])  # of all blocks below it
-    for path, text, plain in blocks:
+    for path, text, plain, _ in blocks:
         marks = len(_PUNCTUATION.findall(text)) if plain else 0
         for total in (own[path], *(inside[path[:depth]] for depth in range(len(path) + 1))):
             total[0] += plain
@@ -135,12 +212,10 @@ def main_text(page: str) -> str:
 
     def score(path: tuple[str, ...]) -> float:
         value = ratio(own[path]) + sum(around[path[:-up]] / 2 ** up for up in range(1, min(len(path), 8) + 1))
-        inner = next((k for k in range(len(path), 0, -1) if path[k - 1] in _CONTENT), None)
+        inner = next((k for k in range(len(path), 0, -1) if path[k - 1].rstrip("*") in _CONTENT), None)
         return value + (around[path[:inner]] if inner else 0)
 
-    scores = {path: score(path) for path in own}
-    least = SHARE * max(scores.values(), default=0)
-    return " ".join(text for path, text, _ in blocks if scores[path] >= least)
+    return {path: score(path) for path in own}
 
 
 def extracted(page: Column) -> Column:

@@ -21,6 +21,23 @@ def test_without_article_tags_the_ratios_decide():
     assert extract(page) == TEXT
 
 
+def test_names_alone_do_not_drop_the_article():
+    clutter = '<div class="ad">Buy now, please.</div>'
+    comments = f'<div id="comments">{"<article class=comment><p>I agree, fully.</p></article>" * 40}</div>'
+    for start, end in (("<div class='content has-sidebar'>", "</div>"), ("<article class='post no-comments'>", "</article>"),
+                       ("<main class='with-header'>", "</main>"),
+                       ("<div class='site has-header'><div class='content has-sidebar'><article class='no-comments'>",
+                        "</article></div></div>")):
+        assert extract(f"<body>{clutter}{start}{ARTICLE}<div class='share'>Share, like.</div>{end}</body>") == TEXT
+    assert extract(f"<body><div class='has-sidebar'><article>{ARTICLE}</article></div>{comments}</body>") == TEXT
+    assert extract(f"<body><article>{ARTICLE}</article>{comments}</body>") == TEXT
+    posts = f"<article class='post no-comments'>{ARTICLE}</article>" * 3
+    assert extract(f"<body>{clutter}{posts}</body>") == " ".join([TEXT] * 3)
+    assert extract(f"<body>{clutter}<article><p>Brief, yes.</p></article></body>") == "Brief, yes."
+    teaser = "<article class='related'><p>Another story.</p></article>"
+    assert extract(f"<body><article>{ARTICLE}</article>{teaser}</body>") == TEXT
+
+
 def test_blocks_and_broken_markup():
     assert extract("<p>a<i>b</i>c\n\t d<br>e<p>f &lt;g&gt;") == "abc d e f <g>"
     assert extract('<article><p title="a > b">1 < 2, 3 > 2.</p><p>cut <a hre') == "1 < 2, 3 > 2. cut"
@@ -30,9 +47,10 @@ def test_blocks_and_broken_markup():
 
 
 def test_odd_pages_stay_fast(spark):
-    pages = [None, "", "<div>" * 30_000 + "deep", "<a" * 300_000, "<p>x. </p>" * 50_000, "<p>" * 100_000]
+    pages = [None, "", "<div>" * 30_000 + "deep", "<a" * 300_000, "<p>x. </p>" * 50_000, "<p>" * 100_000,
+             "<div class=ad>" * 30_000 + "deep"]
     rows = spark.createDataFrame([(k, None, p, "clash") for k, p in enumerate(pages)] + [(0, "u", None, "")],
                                  "page_id long, url string, html string, text string")
     got = main_text.extract_pages(rows).collect()
-    assert [r.n_chars for r in got] == [0, 0, 4, 0, 149_999, 0, 0]
+    assert [r.n_chars for r in got] == [0, 0, 4, 0, 149_999, 0, 4, 0]
     assert main_text.extract_pages(rows.limit(0)).count() == 0
