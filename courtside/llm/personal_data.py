@@ -3,7 +3,7 @@
 Everything runs as SQL expressions inside the scan's stage: no shuffle, no
 Python.  A pattern splits the text into matches and the pieces between them, so
 positions are running totals of lengths and the words before a match are at the
-end of the piece in front of it.
+end of the pieces and matches in front of it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from courtside.llm.common import read_table
 CONTEXT_CHARS = 60
 CONTEXT_BONUS = 0.4
 THRESHOLD = 0.5
+#: Matches that can end within those characters: every match has two characters at least.
+_NEAR_MATCHES = CONTEXT_CHARS // 2
 _BLOCK = 128
 
 
@@ -99,19 +101,36 @@ KINDS = [
     Kind("iban", r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}",
          r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
          mod97, 0.8, r"iban|account|konto|cuenta|compte"),
-    Kind("secret", r"[A-Za-z0-9_-]{32}", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{32,256}+(?![A-Za-z0-9_-])",
+    Kind("secret", r"[A-Za-z0-9_-]{32}", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{32,}+(?![A-Za-z0-9_-])",
          lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]"), 0.2, r"token|secret|passw|api.?key|bearer"),
 ]
 BASE_KINDS = ["email", "ip", "card", "phone"]
 
 
-def _score(kind: Kind, before: Column) -> Column:
-    near = F.lower(F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(kind.context)
+def _end(text: Column) -> Column:
+    return F.substring(text, -CONTEXT_CHARS, CONTEXT_CHARS)
+
+
+def _contexts(parts: Column) -> Column:
+    """The last characters before each match, earlier matches included."""
+    ends = F.transform(parts["matches"], lambda m, i: _end(F.concat(F.get(parts["pieces"], i), m)))
+
+    def before(ends: Column) -> Column:
+        def one(piece: Column, i: Column) -> Column:
+            count = F.least(i, F.lit(_NEAR_MATCHES))
+            earlier = F.array_join(F.slice(ends, i - count + 1, count), "")
+            return _end(F.when(F.length(piece) >= CONTEXT_CHARS, piece).otherwise(F.concat(earlier, piece)))
+        return F.transform(parts["pieces"], one)
+    return _bound(ends, before)
+
+
+def _score(kind: Kind, context: Column) -> Column:
+    near = F.lower(context).rlike(kind.context)
     return F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0))
 
 
-def _accepted(kind: Kind, match: Column, before: Column) -> Column:
-    return match.isNotNull() & kind.confirmed(match) & (_score(kind, before) >= THRESHOLD)
+def _accepted(kind: Kind, match: Column, context: Column) -> Column:
+    return match.isNotNull() & kind.confirmed(match) & (_score(kind, context) >= THRESHOLD)
 
 
 def _split(text: Column, kind: Kind) -> Column:
@@ -125,15 +144,14 @@ def kind_spans(text: Column, kind: Kind) -> Column:
         steps = F.transform(parts["matches"], lambda m, i: (F.length(F.get(parts["pieces"], i)) + F.length(m))
                             .cast("long"))
 
-        def spans(before: Column) -> Column:
+        def spans(before: Column, contexts: Column) -> Column:
             def one(m: Column, i: Column) -> Column:
-                piece = F.get(parts["pieces"], i)
-                start = F.get(before, i) + F.length(piece)
+                start = F.get(before, i) + F.length(F.get(parts["pieces"], i))
                 return F.struct(F.lit(kind.name).alias("kind"), start.alias("start"),
-                                (start + F.length(m)).alias("end"), _score(kind, piece).alias("score"),
+                                (start + F.length(m)).alias("end"), _score(kind, F.get(contexts, i)).alias("score"),
                                 kind.confirmed(m).alias("ok"))
             return F.filter(F.transform(parts["matches"], one), lambda s: s["ok"] & (s["score"] >= THRESHOLD))
-        return _bound(_totals_before(steps), spans)
+        return _bound(_contexts(parts), lambda contexts: _bound(_totals_before(steps), lambda b: spans(b, contexts)))
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,score:double,ok:boolean>>")
     return F.when(text.rlike(kind.hint), _bound(_split(text, kind), locate)).otherwise(none)
 
@@ -148,9 +166,10 @@ def masked(text: Column, kind: Kind) -> Column:
     """The text with each accepted match of one kind replaced by the kind's name in brackets."""
     def rebuild(parts: Column) -> Column:
         label = F.lit(f"[{kind.name.upper()}]")
-        return F.array_join(F.transform(parts["pieces"], lambda piece, i: F.concat(
-            piece, F.coalesce(F.when(_accepted(kind, F.get(parts["matches"], i), piece), label)
-                              .otherwise(F.get(parts["matches"], i)), F.lit("")))), "")
+        return _bound(_contexts(parts), lambda contexts: F.array_join(F.transform(
+            parts["pieces"], lambda piece, i: F.concat(
+                piece, F.coalesce(F.when(_accepted(kind, F.get(parts["matches"], i), F.get(contexts, i)), label)
+                                  .otherwise(F.get(parts["matches"], i)), F.lit("")))), ""))
     return F.when(text.rlike(kind.hint), _bound(_split(text, kind), rebuild)).otherwise(text)
 
 

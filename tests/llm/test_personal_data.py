@@ -50,11 +50,21 @@ def test_base_kinds_match_plain_patterns(spark):
 
 def test_checksums_and_context_decide_the_other_kinds(spark):
     got = spans(spark, TEXTS)
-    assert [s[0] for s in got[10]] == ["secret"]  # the second has no context word after the first
+    assert [s[0] for s in got[10]] == ["secret"] * 2  # the context word is near enough to both
     assert [(s[1], s[2]) for s in got[11]] == [(5, 32), (37, 59)]
     assert spans(spark, ["plain 24be64439e3e49cf46b2d7c90f3602a3d0b907ff"])[0] == []
 
 
+def test_context_reaches_across_earlier_matches(spark):
+    first, second, long = "a1" * 16, "b2" * 17, "c3" * 400
+    texts = [f"api keys: {first}, {second}", f"token {long}", f"api keys: {first}, {' ' * 30}{second}"]
+    want = [[(10, 42), (44, 78)], [(6, 806)], [(10, 42)]]
+    assert [[s[1:] for s in found] for _, found in sorted(spans(spark, texts).items())] == want
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert got == {0: "api keys: [SECRET], [SECRET]", 1: "token [SECRET]", 2: f"api keys: [SECRET], {' ' * 30}{second}"}
+
+
 def test_masking_keeps_the_rest(spark):
     docs = spark.createDataFrame([(1, "hé me@a.bc, 10.0.0.1!"), (2, None), (3, "1.2.3.4")], "doc_id long, text string")
     got = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
