@@ -15,6 +15,7 @@ extracts are scanned once per table load.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,7 +26,9 @@ from courtside.functions.columns import key_text, lower_names
 from courtside.operators import games as G
 from courtside.operators.current import latest_per_key
 from courtside.operators.ordering import with_row_number
-from courtside.sources.warehouse import SPECS, STAT_COLUMNS, TableSpec, Warehouse
+from courtside.sources.warehouse import SPECS, STAT_COLUMNS, ConcurrentChange, TableSpec, Warehouse
+
+log = logging.getLogger(__name__)
 
 # ----------------------------------------------------------------- prepare
 
@@ -192,7 +195,6 @@ class LoadResult:
     detail: str = ""
 
 
-
 def guarded_append(wh: Warehouse, name: str, batch: DataFrame, extra_failures: int = 0,
                    raw: DataFrame | None = None) -> LoadResult:
     """Validate the whole batch, then append it with surrogate ids, or write nothing.
@@ -200,32 +202,43 @@ def guarded_append(wh: Warehouse, name: str, batch: DataFrame, extra_failures: i
     ``extra_failures`` lets a caller add violations found by its own checks
     (such as the one-home-per-game rule) to the decision.  ``raw`` is the
     batch before rounding to declared decimals, on which types are checked.
+
+    Validation and append are one change of the warehouse.  If another job has
+    meanwhile changed this table or one that it refers to, the batch is validated
+    again on what is stored now; so of two loads of one batch at once, one is skipped.
     """
-    spec = SPECS[name]
-    wh.create_missing()
     data = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        typed = raw if raw is not None else data
-        if spec.surrogate is not None:
-            typed = typed.withColumn(spec.surrogate, F.lit(None).cast("bigint"))
-        bad_types = type_violations(typed, spec).count()
-        repeated, stored_hits, null_keys = key_conflicts(data, spec, wh.read(name))
-        bad_refs = reference_misses(data, spec, wh)
-        bad_checks = check_failures(data, spec)
-        other = bad_types + null_keys + bad_refs + bad_checks + extra_failures
-        detail = (f"types={bad_types} repeated={repeated} stored={stored_hits} null_keys={null_keys} "
-                  f"references={bad_refs} checks={bad_checks} other={extra_failures}")
-        if other:
-            return LoadResult(name, 0, "failed", detail)
-        if repeated or stored_hits:
-            return LoadResult(name, 0, "skipped", detail)
-        stored_max = 0
-        if spec.surrogate is not None:
-            m = wh.read(name).agg(F.max(spec.surrogate)).first()[0]
-            stored_max = int(m or 0)
-        out = with_surrogate(data, spec, stored_max)
-        obs = Observation(f"load_{name}")
-        wh.append(name, out.observe(obs, F.count(F.lit(1)).alias("rows")))
-        return LoadResult(name, int(obs.get["rows"]), "loaded", detail)
+        while True:
+            try:
+                with wh.change() as draft:
+                    return _validated_append(draft, SPECS[name], data, extra_failures, raw)
+            except ConcurrentChange as change:
+                log.info("%s: validated again, %s", name, change)
     finally:
         data.unpersist()
+
+
+def _validated_append(wh: Warehouse, spec: TableSpec, data: DataFrame, extra_failures: int,
+                      raw: DataFrame | None) -> LoadResult:
+    wh.create_missing([spec.name, *(parent for _, parent, _ in spec.foreign_keys)])
+    typed = raw if raw is not None else data
+    if spec.surrogate is not None:
+        typed = typed.withColumn(spec.surrogate, F.lit(None).cast("bigint"))
+    bad_types = type_violations(typed, spec).count()
+    repeated, stored_hits, null_keys = key_conflicts(data, spec, wh.read(spec.name))
+    bad_refs = reference_misses(data, spec, wh)
+    bad_checks = check_failures(data, spec)
+    other = bad_types + null_keys + bad_refs + bad_checks + extra_failures
+    detail = (f"types={bad_types} repeated={repeated} stored={stored_hits} null_keys={null_keys} "
+              f"references={bad_refs} checks={bad_checks} other={extra_failures}")
+    if other:
+        return LoadResult(spec.name, 0, "failed", detail)
+    if repeated or stored_hits:
+        return LoadResult(spec.name, 0, "skipped", detail)
+    stored_max = 0
+    if spec.surrogate is not None:
+        stored_max = int(wh.read(spec.name).agg(F.max(spec.surrogate)).first()[0] or 0)
+    obs = Observation(f"load_{spec.name}")
+    wh.append(spec.name, with_surrogate(data, spec, stored_max).observe(obs, F.count(F.lit(1)).alias("rows")))
+    return LoadResult(spec.name, int(obs.get["rows"]), "loaded", detail)

@@ -8,8 +8,6 @@ the others are kept whole, with their problems, in a quarantine table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,13 +64,13 @@ def declared(batch: DataFrame, spec: TableSpec) -> DataFrame:
 def load_rows(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> tuple[DataFrame, int, int]:
     """Store the rows that keep all rules; return the refusals and the numbers of stored and refused rows.
 
-    The refused rows are written whole below ``quarantine`` in the warehouse folder.
+    The refused rows are set aside whole in the warehouse (``Warehouse.refused``).
     """
-    judged = saved(with_problems(batch, spec, warehouse), f"{spec.name}-judged")
-    good = judged.where(F.size("problems") == 0)
-    last = warehouse.read(spec.name).agg(F.max(spec.surrogate)).first()[0] if spec.surrogate else 0
-    warehouse.append(spec.name, with_surrogate(declared(good, spec), spec, last or 0))
-    refused = judged.where(F.size("problems") > 0)
-    refused.write.mode("append").parquet(os.path.join(warehouse.root, "quarantine", spec.name))
+    with warehouse.change() as draft:
+        judged = saved(with_problems(batch, spec, draft), f"{spec.name}-judged")
+        good, refused = judged.where(F.size("problems") == 0), judged.where(F.size("problems") > 0)
+        last = draft.read(spec.name).agg(F.max(spec.surrogate)).first()[0] if spec.surrogate else 0
+        draft.append(spec.name, with_surrogate(declared(good, spec), spec, last or 0))
+        draft.set_aside(spec.name, refused)
     count = judged.agg(F.count_if(F.size("problems") == 0), F.count_if(F.size("problems") > 0)).first()
     return refused.select(key_text(*spec.natural_key).alias("key_value"), F.inline("problems")), count[0], count[1]

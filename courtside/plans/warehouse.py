@@ -7,7 +7,10 @@ per table.  Run as a module to load from the command line:
 
     python -m courtside.plans.warehouse <extract_dir> <warehouse_dir> [target] [start_year] [end_year]
 
-The process exits with status 1 when a table failed.
+The process exits with status 1 when a table failed.  To empty a stored warehouse,
+or to drop its tables and create them again:
+
+    python -m courtside.plans.warehouse truncate|reset <folder of the environments> [prod|test]
 """
 
 from __future__ import annotations
@@ -34,41 +37,50 @@ def _x(spark, data_dir, name):
     return read_extract(spark, data_dir, name)
 
 
-def _load(spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None, start_year: int | None = None,
-          end_year: int | None = None) -> DataFrame:
+class LoadFailed(RuntimeError):
+    """A batch broke a rule of its table, and nothing was written."""
+
+
+def _load(spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None, strict: bool,
+          start_year: int | None = None, end_year: int | None = None) -> DataFrame:
     """Prepare a table's batch, append it to the warehouse or write nothing, log the outcome, return the batch."""
     make, make_raw = _batches(spark, data_dir, start_year, end_year)[name]
-    return _append(saved(make(), f"{name}-batch"), name, warehouse, make_raw() if make_raw else None)
+    return _append(saved(make(), f"{name}-batch"), name, warehouse, strict, make_raw() if make_raw else None)
 
 
-def _append(batch: DataFrame, name: str, warehouse: Warehouse | None, raw: DataFrame | None = None) -> DataFrame:
+def _append(batch: DataFrame, name: str, warehouse: Warehouse | None, strict: bool,
+            raw: DataFrame | None = None) -> DataFrame:
     result = LD.guarded_append(warehouse or _fresh_warehouse(batch.sparkSession), name, batch, raw=raw)
-    log.info("%s: %s %d (%s)", name, result.status, result.rows, result.detail)
+    log.log(logging.ERROR if result.status == "failed" else logging.INFO,
+            "%s: %s %d (%s)", name, result.status, result.rows, result.detail)
+    if strict and result.status == "failed":
+        raise LoadFailed(f"{name}: {result.detail}")
     return LD.with_surrogate(batch, SPECS[name])
 
 
-def load_team(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_team(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, strict: bool = False) -> DataFrame:
     """Load distinct team rows with lower-cased names.
 
     Like every ``load_<table>``: the batch goes to ``warehouse`` (by default a new,
-    empty one) if all of it keeps the table's rules, and is returned either way.
+    empty one) if all of it keeps the table's rules.  If not, nothing is written;
+    then ``strict`` raises ``LoadFailed``, else the batch is returned all the same.
     """
-    return _load(spark, data_dir, "team", warehouse)
+    return _load(spark, data_dir, "team", warehouse, strict)
 
 
 def load_player(spark: SparkSession, data_dir: str, start_year: int | None = 2000, end_year: int | None = None,
-                warehouse: Warehouse | None = None) -> DataFrame:
+                warehouse: Warehouse | None = None, strict: bool = False) -> DataFrame:
     """Load players with start_year < FROM_YEAR < end_year."""
-    return _load(spark, data_dir, "player", warehouse, start_year, end_year)
+    return _load(spark, data_dir, "player", warehouse, strict, start_year, end_year)
 
 
 def load_draft(spark: SparkSession, data_dir: str, start_year: int | None = 2000, end_year: int | None = None,
-               warehouse: Warehouse | None = None) -> DataFrame:
+               warehouse: Warehouse | None = None, strict: bool = False) -> DataFrame:
     """Load draft records with start_year < DRAFT_YEAR < end_year."""
-    return _load(spark, data_dir, "draft", warehouse, start_year, end_year)
+    return _load(spark, data_dir, "draft", warehouse, strict, start_year, end_year)
 
 
-def load_game(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_game(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, strict: bool = False) -> DataFrame:
     """Load one row per home/away pair after the neutral-site repair.
 
     A game without exactly one home row after the repair is an error, and nothing is written.
@@ -77,17 +89,19 @@ def load_game(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     batch = saved(G.game_rows(G.enforce_one_home(repaired)), "game-batch")
     sites = batch.agg(F.count("*").alias("games"), F.sum("neutral_site").alias("neutral")).first()
     log.info("games=%d neutral_site_games=%d", sites["games"], sites["neutral"] or 0)
-    return _append(batch, "game", warehouse)
+    return _append(batch, "game", warehouse, strict)
 
 
-def load_team_box_score(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_team_box_score(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                        strict: bool = False) -> DataFrame:
     """Load one row per current (game, team)."""
-    return _load(spark, data_dir, "team_box_score", warehouse)
+    return _load(spark, data_dir, "team_box_score", warehouse, strict)
 
 
-def load_player_box_score(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_player_box_score(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                          strict: bool = False) -> DataFrame:
     """Load one row per current (game, player)."""
-    return _load(spark, data_dir, "player_box_score", warehouse)
+    return _load(spark, data_dir, "player_box_score", warehouse, strict)
 
 
 def _batches(spark, data_dir, start_year, end_year) -> dict:
@@ -154,23 +168,25 @@ def fill_with_quarantine(spark: SparkSession, data_dir: str, wh: Warehouse, star
     """Store every row that breaks no rule, parents first; return one row per refused row, column and problem.
 
     A game that does not have exactly one home and one away row after the
-    neutral-site repair is refused as ``sides`` and for nothing else.
+    neutral-site repair is refused as ``sides`` and for nothing else.  All tables are
+    filled as one change, so readers see the warehouse before or after it.
     """
-    wh.create_missing()
     repaired = G.repaired_team_rows(_x(spark, data_dir, "team_game_logs"))
     uneven = saved(G.games_without_one_home_and_away(repaired).select(
         F.col("GAME_ID").cast("bigint").alias("game_id")), "uneven-games")
     refusals = uneven.select(F.lit("game").alias("table_name"), F.col("game_id").cast("string").alias("key_value"),
                              F.lit("game_id").alias("column_name"), F.lit("sides").alias("problem"))
     batches = _batches(spark, data_dir, start_year, end_year)
-    for name in LOAD_ORDER:
-        make, make_raw = batches[name]
-        batch = (make_raw or make)()
-        if name == "game":
-            batch = batch.join(uneven, "game_id", "left_anti")
-        found, stored, refused = QU.load_rows(wh, SPECS[name], batch)
-        log.info("%s: stored %d, refused %d", name, stored, refused)
-        refusals = refusals.unionByName(found.withColumn("table_name", F.lit(name)))
+    with wh.change() as draft:
+        draft.create_missing()
+        for name in LOAD_ORDER:
+            make, make_raw = batches[name]
+            batch = (make_raw or make)()
+            if name == "game":
+                batch = batch.join(uneven, "game_id", "left_anti")
+            found, stored, refused = QU.load_rows(draft, SPECS[name], batch)
+            log.info("%s: stored %d, refused %d", name, stored, refused)
+            refusals = refusals.unionByName(found.withColumn("table_name", F.lit(name)))
     return refusals.distinct()
 
 
@@ -214,6 +230,43 @@ def table_lifecycle(spark: SparkSession, data_dir: str, target: str = "team") ->
         "table_name string, create_order int, truncate_order int, rows_before bigint, rows_after bigint")
 
 
+ENVIRONMENTS = ("prod", "test")
+
+
+def environment(spark: SparkSession, root: str, name: str) -> Warehouse:
+    """The warehouse of one environment below ``root``."""
+    if name not in ENVIRONMENTS:
+        raise ValueError(f"unknown environment {name!r}; known are {', '.join(ENVIRONMENTS)}")
+    return Warehouse(spark, f"{root}/{name}")
+
+
+def reset_warehouse(spark: SparkSession, root: str, action: str = "truncate", target: str | None = None) -> DataFrame:
+    """Empty the stored tables of an environment (``truncate``), or drop and create them again (``reset``).
+
+    ``target`` names the environment; without it, both are meant.  Needs only the
+    folder ``root``, so it works on what any earlier run has stored.  Either action
+    is one change, goes child first and leaves six empty tables.  Returns
+    ``environment, table_name, rows_before, rows_after`` for both environments.
+    """
+    if action not in ("truncate", "reset"):
+        raise ValueError(f"unknown action {action!r}")
+    chosen = ENVIRONMENTS if target is None else (environment(spark, root, target) and target,)
+    count = lambda: {(name, r["table_name"]): r["rows"] for name in ENVIRONMENTS
+                     for r in environment(spark, root, name).row_counts().collect()}
+    before = count()
+    for name in chosen:
+        with environment(spark, root, name).change() as draft:
+            if action == "reset":
+                draft.drop(LOAD_ORDER)
+                draft.create_missing()
+            else:
+                draft.empty(LOAD_ORDER[::-1])
+    after = count()
+    return spark.createDataFrame(
+        [(*key, rows, after[key]) for key, rows in before.items()],
+        "environment string, table_name string, rows_before bigint, rows_after bigint")
+
+
 def conform_to_table(spark: SparkSession, data_dir: str, source: str = "player_game_logs",
                      target: str = "player_box_score") -> DataFrame:
     """The columns of an extract that a warehouse table has, under its names and in its order.
@@ -324,6 +377,10 @@ def main(argv=None) -> int:
         print(__doc__)
         return 2
     logging.basicConfig(level=logging.INFO)
+    if args[0] in ("truncate", "reset"):
+        for r in reset_warehouse(build_session(), args[1], args[0], args[2] if len(args) > 2 else None).collect():
+            print(f"{r.environment}\t{r.table_name}\t{r.rows_before}\t{r.rows_after}")
+        return 0
     data_dir, root = args[0], args[1]
     target = args[2] if len(args) > 2 else "all"
     start = int(args[3]) if len(args) > 3 else 2000

@@ -2,25 +2,31 @@
 
 Parquet tables carry no keys, foreign keys or checks, so each table's spec
 lists them and the loaders enforce them before writing (see
-``courtside.operators.loading``).  Tables live as folders below one root:
-
-* an append adds files to the table folder through Spark's commit protocol,
-  so a failed job leaves nothing visible;
-* a merge writes a complete new version folder, and readers take the highest
-  version that has been committed, so they see either the old or the new table.
-
-The library never deletes table folders: a root comes from the caller.
+``courtside.operators.loading``).  A table is a list of data folders, named by the
+warehouse's current state (see ``courtside.sources.manifest``).  Appending,
+emptying, dropping and replacing tables all publish a new state, so any later run
+can do them, several tables change at once, and readers see all of a change or
+none of it.
+
+The library never deletes data folders.  ``Warehouse.unused_folders`` lists those
+that no state in use names any more, for the owner to remove.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtside.sources import manifest
+
 STAT_COLUMNS = [
     ("fgm", "bigint"), ("fga", "bigint"), ("fg_pct", "decimal(5,3)"), ("fg3m", "bigint"), ("fg3a", "bigint"),
     ("fg3_pct", "decimal(5,3)"), ("ftm", "bigint"), ("fta", "bigint"), ("ft_pct", "decimal(5,3)"),
@@ -107,35 +113,67 @@ SPECS: dict[str, TableSpec] = {
 LOAD_ORDER = ["team", "player", "draft", "game", "team_box_score", "player_box_score"]
 
 
+class ConcurrentChange(RuntimeError):
+    """Another job changed a table that this change had read or written."""
+
+
 class Warehouse:
-    """The six tables as Parquet folders below ``root``."""
+    """The six tables below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._created: set[str] = set()
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        self._base: manifest.State | None = None  # set while a change is open
+        self._tables: dict[str, list[str]] = {}
+        self._used: set[str] = set()
+
+    @contextmanager
+    def change(self) -> Iterator[Warehouse]:
+        """A warehouse to read and write as one change.
+
+        It starts from the current state and sees its own writes; others see them
+        all at once when the block ends, or never if it fails.  Raises
+        ``ConcurrentChange`` if another job has meanwhile changed a table that the
+        block read or wrote.  A change within a change belongs to the outer one.
+        """
+        if self._base is not None:
+            yield self
+            return
+        draft = Warehouse(self.spark, self.root)
+        draft._base = manifest.read_state(self.spark, self.root)
+        draft._tables = dict(draft._base.tables)
+        yield draft
+        draft._publish()
+
+    def _publish(self) -> None:
+        base = self._base.tables
+        changed = {name for name in {*base, *self._tables} if base.get(name) != self._tables.get(name)}
+        while changed:
+            now = manifest.read_state(self.spark, self.root)
+            moved = sorted(name for name in self._used | changed
+                           if now.tables.get(name) not in (base.get(name), self._tables.get(name)))
+            if moved:
+                raise ConcurrentChange(f"changed by another job: {', '.join(moved)}")
+            tables = {name: folders for name, folders in now.tables.items() if name not in changed}
+            tables |= {name: self._tables[name] for name in changed if name in self._tables}
+            if manifest.publish(self.spark, self.root, manifest.State(now.number + 1, tables)):
+                return
+
+    def _folders(self, name: str) -> list[str] | None:
+        """Data folders of a table in this change or in the current state; None if there is no such table."""
+        if self._base is None:
+            return manifest.read_state(self.spark, self.root).tables.get(name)
+        self._used.add(name)
+        return self._tables.get(name)
 
     def exists(self, name: str) -> bool:
-        return self._exists(os.path.join(self.path(name), "_SUCCESS"))
+        return self._folders(name) is not None
 
     def create_missing(self, names=None) -> list[str]:
-        """Create every missing table (parents first) as an empty Parquet table; return those created."""
-        made = []
-        for name in names or LOAD_ORDER:
-            if not self.exists(name):
-                spec = SPECS[name]
-                self.spark.createDataFrame([], spec.schema()).write.mode("append").parquet(self.path(name))
-                made.append(name)
-                self._created.add(name)
+        """Create every missing table (parents first), empty; return those created."""
+        with self.change() as draft:
+            made = [name for name in names or LOAD_ORDER if not draft.exists(name)]
+            draft._tables |= {name: [] for name in made}
         return made
 
     def dependants(self, name: str) -> list[str]:
@@ -150,34 +188,75 @@ class Warehouse:
         return out
 
     def drop(self, names) -> list[str]:
-        """Drop tables child first.  Only tables this warehouse created in this run can be dropped;
-        any other table is left alone and reported as an error."""
-        order = [n for n in reversed(LOAD_ORDER) if n in set(names)]
-        foreign = [n for n in order if n not in self._created]
-        if foreign:
-            raise PermissionError(f"not created by this run, not dropped: {foreign}")
-        jvm = self.spark._jvm
-        for name in order:
-            hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-            hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hpath, True)
-            self._created.discard(name)
+        """Drop tables, child first, with their refused rows; return those that existed.
+
+        Refuses to leave a table without one that it refers to.
+        """
+        with self.change() as draft:
+            order = [n for n in reversed(LOAD_ORDER) if n in set(names) and draft.exists(n)]
+            for name in order:
+                left = [child for child in self.dependants(name) if child not in order and draft.exists(child)]
+                if left:
+                    raise ValueError(f"{name} is referred to by {', '.join(left)}")
+            for name in order:
+                draft._tables.pop(name)
+                draft._tables.pop(_quarantine(name), None)
         return order
 
     def truncate(self, name: str, cascade: bool = True) -> list[str]:
         """Empty a table and, with ``cascade``, every table that depends on it; returns them child first."""
-        names = [name] + (self.dependants(name) if cascade else [])
-        dropped = self.drop(names)
-        self.create_missing([n for n in LOAD_ORDER if n in set(names)])
-        return dropped
+        names = {name, *(self.dependants(name) if cascade else [])}
+        return self.empty([n for n in reversed(LOAD_ORDER) if n in names])
+
+    def empty(self, names: list[str]) -> list[str]:
+        """Empty the named tables and forget their refused rows; their columns stay."""
+        with self.change() as draft:
+            for name in names:
+                draft._used.add(name)
+                draft._tables[name] = []
+                draft._tables.pop(_quarantine(name), None)
+        return names
 
     def read(self, name: str) -> DataFrame:
-        spec = SPECS[name]
-        if not self.exists(name):
+        spec, folders = SPECS[name], self._folders(name)
+        if not folders:
             return self.spark.createDataFrame([], spec.schema())
-        return self.spark.read.schema(spec.schema()).parquet(self.path(name))
+        return self.spark.read.schema(spec.schema()).parquet(*[os.path.join(self.root, f) for f in folders])
+
+    def _write(self, name: str, df: DataFrame) -> str:
+        folder = os.path.join(name, uuid.uuid4().hex)
+        df.write.parquet(os.path.join(self.root, folder))
+        return folder
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.select(*SPECS[name].column_names).write.mode("append").parquet(self.path(name))
+        """Add rows; they are all visible when the change is, and none if writing fails."""
+        with self.change() as draft:
+            stored = draft._folders(name) or []
+            draft._tables[name] = [*stored, self._write(name, df.select(*SPECS[name].column_names))]
+
+    def set_aside(self, name: str, refused: DataFrame) -> None:
+        """Keep rows that a table refused, whole and with their problems."""
+        with self.change() as draft:
+            stored = draft._folders(_quarantine(name)) or []
+            draft._tables[_quarantine(name)] = [*stored, self._write(_quarantine(name), refused)]
+
+    def refused(self, name: str) -> DataFrame | None:
+        """Rows set aside for a table, or None if there are none."""
+        folders = self._folders(_quarantine(name))
+        return self.spark.read.parquet(*[os.path.join(self.root, f) for f in folders]) if folders else None
+
+    def unused_folders(self, states: int = 1, hours: float = 24) -> list[str]:
+        """Data folders older than ``hours`` that none of the latest ``states`` states names.
+
+        Their owner may remove them once no job reads an earlier state.  ``hours``
+        must exceed the longest load, whose folders are not named yet.
+        """
+        used = {folder for number in manifest.state_numbers(self.spark, self.root)[-states:]
+                for folders in manifest.read_state(self.spark, self.root, number).tables.values() for folder in folders}
+        before = (time.time() - hours * 3600) * 1000
+        found = [os.path.join(name, folder) for name in [*LOAD_ORDER, *map(_quarantine, LOAD_ORDER)]
+                 for folder, modified in manifest.subfolders(self.spark, os.path.join(self.root, name)) if modified < before]
+        return [os.path.join(self.root, folder) for folder in found if folder not in used]
 
     def sql(self, query: str, args: dict | None = None) -> DataFrame:
         """Run a SQL query over the six tables, registered as temporary views under their names.
@@ -198,6 +277,10 @@ class Warehouse:
         return parts.orderBy("table_name")
 
 
+def _quarantine(name: str) -> str:
+    return f"quarantine/{name}"
+
+
 def committed_versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
     """Number and path of every committed ``version=<n>`` folder under ``base``, oldest first."""
     jvm = spark._jvm

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from courtside.plans import warehouse as W
 from courtside.sources.extracts import SCHEMAS
 from courtside.sources.warehouse import Warehouse
@@ -92,9 +93,21 @@ def test_single_table_loads_write_their_batch(spark, sf0001, tmp_path):
     assert wh.read("team").count() == team.count() == 30
     player = W.load_player(spark, sf0001, warehouse=wh)  # some last names are too long: nothing is written
     assert player.count() > 0 and wh.read("player").count() == 0
-    draft = W.load_draft(spark, sf0001, warehouse=wh)
-    assert wh.read("draft").count() == 0
-    assert sorted(r[0] for r in draft.select("draft_id").collect()) == list(range(1, draft.count() + 1))
+    with pytest.raises(W.LoadFailed, match="player: types="):
+        W.load_player(spark, sf0001, warehouse=wh, strict=True)
+
+
+def test_single_table_loads_store_clean_batches_after_their_parents(spark, tmp_path):
+    src = str(tmp_path / "extracts")
+    write_extracts(spark, src)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(W.LoadFailed, match="draft: .*references=4"):
+        W.load_draft(spark, src, warehouse=wh, strict=True)
+    for load, name, rows in ((W.load_team, "team", 2), (W.load_player, "player", 2), (W.load_draft, "draft", 2),
+                             (W.load_game, "game", 1), (W.load_team_box_score, "team_box_score", 2),
+                             (W.load_player_box_score, "player_box_score", 2)):
+        assert load(spark, src, warehouse=wh, strict=True).count() == wh.read(name).count() == rows
+    assert sorted(r.draft_id for r in wh.read("draft").collect()) == [1, 2]
 
 
 def test_ingest_jobs_write_what_they_return(spark, sf0001, tmp_path):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from courtside.operators import loading as LD
@@ -91,17 +92,16 @@ def test_warehouse_sql_with_named_parameters(spark, tmp_path):
 
 
 def test_lifecycle_create_truncate_cascade_and_drop(spark, tmp_path):
-    import pytest
     wh = Warehouse(spark, str(tmp_path / "wh"))
     assert wh.create_missing() == ["team", "player", "draft", "game", "team_box_score", "player_box_score"]
     LD.guarded_append(wh, "team", teams(spark, [1, 2]))
     assert wh.dependants("team") == ["draft", "game", "team_box_score", "player_box_score"]
     assert wh.truncate("team") == ["player_box_score", "team_box_score", "game", "draft", "team"]
     assert wh.read("team").count() == 0 and wh.exists("draft")
-    other = Warehouse(spark, str(tmp_path / "wh"))
-    with pytest.raises(PermissionError):
-        other.drop(["team"])
-    assert wh.drop(["player"]) == ["player"] and not wh.exists("player")
+    with pytest.raises(ValueError, match="referred to by draft, player_box_score"):
+        wh.drop(["player"])
+    assert wh.drop(["player", "draft", "player_box_score"]) == ["player_box_score", "draft", "player"]
+    assert not wh.exists("player") and wh.exists("team") and wh.drop(["player"]) == []
 
 
 def test_overflow_and_too_long_values_are_reported(spark):

@@ -23,7 +23,7 @@ def test_every_prepared_row_is_stored_or_refused(spark, sf0001, filled):
         rows = refusals.where(F.col("table_name") == name).select("key_value").distinct().count()
         assert wh.read(name).count() + rows == prepare(spark, sf0001).count(), name
         if rows:
-            assert spark.read.parquet(f"{wh.root}/quarantine/{name}").count() == rows
+            assert wh.refused(name).count() == rows
     assert refusals.count() == refusals.distinct().count()
 
 
