@@ -1,87 +1,14 @@
-"""Regression trees and ensembles on MLlib, with cost-complexity pruning.
-
-Trees and forests are grown by MLlib (distributed, level by level).  MLlib has
-no cost-complexity pruning, so a fitted tree's node table (read from the
-model's saved form: id, prediction, impurity, row count, children, split) is
-brought to the driver -- it is model-sized -- and the weakest-link sequence
-(Breiman et al., 1984) is computed there.  Rows are routed down a tree in
-NumPy inside ``mapInPandas`` tasks, which yields each row's root-to-leaf
-path; held-out squared errors aggregated per node then score every pruning
-strength at once, because a pruned tree's leaves are a cut through the nodes
-every row passes through.
+"""Single regression trees as node arrays, with cost-complexity pruning.
+
+These helpers work on one tree inside one task; ``courtside.operators.growth``
+grows trees and combines what is too large for a task.
 """
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-MLLIB_MAX_DEPTH = 30
-
-
-def assemble(df: DataFrame, features: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error").transform(df)
-
-
-def fit_tree(train: DataFrame, features: list[str], label: str, max_depth: int | None = None,
-             max_bins: int = 128, seed: int = 0):
-    """Squared-error tree; ``max_depth=None`` grows as deep as MLlib allows."""
-    depth = MLLIB_MAX_DEPTH if max_depth is None else int(max_depth)
-    est = DecisionTreeRegressor(featuresCol="features", labelCol=label, maxDepth=depth, maxBins=max_bins,
-                                minInstancesPerNode=1, seed=seed)
-    return est.fit(assemble(train, features))
-
-
-def _memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    t = text.strip().lower().rstrip("b")
-    return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(int(t) / (1024 * 1024))
-
-
-def node_stats_budget_mb(spark: SparkSession) -> int:
-    """Memory for one pass's node statistics per task: a quarter of a task's share of executor memory.
-
-    Larger budgets let MLlib split more nodes per pass over the data; the
-    budget follows the configured executor memory (the driver's in local mode)
-    and the tasks that share it, between 32 and 1024 MB.
-    """
-    conf = spark.sparkContext.getConf()
-    master = spark.sparkContext.master
-    mem = conf.get("spark.executor.memory", None)
-    if master.startswith("local"):
-        mem = conf.get("spark.driver.memory", "1g")
-    cores = int(conf.get("spark.executor.cores", "0") or 0) or spark.sparkContext.defaultParallelism
-    share = _memory_mb(mem or "1g") / max(1, cores)
-    return int(min(1024, max(32, share / 4)))
-
-
-def fit_forest(train: DataFrame, features: list[str], label: str, trees: int, subset: str = "all",
-               max_depth: int | None = None, max_bins: int = 32, seed: int = 0, rows_per_tree: int = 50_000):
-    """Bootstrap ensemble: ``subset='all'`` is bagging, a number is candidate features per split.
-
-    Trees grow to single rows, so ``rows_per_tree`` bounds the model: beyond it, a
-    tree's bootstrap sample holds about that many rows instead of all.
-    """
-    rate = min(1.0, rows_per_tree / max(train.count(), 1))
-    depth = MLLIB_MAX_DEPTH if max_depth is None else int(max_depth)
-    # deep trees: cache each row's node ids between levels instead of re-routing from the root,
-    # and let each pass split as many nodes as the task's memory allows
-    est = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=int(trees),
-                                featureSubsetStrategy=str(subset), subsamplingRate=rate, bootstrap=True,
-                                maxDepth=depth, maxBins=max_bins, seed=seed, cacheNodeIds=True,
-                                maxMemoryInMB=node_stats_budget_mb(train.sparkSession), checkpointInterval=10)
-    return est.fit(assemble(train, features))
-
-
-def predict(model, df: DataFrame, features: list[str]) -> DataFrame:
-    return model.transform(assemble(df, features)).drop("features")
 
 
 @dataclass
@@ -125,34 +52,6 @@ class TreeTable:
         return [i for i in self.preorder() if self.left[i] < 0]
 
 
-def tree_table(model, save_dir: str, spark: SparkSession) -> TreeTable:
-    """Node table of a fitted tree, read from its saved form written below ``save_dir``."""
-    path = os.path.join(save_dir, "model")
-    model.write().overwrite().save(path)
-    nodes = spark.read.parquet(os.path.join(path, "data")).select(
-        "id", "prediction", "impurity", "rawCount", "leftChild", "rightChild",
-        F.col("split.featureIndex").alias("feat"),
-        F.try_element_at("split.leftCategoriesOrThreshold", F.lit(1)).alias("thr")).toPandas()
-    size = int(nodes["id"].max()) + 1
-    left = np.full(size, -1, dtype=int)
-    right = np.full(size, -1, dtype=int)
-    feat = np.full(size, -1, dtype=int)
-    thr = np.full(size, np.nan)
-    pred = np.full(size, np.nan)
-    imp = np.full(size, np.nan)
-    cnt = np.zeros(size)
-    ids = nodes["id"].to_numpy()
-    left[ids] = nodes["leftChild"].to_numpy()
-    right[ids] = nodes["rightChild"].to_numpy()
-    internal = left[ids] >= 0
-    feat[ids[internal]] = nodes["feat"].to_numpy()[internal]
-    thr[ids[internal]] = nodes["thr"].to_numpy()[internal]
-    pred[ids] = nodes["prediction"].to_numpy()
-    imp[ids] = nodes["impurity"].to_numpy()
-    cnt[ids] = nodes["rawCount"].to_numpy()
-    return TreeTable(left, right, feat, thr, pred, imp, cnt)
-
-
 # ------------------------------------------------------------------ pruning
 
 @dataclass
@@ -162,13 +61,15 @@ class PruningSteps:
     ``alphas[k]`` is the strength at which step k's nodes collapse (step 0 is
     the full tree at 0); ``collapsed[k]`` the nodes collapsed at step k;
     ``leaves[k]`` the leaf count after it; ``values[k]`` the sum over the
-    current leaves of the per-node values given to ``pruning_steps``.
+    current leaves of the per-node values given to ``pruning_steps``, and
+    ``risks[k]`` that of their risks.
     """
 
     alphas: np.ndarray
     collapsed: list[list[int]]
     leaves: np.ndarray
     values: np.ndarray
+    risks: np.ndarray
 
     def step_at(self, alpha: float) -> int:
         """Index of the pruned tree for ``alpha``: the last step with alpha_k <= alpha."""
@@ -209,6 +110,7 @@ def pruning_steps(t: TreeTable, node_values: np.ndarray | None = None) -> Prunin
             sub_val[i] = sub_val[t.left[i]] + sub_val[t.right[i]]
     live = internal.copy()
     alphas, collapsed, leaves, values = [0.0], [[]], [int(sub_leaves[0])], [float(sub_val[0])]
+    risks = [float(sub_risk[0])]
     while live.any():
         idx = np.nonzero(live)[0]
         g = (risk[idx] - sub_risk[idx]) / (sub_leaves[idx] - 1)
@@ -232,7 +134,8 @@ def pruning_steps(t: TreeTable, node_values: np.ndarray | None = None) -> Prunin
         collapsed.append(done)
         leaves.append(int(sub_leaves[0]))
         values.append(float(sub_val[0]))
-    return PruningSteps(np.array(alphas), collapsed, np.array(leaves), np.array(values))
+        risks.append(float(sub_risk[0]))
+    return PruningSteps(np.array(alphas), collapsed, np.array(leaves), np.array(values), np.array(risks))
 
 
 def pruning_path(t: TreeTable) -> list[tuple[float, frozenset]]:
@@ -274,125 +177,23 @@ def _descend(x: np.ndarray, node: np.ndarray, t: TreeTable) -> tuple[np.ndarray,
     return rows, np.where(x[rows, t.feature[at]] <= t.threshold[at], t.left[at], t.right[at])
 
 
-def node_sums(df: DataFrame, t: TreeTable, features: list[str], label: str) -> DataFrame:
-    """Per tree node that rows pass: ``node, n, total, squares`` (sums of the label's deviation from the
-    node's prediction, and of its square).
-
-    The node arrays travel with the task (they are model-sized).  Each task
-    routes its batches level by level and adds up its rows per node, so one row
-    per task and node is shuffled, however deep the tree is.
-    """
-    k = len(features)
-    src = df.select(F.col(label).cast("double").alias("_y"),
-                    *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)])
-    prediction = np.nan_to_num(t.prediction)
-
-    def run(batches):
-        sums = np.zeros((3, t.size))
-        for pdf in batches:
-            x, y = pdf[[f"_x{i}" for i in range(k)]].to_numpy(float), pdf["_y"].to_numpy()
-            node = np.zeros(len(pdf), dtype=int)
-            while len(node):
-                off = y - prediction[node]
-                sums += [np.bincount(node, w, t.size) for w in (np.ones(len(node)), off, off * off)]
-                rows, node = _descend(x, node, t)
-                x, y = x[rows], y[rows]
-        seen = np.flatnonzero(sums[0])
-        yield pd.DataFrame({"node": seen, "n": sums[0][seen].astype(np.int64), "total": sums[1][seen],
-                            "squares": sums[2][seen]})
-
-    parts = src.mapInPandas(run, "node int, n bigint, total double, squares double")
-    return parts.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")])
-
-
-def pruned(t: TreeTable, collapsed) -> TreeTable:
-    """The tree whose ``collapsed`` nodes are leaves."""
-    left, right = t.left.copy(), t.right.copy()
-    left[list(collapsed)] = right[list(collapsed)] = -1
-    return replace(t, left=left, right=right)
-
-
-def rule_texts(t: TreeTable, names: list[str]) -> dict[int, str]:
-    """Conjunction of split conditions leading to each node ('' for the root)."""
-    rules = {0: ""}
-    for i in t.preorder():
-        if t.left[i] >= 0:
-            base = rules[i]
-            cond_l = f"{names[t.feature[i]]} <= {t.threshold[i]:.6g}"
-            cond_r = f"{names[t.feature[i]]} > {t.threshold[i]:.6g}"
-            rules[t.left[i]] = cond_l if not base else f"{base} AND {cond_l}"
-            rules[t.right[i]] = cond_r if not base else f"{base} AND {cond_r}"
-    return rules
-
-
-def forest_tables(model, save_dir: str, spark: SparkSession) -> list[TreeTable]:
-    """Node tables of every tree of a fitted forest, in tree order, from its saved form."""
-    path = os.path.join(save_dir, "forest")
-    model.write().overwrite().save(path)
-    nodes = spark.read.parquet(os.path.join(path, "data")).select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.impurity", "nodeData.rawCount",
-        "nodeData.leftChild", "nodeData.rightChild", F.col("nodeData.split.featureIndex").alias("feat"),
-        F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("thr")).toPandas()
-    out = []
-    for _, g in nodes.groupby("treeID", sort=True):
-        size = int(g["id"].max()) + 1
-        ids = g["id"].to_numpy()
-        arrays = {"left": np.full(size, -1), "right": np.full(size, -1), "feat": np.full(size, -1),
-                  "thr": np.full(size, np.nan), "pred": np.full(size, np.nan), "imp": np.full(size, np.nan),
-                  "cnt": np.zeros(size)}
-        arrays["left"][ids] = g["leftChild"].to_numpy()
-        arrays["right"][ids] = g["rightChild"].to_numpy()
-        inner = arrays["left"][ids] >= 0
-        arrays["feat"][ids[inner]] = g["feat"].to_numpy()[inner]
-        arrays["thr"][ids[inner]] = g["thr"].to_numpy()[inner]
-        arrays["pred"][ids] = g["prediction"].to_numpy()
-        arrays["imp"][ids] = g["impurity"].to_numpy()
-        arrays["cnt"][ids] = g["rawCount"].to_numpy()
-        out.append(TreeTable(arrays["left"], arrays["right"], arrays["feat"], arrays["thr"], arrays["pred"],
-                             arrays["imp"], arrays["cnt"]))
-    return out
-
-
-def subensemble_predictions(df: DataFrame, tables: list[TreeTable], features: list[str], keep: list[str],
-                            sizes: list[int]) -> DataFrame:
-    """``keep`` columns plus ``pred_<B>``: the mean prediction of the first B trees, for each B in sizes.
-
-    The forest's node arrays are broadcast once (their size is the fitted
-    model's, already held by the driver); each task routes its rows through
-    every tree with vectorised NumPy and keeps running sums at the requested sizes.
-    """
-    spark = df.sparkSession
-    packed = [(t.left, t.right, t.feature, t.threshold, t.prediction) for t in tables]
-    bc = spark.sparkContext.broadcast(packed)
-    k = len(features)
-    sizes = sorted(int(b) for b in sizes)
-    src = df.select(*keep, *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)])
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in src.schema.fields if f.name in keep)
-    schema += "".join(f", pred_{b} double" for b in sizes)
-
-    def run(batches):
-        trees = bc.value
-        for pdf in batches:
-            x = pdf[[f"_x{i}" for i in range(k)]].to_numpy(float)
-            rows = np.arange(len(pdf))
-            total = np.zeros(len(pdf))
-            res = pdf[keep].copy()
-            for ti, (left, right, feat, thr, pred) in enumerate(trees, start=1):
-                node = np.zeros(len(pdf), dtype=int)
-                while True:
-                    inner = left[node] >= 0
-                    if not inner.any():
-                        break
-                    go_left = x[rows[inner], feat[node[inner]]] <= thr[node[inner]]
-                    node[inner] = np.where(go_left, left[node[inner]], right[node[inner]])
-                total += pred[node]
-                if ti in sizes:
-                    res[f"pred_{ti}"] = total / ti
-            yield res
-
-    return src.mapInPandas(run, schema)
-
-
-def as_pandas_importances(model, names: list[str]) -> pd.DataFrame:
-    imp = model.featureImportances.toArray()
-    return pd.DataFrame({"feature": names, "importance": imp})
+def passing_errors(t: TreeTable, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Of the rows that pass each node: their number, and the sums of their labels' deviation from the node's
+    prediction and of its square."""
+    sums, node = np.zeros((3, t.size)), np.zeros(len(y), dtype=int)
+    while len(node):
+        off = y - t.prediction[node]
+        sums += [np.bincount(node, w, t.size) for w in (np.ones(len(node)), off, off * off)]
+        rows, node = _descend(x, node, t)
+        x, y = x[rows], y[rows]
+    return sums
+
+
+def descend_to_leaves(t: TreeTable, x: np.ndarray) -> np.ndarray:
+    """Leaf of each row."""
+    leaf, rows, node = np.zeros(len(x), dtype=int), np.arange(len(x)), np.zeros(len(x), dtype=int)
+    while len(node):
+        inner, node = _descend(x[rows], node, t)
+        rows = rows[inner]
+        leaf[rows] = node
+    return leaf

@@ -89,6 +89,17 @@ def test_small_ensembles_and_importances(spark):
     bag = CT.bagging(spark, folder, sizes=(2, 4)).toPandas()
     assert sorted(set(bag.trees)) == [2, 4] and set(bag.split) == {"train", "test", "all"}
     assert (bag.mse >= 0).all()
-    imp = CT.feature_importance(spark, folder, trees=5, subset="3").toPandas()
+    imp = CT.feature_importance(spark, folder, trees=5, features_per_split=3).toPandas()
     assert list(imp["rank"]) == list(range(1, len(imp) + 1)) and len(imp) <= 10
     assert (np.diff(imp.importance) <= 0).all() and imp.importance.sum() <= 1 + 1e-9 and (imp.importance >= 0).all()
+
+
+def test_pruning_path_of_the_colleges(spark):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    from courtside.plans import college_trees as CT
+    path = CT.pruning_path(spark, folder).toPandas().sort_values("leaves")
+    assert path.leaves.is_unique and path.leaves.iloc[0] == 1 and path.alpha.iloc[-1] == 0
+    assert (np.diff(path.train_mse) <= 1e-6).all() and (np.diff(path.alpha) <= 0).all() and path.train_mse.iloc[-1] < 1e-6
+    full = CT.regression_tree(spark, folder, depths=(None,)).toPandas().set_index("split")
+    assert np.isclose(full.mse["test"], path.test_mse.iloc[-1]) and full.leaves["test"] == path.leaves.iloc[-1]
