@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtside.operators import classify as CL
 from courtside.operators import features as FE
 from courtside.operators import metrics as ME
-from courtside.session import cut_lineage
+from courtside.session import cut_lineage, saved
 from courtside.sources.extracts import read_extract
 
 ID, LABEL = "APP_ID", "Group"
@@ -120,8 +120,8 @@ def knn_select_k(spark: SparkSession, data_dir: str, rows: DataFrame | None = No
     k_max = max(min(train.count(), train_rows) - 2, 1)
     curve = CL.knn_error_curve(rows, ID, LABEL, "split", train, ID, LABEL, feats, classes, k_max)
     wide = curve.groupBy("k").pivot("split", ["train", "test"]).agg(F.first(F.col("wrong") / F.col("rows")))
-    wide = wide.select(F.col("k").cast("int").alias("k"), F.col("train").alias("train_error"),
-                       F.col("test").alias("test_error"))
+    wide = saved(wide.select(F.col("k").cast("int").alias("k"), F.col("train").alias("train_error"),
+                             F.col("test").alias("test_error")), "error-curve")
     best = wide.orderBy(F.col("test_error").asc_nulls_last(), "k").select("k").first()["k"]
     return wide.withColumn("chosen", F.col("k") == F.lit(best)).orderBy("k")
 

@@ -57,6 +57,31 @@ def test_knn_matches_brute_force_with_tied_distances(spark, monkeypatch):
         assert (got == tr_ids[order]).all(), q
 
 
+def test_knn_cells_with_few_values_and_many_equal_rows(spark, monkeypatch):
+    monkeypatch.setattr(CL, "KNN_CHUNK_ROWS", 100)
+    monkeypatch.setattr(CL, "KNN_BLOCK_ROWS", 40)
+    rng = np.random.default_rng(2)
+    x = np.stack([rng.integers(0, 3, 600), rng.integers(0, 200, 600), rng.normal(size=600).round(1)], axis=1).astype(float)
+    x[:200] = x[0]  # a third of all rows are equal
+    df = spark.createDataFrame([(k, *map(float, v), k % 2) for k, v in enumerate(x)], "id long, a double, b double, c double, label long")
+    feats = {n: F.col(n) for n in "abc"}
+    got = CL.knn_neighbours(df.where("id % 5 = 0"), "id", df, "id", "label", feats, 7).toPandas()
+    for q in range(0, 600, 5):
+        far = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        assert got[got.qid == q].sort_values("rank").tid.tolist() == np.lexsort((np.arange(600), far))[:7].tolist(), q
+
+
+def test_a_query_meets_few_cells_when_one_feature_has_few_values():
+    rng = np.random.default_rng(6)
+    x = np.stack([rng.integers(0, 2, 20_000), rng.normal(size=20_000)], axis=1)
+    cells = CL.Cells.around(x, 100)
+    leaf = CL.descend_to_leaves(cells.tree, x)
+    used = np.unique(leaf)
+    cells.fit(used, *(np.array([side(x[leaf == c], axis=0) for c in used]) for side in (np.min, np.max)))
+    row, found = cells.within(x[:500], np.full(500, 0.01))
+    assert len(used) >= 200 and len(row) < 3 * 500 and set(zip(range(500), leaf[:500])) <= set(zip(row, found))
+
+
 def test_metrics_on_a_small_scored_table(spark):
     # class 3 is predicted but never true; class 2 is true but never predicted
     rows = [(1, "train", 1, 1, [0.8, 0.1, 0.1]), (2, "train", 1, 3, [0.3, 0.2, 0.5]),
