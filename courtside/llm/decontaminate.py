@@ -2,12 +2,17 @@
 
 Benchmark items are cut into passages of about ``PASSAGE`` letters and digits.
 Shorter passages of ``WINDOW`` begin every ``STRIDE`` letters, so that any excerpt
-of at least ``WINDOW + STRIDE - 1`` letters holds a whole one.  A document leaks a passage if some region of it aligns with the passage within
-an edit budget of ``EDIT_RATE`` times its length.  The q-gram lemma says that
-such a region shares at least ``m + 1 - q * (1 + k)`` q-grams with a passage of
-length ``m`` at ``k`` edits, all on diagonals at most ``k`` apart.  So shared
-q-grams are counted in overlapping bands of diagonals, and only bands that reach
-the bound are aligned.
+of at least ``WINDOW + STRIDE - 1`` letters holds a whole one.  A document leaks a
+passage if some region of it aligns with the passage within an edit budget of
+``EDIT_RATE`` times its length.  The q-gram lemma says that such a region shares at
+least ``m + 1 - q * (1 + k)`` q-grams with a passage of length ``m`` at ``k`` edits,
+all on diagonals at most ``k`` apart.  So shared q-grams are counted in overlapping
+bands of diagonals, and only bands that reach the bound are aligned.
+
+Text that several items share, such as "Which of the following statements is
+true?", is no sign of any of them.  A passage needs letters of its item's own, and
+its budget shrinks with their number.  An item made of shared text alone is only
+leaked as a whole.
 """
 
 from __future__ import annotations
@@ -28,6 +33,9 @@ PASSAGE = 128
 WINDOW = 64
 STRIDE = 16
 EDIT_RATE = 0.08
+#: Runs of so many letters in at least so many different items are shared text.
+SHARED_RUN = 32
+SHARED_ITEMS = 3
 #: Benchmark text handled in one pass over the documents; larger benchmarks take several.
 BLOCK_CHARS = 4_000_000
 _TABLE_BITS = 21
@@ -60,7 +68,9 @@ class Passages(NamedTuple):
     items: np.ndarray
     texts: list[bytes]
     begins: list[int]  # where each passage begins in its item
-    within: list[range]  # the longer passages that an overlapping one lies in; empty for the longer ones
+    within: list[list[int]]  # the longer passages that an overlapping one lies in; empty for the longer ones
+    equal: list[int]  # the first passage with the same text and budget
+    together: dict[int, int]  # items that are only leaked if so many passages are: all they have
     edits: np.ndarray  # budget of each passage
     shared: np.ndarray  # q-grams that a region within the budget shares at least
     grams: np.ndarray  # sorted distinct q-grams
@@ -70,27 +80,57 @@ class Passages(NamedTuple):
     known: np.ndarray  # hash table of booleans in front of ``grams``
 
 
+def own_letters(texts: list[bytes]) -> list[np.ndarray]:
+    """Which letters of each text lie in no run that ``SHARED_ITEMS`` different texts share."""
+    distinct = list(dict.fromkeys(texts))
+    data = b"".join(distinct) + bytes(8)
+    value, step = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * _MIX, 8
+    while step < SHARED_RUN:  # hashes of runs of twice the length
+        value = (value[:-step] ^ (value[:-step] >> np.uint64(31))) * np.uint64(3) + value[step:] * _MIX
+        step *= 2
+    ends = np.cumsum([len(t) for t in distinct])
+    text = np.repeat(np.arange(len(distinct)), np.diff(ends, prepend=0))[:len(value)]
+    starts = np.flatnonzero(np.arange(len(text)) + SHARED_RUN <= ends[text])
+    pairs = np.unique(np.stack([value[starts], text[starts].astype(np.uint64)]), axis=1)[0]
+    runs, held = np.unique(pairs, return_counts=True)
+    common = starts[np.isin(value[starts], runs[held >= SHARED_ITEMS])]
+    cover = np.zeros(len(data) + 1, np.int64)
+    np.add.at(cover, common, 1)
+    np.add.at(cover, common + SHARED_RUN, -1)
+    own = dict(zip(distinct, np.split(np.cumsum(cover) == 0, ends)[:-1], strict=True))
+    return [own[t] for t in texts]
+
+
 def index_passages(items: list[tuple[int, str]]) -> Passages:
     """Cut items into passages, overlapping ones after the others, and index their q-grams.
 
     Items with fewer than ``Q`` letters and digits cannot be told from chance and
     are left out.  The budget of short passages shrinks until the bound is positive.
     """
-    ids, texts, begins, within = [], [], [], []
-    for item, text in items:
-        text = normalised((text or "").encode())
-        if len(text) >= Q:
-            parts = -(-len(text) // PASSAGE)
-            cuts = [len(text) * k // parts for k in range(parts + 1)]
-            windows = range(0, len(text) - WINDOW + 1, STRIDE) if len(text) > WINDOW else range(0)
-            first = len(texts) - 1
-            within += [range(0)] * parts + [range(first + bisect_right(cuts, a), first + bisect_left(cuts, a + WINDOW))
-                                            for a in windows]
-            texts += [text[a:b] for a, b in zip(cuts, cuts[1:], strict=False)] + [text[a:a + WINDOW] for a in windows]
-            begins += [*cuts[:-1], *windows]
-            ids += [item] * (parts + len(windows))
-    length = np.array([len(t) for t in texts], np.int64)
-    edits = np.minimum((length * EDIT_RATE).astype(np.int64), np.maximum((length - Q) // Q, 0))
+    items = [(item, text) for item, text in ((i, normalised((t or "").encode())) for i, t in items) if len(text) >= Q]
+    ids, texts, begins, within, edits, together = [], [], [], [], [], {}
+    for (item, text), own in zip(items, own_letters([t for _, t in items]) if items else [], strict=True):
+        parts = -(-len(text) // PASSAGE)
+        cuts = [len(text) * k // parts for k in range(parts + 1)]
+        spans = list(zip(cuts, cuts[1:], strict=False))
+        spans += [(a, a + WINDOW) for a in range(0, len(text) - WINDOW + 1, STRIDE) if len(text) > WINDOW]
+        letters = [int(own[a:b].sum()) for a, b in spans]
+        kept = [k for k, n in enumerate(letters) if n >= Q]
+        if not kept:
+            kept = list(range(parts))
+            together[item] = together.get(item, 0) + parts
+        place = {k: len(texts) + n for n, k in enumerate(kept)}
+        for k in kept:
+            a, b = spans[k]
+            around = range(bisect_right(cuts, a) - 1, bisect_left(cuts, b)) if k >= parts else ()
+            within.append([place[j] for j in around] if all(j in place for j in around) else [])
+            edits.append(min(int((b - a) * EDIT_RATE), max((b - a - Q) // Q, 0), letters[k] // Q))
+            texts.append(text[a:b])
+            begins.append(a)
+            ids.append(item)
+    length, edits = np.array([len(t) for t in texts], np.int64), np.array(edits, np.int64)
+    first_equal: dict = {}
+    equal = [first_equal.setdefault(same, k) for k, same in enumerate(zip(texts, edits.tolist(), strict=True))]
     grams = [_grams(t) for t in texts]
     every = np.concatenate([np.zeros(0, np.uint64), *grams])
     order = np.argsort(every, kind="stable")
@@ -99,7 +139,7 @@ def index_passages(items: list[tuple[int, str]]) -> Passages:
     distinct, first = np.unique(every[order], return_index=True)
     known = np.zeros(1 << _TABLE_BITS, bool)
     known[_slots(distinct)] = True
-    return Passages(np.array(ids, np.int64), texts, begins, within, edits, length + 1 - Q * (1 + edits), distinct,
+    return Passages(np.array(ids, np.int64), texts, begins, within, equal, together, edits, length + 1 - Q * (1 + edits), distinct,
                     np.append(first, len(every)), passage, offset, known)
 
 
@@ -168,6 +208,7 @@ def find_leaks(texts: list[bytes], index: Passages) -> dict[int, list[tuple[int,
     keys = keys[shared >= index.shared[keys // bands % len(index.texts)]]
     found: dict[int, list[tuple[int, int, int, int]]] = {}
     leaked: set[tuple[int, int]] = set()
+    aligned: dict[tuple[int, int, int], tuple[int, int, int] | None] = {}
     for key in keys.tolist():
         row, band = divmod(key, bands)
         row, k = divmod(row, len(index.texts))
@@ -176,7 +217,10 @@ def find_leaks(texts: list[bytes], index: Passages) -> dict[int, list[tuple[int,
         budget = int(index.edits[k])
         low = (band - 1) * half - PASSAGE - int(starts[row])
         low, high = max(0, low - budget), low + 2 * half + len(index.texts[k]) + budget
-        hit = align(index.texts[k], texts[row][low:max(high, 0)], budget)
+        same = (row, band, index.equal[k])
+        if same not in aligned:
+            aligned[same] = align(index.texts[k], texts[row][low:max(high, 0)], budget)
+        hit = aligned[same]
         if hit:
             leaked.add((row, k))
             found.setdefault(row, []).append((k, low + hit[1], low + hit[2], hit[0]))
@@ -194,8 +238,9 @@ def _original_span(text: bytes, start: int, end: int) -> tuple[int, int]:
 def leaks(text: Column, items: list[tuple[int, str]]) -> Column:
     """Array of the items that a text leaks: item, start and end of the leaked part (code points), edits.
 
-    An item counts as leaked if any of its passages is; its edits are those in leaked
-    passages that do not overlap.  Null texts leak nothing.
+    An item counts as leaked if any of its passages is (all of them, if it is made of
+    text that several items share); its edits are those in leaked passages that do not
+    overlap.  Null texts leak nothing.
     """
     index = index_passages(items)
 
@@ -220,6 +265,8 @@ def _by_item(text: bytes, found: list, index: Passages) -> list[dict]:
         items.setdefault(int(index.items[passage]), {})[passage] = (start, end, edits)
     out = []
     for item, parts in sorted(items.items()):
+        if len(parts) < index.together.get(item, 0):
+            continue
         start, end = _original_span(text, min(p[0] for p in parts.values()), max(p[1] for p in parts.values()))
         out.append({"item_id": item, "start": start, "end": end, "edits": _edits(parts, index)})
     return out

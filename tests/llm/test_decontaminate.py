@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 from courtside.llm import decontaminate
@@ -106,6 +107,32 @@ def test_edits_of_overlapping_passages_count_once():
         assert [leak["edits"] for leak in decontaminate._by_item(text.encode(), found[0], index)] == [edits]
 
 
+def test_a_stem_of_many_items_is_no_leak(spark):
+    rng = random.Random(8)
+    prose = lambda n: " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) for _ in range(n))
+    stem = "Which of the following statements is the best answer to the question"
+    items = [(k, f"{stem}: {prose(rng.randrange(4, 30))}") for k in range(1000)]
+    items += [(1000, stem), (1001, stem + " 42"), (1002, stem + " " + stem)]
+    clean = [f"{prose(30)} {stem} {prose(30)}" for _ in range(50)]
+    copies = [f"{prose(20)} {items[k][1]} {prose(20)}" for k in range(0, 1000, 50)]
+    docs = spark.createDataFrame(list(enumerate(clean + copies)), "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    started = time.monotonic()
+    got = {(r.doc_id, r.item_id) for r in decontaminate.leaked_items(docs, bench).collect()}
+    assert time.monotonic() - started < 30
+    assert {g for g in got if g[1] != 1000} == {(50 + n, 50 * n) for n in range(20)}
+    assert {d for d, i in got if i == 1000} == set(range(70))  # the stem alone is an item too, and is there as a whole
+
+
+def test_copies_of_an_item_are_all_leaked():
+    item = "How many metres does the second train travel before both of them meet at the old bridge near the river?"
+    index = decontaminate.index_passages([(k, item) for k in range(5)])
+    text = item.replace("second", "sceond").encode()
+    found = decontaminate.find_leaks([text], index)
+    assert [(leak["item_id"], leak["edits"]) for leak in decontaminate._by_item(text, found[0], index)] == [
+        (k, 2) for k in range(5)]
+
+
 def test_blocks_and_empty_tables(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "alpha beta gamma delta"), (2, "one two three four five")], "doc_id long, text string")
     bench = spark.createDataFrame([(7, "beta gamma delta"), (8, "two three four")], "item_id long, text string")
