@@ -7,7 +7,7 @@ each task sorts its share by archive and offset, and neighbouring records are
 fetched in one read.
 
 Archives are written and read through Arrow's file systems (local or shared
-folders, HDFS, S3, GCS).  A task that is run again writes new archives, and the
+folders, HDFS, S3, GCS); a path without a scheme lies in Spark's default one.  A task that is run again writes new archives, and the
 index only lists those of the tasks that finished.
 """
 
@@ -33,6 +33,8 @@ ARCHIVE_BYTES = 1 << 30
 #: Records at most ``GAP_BYTES`` apart are fetched together, up to ``READ_BYTES`` at once.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+#: Compressed bytes that one task reads.
+TASK_BYTES = 4 << 20
 #: Repeated payloads of at least this many bytes are stored once.
 REVISIT_BYTES = 100
 
@@ -42,31 +44,46 @@ _CONTROL = re.compile(r"[\x00-\x20\x7f]")
 
 
 def repeated_payloads(records: DataFrame, digest: str = "digest", size: str = "size") -> DataFrame:
-    """``record_id, refers_to`` of the records whose payload an earlier one (smaller id) holds already."""
+    """``record_id, digest, refers_to`` of the records whose payload an earlier one (smaller id) holds already.
+
+    A record without an id neither refers to others nor is referred to.
+    """
     large = records.where(F.col(size) >= REVISIT_BYTES).select("record_id", digest)
     # written, so that the join can split a payload with very many copies
-    first = saved(large.groupBy(digest).agg(F.min("record_id").alias("refers_to"), F.count("*").alias("n"))
+    first = saved(large.where("record_id is not null").groupBy(digest).agg(F.min("record_id").alias("refers_to"), F.count("*").alias("n"))
                   .where("n > 1").drop("n"), "repeated-payloads")
-    return large.join(first, digest).where("record_id > refers_to").select("record_id", "refers_to").distinct()
+    return large.join(first, digest).where("record_id > refers_to").select("record_id", digest, "refers_to").distinct()
+
+
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """URI of a folder; without a scheme it is in Spark's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def _located(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a URI, whose scheme may be one that only Hadoop knows."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
-def _located(folder: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a folder given as a path or URI."""
-    return fs.FileSystem.from_uri(folder) if re.match("[a-z0-9]+:/", folder) else (fs.LocalFileSystem(), folder)
+def _urn(record_id: int | None) -> str:
+    return f"<urn:record:{'' if record_id is None else record_id}>"
 
 
-def _record(record_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def _record(record_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     kind = "response" if refers_to is None else "revisit"
     body = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body += payload if refers_to is None else b""
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:record:{record_id}>", f"WARC-Date: {date}",
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {_urn(record_id)}", f"WARC-Date: {date}",
             f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http; msgtype=response",
             f"Content-Length: {len(body)}"]
     if url is not None:
         head.append("WARC-Target-URI: " + _CONTROL.sub(lambda c: f"%{ord(c[0]):02X}", url))
     if refers_to is not None:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                 f"WARC-Refers-To: <urn:record:{refers_to}>"]
+                 f"WARC-Refers-To: {_urn(refers_to)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
@@ -74,10 +91,11 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """Write ``record_id, url, payload (binary), refers_to`` as WARC archives below ``folder``; return their index.
 
     A record with ``refers_to`` becomes a revisit of that record and holds no
-    payload.  A null payload is empty and a null url is left out.  ``record_id``
-    must not be null.  The index is written before it is returned, so every
+    payload.  A null payload is empty, a null url is left out, and a null
+    ``record_id`` is written as an id without a number.  The index is written before it is returned, so every
     reader sees the same archives.
     """
+    folder = _qualified(records.sparkSession, folder)
     date = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,15 +157,16 @@ def coalesced(places: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, in
         yield archive, start, end, inside
 
 
-def _number(urn: str) -> int:
-    return int(urn.removeprefix("<urn:record:").removesuffix(">"))
+def _number(urn: str) -> int | None:
+    number = urn.removeprefix("<urn:record:").removesuffix(">")
+    return int(number) if number else None
 
 
 def _fields(head: bytes) -> dict[str, str]:
     return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
 
 
-def parse_record(data: bytes) -> tuple[int, str, str | None, int | None, str, int, bytes | None]:
+def parse_record(data: bytes) -> tuple[int | None, str, str | None, int | None, str, int, bytes | None]:
     """Record id, type, url, the record referred to, digest and size of the full payload, and payload.
 
     A revisit holds no payload (null), but its headers still tell digest and size.
@@ -165,9 +184,11 @@ def parse_record(data: bytes) -> tuple[int, str, str | None, int | None, str, in
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that ``index`` (any rows of a written index) selects, as ``parse_record`` gives them.
 
-    Places are range-partitioned by archive and offset, so a task reads
-    neighbours, and an archive of any size is shared by many tasks.
+    Places are range-partitioned by archive and offset, so a task reads about
+    ``TASK_BYTES`` of neighbours, and an archive of any size is shared by many tasks.
     """
+    folder = _qualified(index.sparkSession, folder)
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _located(folder)
@@ -179,7 +200,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield _batch([parse_record(gzip.decompress(data[at - start:at - start + length]))
                               for at, length in inside], _RECORD_SCHEMA)
 
-    return (index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    return (index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
             .sortWithinPartitions("archive", "offset")
             .mapInArrow(run, "record_id long, record_type string, url string, refers_to long, digest string, size long, "
                              "payload binary"))
@@ -192,16 +213,35 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     repeats = repeated_payloads(records.select("record_id", F.sha2("payload", 256).alias("digest"),
                                                F.length("payload").alias("size")))
     # the payload of a revisit is not stored, but its digest is, so all payloads meet the marks of the repeated ones
-    return write_archives(records.join(repeats, "record_id", "left"), folder)
+    records = records.withColumn("digest", F.sha2("payload", 256))
+    return write_archives(records.join(repeats, ["record_id", "digest"], "left"), folder)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive the ``pages`` table, read every record back and describe its payload.
 
-    Size and digest are those of the payload that was read; a revisit has them from its headers.
+    Size and digest are those of the payload that was read.  A revisit has them from
+    the response that it refers to; they are null if there is none.
     """
     folder = folder or run_dir(spark, "warc")
     index = archive_pages(read_table(spark, data_dir, "pages"), folder)
-    return read_records(index, folder).select(
-        F.col("record_id").alias("page_id"), F.coalesce(F.length("payload").cast("long"), "size").alias("payload_bytes"),
-        F.coalesce(F.sha2("payload", 256), "digest").alias("payload_digest"), "record_type", "refers_to")
+    return described(read_records(index, folder)).withColumnRenamed("record_id", "page_id")
+
+
+def described(records: DataFrame) -> DataFrame:
+    """``record_id, payload_bytes, payload_digest, record_type, refers_to`` of records that were read."""
+    full = F.col("payload").isNotNull()
+    read = saved(records.select(
+        "record_id", F.when(full, F.length("payload").cast("long")).alias("payload_bytes"),
+        F.when(full, F.sha2("payload", 256)).otherwise(F.col("digest")).alias("payload_digest"),
+        "record_type", "refers_to"), "warc-read")
+    revisits = read.where("record_type = 'revisit'").drop("payload_bytes")
+    named = revisits.select("refers_to", "payload_digest").distinct()
+    # written, so that the join can split a payload with very many revisits
+    stored = saved(read.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to"), "payload_digest", "payload_bytes")
+        .join(named, ["refers_to", "payload_digest"]).distinct(), "warc-referred")
+    found = revisits.join(stored, ["refers_to", "payload_digest"], "left").select(
+        "record_id", "payload_bytes", F.when(F.col("payload_bytes").isNotNull(), F.col("payload_digest")).alias("payload_digest"),
+        "record_type", "refers_to")
+    return read.where("record_type = 'response'").unionAll(found)

@@ -53,3 +53,37 @@ def test_empty_table_and_repeated_rows(spark, tmp_path):
     assert warc.archive_pages(pages(spark, []), str(tmp_path)).count() == 0
     index = warc.archive_pages(pages(spark, [PAGES[0], PAGES[0], PAGES[1]]), str(tmp_path))
     assert sorted((r.record_id, r.refers_to) for r in index.collect() if r.refers_to) == [(5, 3), (5, 3)]
+
+
+def brute(rows):
+    """What must be read back of ``page_id, html`` rows, straight from the rule."""
+    payload = [(i, (h or "").encode()) for i, h in rows]
+    first = {}
+    for i, p in payload:
+        if i is not None and len(p) >= 100:
+            first[p] = min(i, first.get(p, i))
+    refers = lambda i, p: first[p] if i is not None and first.get(p, i) < i else None
+    return sorted(((i, len(p), hashlib.sha256(p).hexdigest(), "revisit" if refers(i, p) is not None else "response", refers(i, p))
+                   for i, p in payload), key=str)
+
+
+def test_missing_and_clashing_ids_lose_nothing(spark, tmp_path):
+    rows = [(None, BIG), (None, "x"), (7, BIG), (7, "other " * 50), (8, BIG), (8, "other " * 50), (8, "short"), (9, None), (9, None),
+            (6, "once " * 50)]
+    folder = str(tmp_path / "a folder")
+    index = warc.archive_pages(pages(spark, [(i, "u", h) for i, h in rows]), folder)
+    records = warc.read_records(index, folder)
+    assert sorted((tuple(r) for r in warc.described(records).collect()), key=str) == brute(rows)
+    stored = {r.payload for r in records.collect()}
+    assert stored - {None} == {(h or "").encode() for _, h in rows}
+
+
+def test_given_pages_come_back_whole_from_many_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 10_000)
+    source = spark.read.parquet(f"{sf0001}/pages.parquet").select("page_id", "html")
+    got = warc.archived_pages(spark, sf0001).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
+    assert sorted((tuple(r) for r in got), key=str) == brute([tuple(r) for r in source.collect()])
+    folder = warc.run_dir(spark, "many")
+    index = warc.archive_pages(source.withColumn("url", F.lit("u")), folder)
+    assert warc.read_records(index, folder).select(F.spark_partition_id()).distinct().count() > 3
