@@ -9,6 +9,10 @@ paths, and paths below a share of the page's best are dropped.
 Classes, ids and roles that name clutter drop small elements at once.  Articles
 and containers of most of the text can bear such words too (``has-sidebar``), so
 there a name only lowers the score that the element has to show.
+
+Short blocks such as headings and list items have low ratios of their own.  Inside
+an article the ratios of the whole article speak for them.  On a page without
+one, the element that directly holds most of the text takes its place.
 """
 
 from __future__ import annotations
@@ -25,8 +29,6 @@ from pyspark.sql import functions as F
 
 from courtside.llm.common import read_table
 
-#: Levels of a tag path that are told apart; deeper blocks count for their ancestor at this level.
-DEPTH = 24
 #: Share of the best path's score that a path needs.
 SHARE = 0.4
 #: What is left of an element's score if its name speaks against it.
@@ -64,16 +66,42 @@ class Landmark(NamedTuple):
 
 
 class Block(NamedTuple):
-    path: tuple[str, ...]  # tags, with a star if the element's name speaks against it
+    path: int
     text: str
     plain: int  # characters outside links
     landmark: int  # the innermost one
+    element: int
+
+
+class Paths:
+    """Tag paths as a tree: every path has a number, its last step and the path around it.
+
+    A step is a tag, with a star if the element's name speaks against it.
+    """
+
+    def __init__(self) -> None:
+        self.steps, self.around, self.known = [""], [0], {}
+
+    def below(self, path: int, step: str) -> int:
+        number = self.known.setdefault((path, step), len(self.steps))
+        if number == len(self.steps):
+            self.steps.append(step)
+            self.around.append(path)
+        return number
 
 
-def text_blocks(page: str) -> tuple[list[Block], list[Landmark]]:
-    """Blocks of text outside boilerplate tags, in page order, and the landmarks, the page itself first."""
-    # open block elements: tag, is it boilerplate, is it inside an article, step of the path, innermost landmark
-    stack: list[tuple[str, bool, bool, str, int]] = []
+class Page(NamedTuple):
+    blocks: list[Block]  # text outside boilerplate tags, in page order
+    landmarks: list[Landmark]  # the page itself first
+    paths: Paths
+    elements: list[int]  # the element around each element; the page itself first
+
+
+def parsed(page: str) -> Page:
+    """Blocks of text and the elements around them."""
+    # open block elements: tag, is it boilerplate, is it inside an article, path, innermost landmark, number
+    stack: list[tuple[str, bool, bool, int, int, int]] = []
+    paths, elements = Paths(), [0]
     landmarks = [Landmark(0, "", False)]
     still_open: Counter[str] = Counter()
     blocks, text, links = [], [], 0
@@ -84,8 +112,8 @@ def text_blocks(page: str) -> tuple[list[Block], list[Landmark]]:
         if text:
             block = " ".join(html.unescape("".join(text)).split())
             if block and not (stack and stack[-1][1]):
-                blocks.append(Block(tuple(entry[3] for entry in stack[:DEPTH]), block, max(0, len(block) - links),
-                                    stack[-1][4] if stack else 0))
+                path, landmark, element = stack[-1][3:] if stack else (0, 0, 0)
+                blocks.append(Block(path, block, max(0, len(block) - links), landmark, element))
         text.clear()
         links = 0
 
@@ -125,7 +153,7 @@ def text_blocks(page: str) -> tuple[list[Block], list[Landmark]]:
         in_link = False
         if stack and stack[-1][0] in _SELF_CLOSING and (stack[-1][0] in ("p", tag)):
             still_open[stack.pop()[0]] -= 1
-        _, dropped, within, _, landmark = stack[-1] if stack else ("", False, False, "", 0)
+        _, dropped, within, path, landmark, element = stack[-1] if stack else ("", False, False, 0, 0, 0)
         named = False
         if not dropped:
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if len(attributes) > 4 else ""
@@ -134,13 +162,15 @@ def text_blocks(page: str) -> tuple[list[Block], list[Landmark]]:
             if not dropped and (named or tag in _CONTENT):
                 landmarks.append(Landmark(landmark, tag, named))
                 landmark = len(landmarks) - 1
-        stack.append((tag, dropped, within or tag in _CONTENT, tag + "*" * named, landmark))
+        elements.append(element)
+        stack.append((tag, dropped, within or tag in _CONTENT, paths.below(path, tag + "*" * named), landmark,
+                      len(elements) - 1))
         still_open[tag] += 1
     rest = page[at:] if rest is None else rest
     cut = _OPEN_TAG.search(rest)
     add(rest[:cut.start()] if cut else rest)
     flush()
-    return blocks, landmarks
+    return Page(blocks, landmarks, paths, elements)
 
 
 def _weights(blocks: list[Block], landmarks: list[Landmark]) -> list[float]:
@@ -176,11 +206,11 @@ def _weights(blocks: list[Block], landmarks: list[Landmark]) -> list[float]:
 
 def main_text(page: str) -> str:
     """Article text of one page, blocks joined by one space."""
-    blocks, landmarks = text_blocks(page)
+    blocks, landmarks, paths, elements = parsed(page)
     weights = _weights(blocks, landmarks)
     blocks = [block for block in blocks if weights[block.landmark]]
     if any(weights[block.landmark] < 1 for block in blocks):
-        scores = path_scores(blocks)
+        scores = path_scores(blocks, paths)
         best = [0.0] * len(landmarks)
         for block in blocks:
             best[block.landmark] = max(best[block.landmark], scores[block.path] * weights[block.landmark])
@@ -188,32 +218,67 @@ def main_text(page: str) -> str:
             best[landmarks[k].parent] = max(best[landmarks[k].parent], best[k])
         blocks = [block for block in blocks
                   if weights[block.landmark] == 1 or best[block.landmark] >= SHARE * best[0]]
-    scores = path_scores(blocks)
+    scores = path_scores(blocks, paths)
     least = SHARE * max(scores.values(), default=0)
-    return " ".join(block.text for block in blocks if scores[block.path] >= least)
+    has_article = any(mark.tag in _CONTENT for mark in landmarks)
+    inside = [False] * len(blocks) if has_article else _in_content(blocks, elements)
+    return " ".join(block.text for block, held in zip(blocks, inside, strict=True) if held or scores[block.path] >= least)
 
 
-def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
+def _in_content(blocks: list[Block], elements: list[int]) -> list[bool]:
+    """Which blocks the element that directly holds most of the page's text has, link lists aside.
+
+    Directly: in its own text or that of its children.
+    """
+    direct: dict[int, int] = defaultdict(int)
+    for block in blocks:
+        for element in {block.element, elements[block.element]}:
+            direct[element] += block.plain
+    content = max(direct, key=lambda k: (direct[k], -k), default=0)
+    if 2 * direct[content] <= sum(block.plain for block in blocks):
+        return [False] * len(blocks)
+    held = [False] * len(elements)
+    for k, parent in enumerate(elements):  # elements come after those around them
+        held[k] = k == content or (k > 0 and held[parent])
+    main = [k for k, block in enumerate(blocks) if content in (block.element, elements[block.element]) and 2 * block.plain > len(block.text)]
+    longest = max((blocks[k].plain for k in main), default=0)
+    long = [k for k in main if 4 * blocks[k].plain >= longest]
+    # what comes before the first long text or after the last may be a menu or notice in the same element
+    return [held[block.element] and 2 * block.plain > len(block.text) and long[0] - 1 <= k <= long[-1] + 1 if long else False
+            for k, block in enumerate(blocks)]
+
+
+def path_scores(blocks: list[Block], paths: Paths) -> dict[int, float]:
     """Fused and smoothed ratios of every tag path that has text."""
-    own: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])  # of blocks right below a path
-    inside: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])  # of all blocks below it
-    for path, text, plain, _ in blocks:
-        marks = len(_PUNCTUATION.findall(text)) if plain else 0
-        for total in (own[path], *(inside[path[:depth]] for depth in range(len(path) + 1))):
-            total[0] += plain
-            total[1] += marks
-            total[2] += 1
+    own: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])  # of blocks right below a path
+    for block in blocks:
+        total = own[block.path]
+        total[0] += block.plain
+        total[1] += len(_PUNCTUATION.findall(block.text)) if block.plain else 0
+        total[2] += 1
+    inside = [list(own[k]) if k in own else [0, 0, 0] for k in range(len(paths.steps))]  # of all blocks below it
+    for k in range(len(inside) - 1, 0, -1):
+        for part, value in enumerate(inside[k]):
+            inside[paths.around[k]][part] += value
 
     def ratio(total: list[int]) -> float:
         chars, marks, count = total
         return (chars / count * (1 + marks / count)) ** 0.5
 
-    around = {path: ratio(total) for path, total in inside.items()}
-
-    def score(path: tuple[str, ...]) -> float:
-        value = ratio(own[path]) + sum(around[path[:-up]] / 2 ** up for up in range(1, min(len(path), 8) + 1))
-        inner = next((k for k in range(len(path), 0, -1) if path[k - 1].rstrip("*") in _CONTENT), None)
-        return value + (around[path[:inner]] if inner else 0)
+    # wrappers around the whole page say nothing about its parts: the innermost one ends every path
+    top = max((k for k, total in enumerate(inside) if total[2] == len(blocks)), default=0)
+    article = [0] * len(inside)  # the innermost article's path at or around each path
+    for k in range(1, len(inside)):
+        article[k] = k if paths.steps[k].rstrip("*") in _CONTENT else article[paths.around[k]]
+
+    def score(path: int) -> float:
+        value, around = ratio(own[path]), path
+        for up in range(1, 9):
+            if around in (0, top):
+                break
+            around = paths.around[around]
+            value += ratio(inside[around]) / 2 ** up
+        return value + (ratio(inside[article[path]]) if article[path] else 0)
 
     return {path: score(path) for path in own}
 

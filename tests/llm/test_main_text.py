@@ -21,6 +21,25 @@ def test_without_article_tags_the_ratios_decide():
     assert extract(page) == TEXT
 
 
+def test_depth_never_changes_the_result():
+    menu = "<ul><li><a href=1>Home</a></li><li><a href=2>News</a></li></ul><div>Short words</div>"
+    for page in (f"{menu}<div><div>{ARTICLE}</div></div>", f"{menu}<article><h1>Head</h1>{ARTICLE}</article>{menu}"):
+        flat = extract(f"<body>{page}</body>")
+        assert flat.endswith(TEXT) and "Home" not in flat and "Short" not in flat
+        for depth in (5, 26, 300):
+            assert extract(f"<body>{'<div>' * depth}{page}{'</div>' * depth}</body>") == flat
+
+
+def test_lists_tables_and_headings_stay_without_an_article():
+    menu = "<ul><li><a href=1>Home</a></li><li><a href=2>News</a></li></ul>"
+    inner = f"<h2>Parts</h2><ul><li>one</li><li>two</li></ul>{ARTICLE}<table><tr><td>a</td><td>b</td></tr></table>{ARTICLE}"
+    want = f"Parts one two {TEXT} a b {TEXT}"
+    for page in (f"{menu}<div><h1>Title</h1>{ARTICLE}{inner}</div><div>Short words</div>",
+                 f"<div>{menu}</div><div><div><h1>Title</h1>{ARTICLE}{inner}</div></div>{menu}",
+                 f"{menu}<h1>Title</h1>{ARTICLE}{inner}{menu}"):
+        assert extract(f"<body>{page}</body>") == f"Title {TEXT} {want}"
+
+
 def test_names_alone_do_not_drop_the_article():
     clutter = '<div class="ad">Buy now, please.</div>'
     comments = f'<div id="comments">{"<article class=comment><p>I agree, fully.</p></article>" * 40}</div>'
