@@ -170,7 +170,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.when(usable, value).alias("embedding"))
     distinct = saved(rows.where("embedding is not null").groupBy("embedding").agg(
         F.min("vec_id").alias("first"), F.count("*").alias("n"))
-        .withColumn("id", F.coalesce("first", -F.abs(F.xxhash64("embedding")) - 1)), "distinct-vectors")
+        .withColumn("id", F.monotonically_increasing_id()), "distinct-vectors")
     found = None
     for size in distinct.groupBy(F.size("embedding").alias("d")).agg(F.count("*").alias("n")).collect():
         part = join_distinct(distinct.where(F.size("embedding") == size["d"]).select("id", "n", "embedding"),
@@ -179,7 +179,9 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     if found is None:
         found = vectors.sparkSession.createDataFrame([], "id long, links long, root long")
     found = saved(found, "embedding-links")
-    groups = connected_components(found, "id", "root")
+    groups = saved(connected_components(found, "id", "root").join(distinct.select("id", "first"), "id"), "embedding-groups")
+    roots = groups.groupBy("component").agg(F.min("first").alias("root"))
+    groups = groups.join(roots, "component").select("id", F.col("root").alias("component"))
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = (distinct.join(linked, "id", "left").join(groups, "id", "left").select(
         "embedding", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),

@@ -180,18 +180,19 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         rows = []
         for text, windows in zip(batch.column(1), batch.column(2), strict=True):
-            text, kept, removed, spans, end = text.as_py(), hashlib.sha256(), 0, 0, 0
+            text, parts, removed, spans, end = text.as_py(), [], 0, 0, 0
             for first, last in sorted((w["first"], w["last"]) for w in windows.as_py()):
                 if first > end or not spans:
-                    kept.update(text[end:first])
+                    parts.append(text[end:first])
                     spans, end = spans + 1, first
                 removed += max(last + LENGTH - end, 0)
                 end = max(end, last + LENGTH)
-            kept.update(text[end:])
-            rows.append((removed, spans, kept.hexdigest()))
-        removed, spans, kept = zip(*rows, strict=True) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                                          pa.array(kept, pa.string())], ["key", "n_removed", "n_spans", "kept_sha256"])
+            kept = b"".join([*parts, text[end:]])
+            rows.append((removed, spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+        columns = zip(*rows, strict=True) if rows else [()] * 4
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True))],
+            ["key", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:
@@ -208,21 +209,23 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """What is left of every text without the strings of ``LENGTH`` bytes that also start anywhere else.
 
     Returns per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
-    (maximal removed runs) and ``kept_sha256`` of the remaining bytes.  Strings
-    are judged on the input and never cross texts; overlapping ones count.  Null
-    texts are empty, repeated rows are repeats of each other.
+    (maximal removed runs), ``kept_sha256`` of the remaining bytes, and ``text``, what
+    they spell, without characters that lost a part.  Strings are judged on the input
+    and never cross texts; overlapping ones count.  Null texts are empty, repeated
+    rows are repeats of each other.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     docs = docs.select("doc_id", text.alias("text")).withColumn("key", F.unhex(F.md5("text")))
     texts = _distinct_texts(docs.select("key", "text"))
     windows = repeated_windows(texts).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
     changed = saved(texts.join(windows, "key").select("key", "text", "windows").mapInArrow(
-        _without_repeats, "key binary, n_removed long, n_spans long, kept_sha256 string"), "texts-changed")
-    whole = docs.select("doc_id", "key", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
+        _without_repeats, "key binary, n_removed long, n_spans long, kept_sha256 string, kept string"), "texts-changed")
+    whole = docs.select("doc_id", "key", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"),
+                        F.col("text").cast("string").alias("text"))
     none = F.lit(0).cast("long")
     return whole.join(changed, "key", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
-        F.coalesce("kept_sha256", "whole").alias("kept_sha256"))
+        F.coalesce("kept_sha256", "whole").alias("kept_sha256"), F.coalesce("kept", "text").alias("text"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,3 +55,9 @@ def test_empty_table_and_missing_ids(spark):
     assert embeddings.near_duplicates(spark.createDataFrame([], schema)).count() == 0
     got = embeddings.near_duplicates(spark.createDataFrame([(None, [1.0, 0.0]), (4, [1.0, 0.0]), (None, [0.0, 1.0])], schema))
     assert sorted((r.vec_id or 0, r.n_links, r.component_id) for r in got.collect() if r.component_id) == [(0, 1, 4), (4, 1, 4)]
+
+
+def test_different_vectors_with_one_id_stay_apart(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [0.1, 1.0]), (4, [0.1, 1.1])]
+    got = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 1, 1), (1, 2, 1), (2, 1, 1), (3, 2, 1), (4, 2, 1)]

@@ -18,7 +18,8 @@ def brute(texts):
             if seen[d[k:k + 400]] > 1:
                 gone[k + 1:k + 401] = 1
         kept = bytes(b for b, g in zip(d, gone[1:], strict=False) if not g)
-        out.append((len(d), int(gone.sum()), int((np.diff(gone) == 1).sum()), hashlib.sha256(kept).hexdigest()))
+        out.append((len(d), int(gone.sum()), int((np.diff(gone) == 1).sum()), hashlib.sha256(kept).hexdigest(),
+                    kept.decode(errors="ignore")))
     return out
 
 
