@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from courtside.llm.common import read_table, text_chunks
 
 ORDER = 3
-#: Texts used per language (expected number), and characters used of each.
+#: Texts used per language (expected number).
 SAMPLE_PER_LANGUAGE = 500
-SAMPLE_CHARS = 4096
 UNKNOWN = "und"
 
 
@@ -93,15 +92,17 @@ def code_lengths(data: np.ndarray, offsets: np.ndarray, model: Model) -> np.ndar
 
 
 def learn(docs: DataFrame) -> Model:
-    """Fit on about ``SAMPLE_PER_LANGUAGE`` texts of each value of ``lang``, the same ones at every run."""
+    """Fit on about ``SAMPLE_PER_LANGUAGE`` texts of each value of ``lang``, the same ones at every run.
+
+    Null texts are left out.  An id with several texts gives one of them.
+    """
     known = docs.where("lang is not null and text is not null")
     counts = known.groupBy("lang").agg(F.count("*").alias("n"))
     share = F.lit(float(SAMPLE_PER_LANGUAGE)) / F.col("n")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 30)) / float(1 << 30)
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
     # one row per language
     rows = (known.select("doc_id", "lang", "text").join(F.broadcast(counts), "lang").where(draw < share)
-            .select("lang", F.lower(F.substring("text", start, F.lit(SAMPLE_CHARS))).alias("text")).collect())
+            .groupBy("lang", "doc_id").agg(F.min("text").alias("text")).select("lang", F.lower("text").alias("text")).collect())
     texts: dict[str, list[bytes]] = {}
     for row in sorted(rows):
         texts.setdefault(row["lang"], []).append(row["text"].encode())

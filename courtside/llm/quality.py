@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from courtside.llm.common import read_table, text_chunks
 
-#: Labelled texts used per class, and characters used of each: the bound of what reaches the driver.
+#: Labelled texts used per class: the bound of what reaches the driver.
 SAMPLE_PER_CLASS = 1500
-SAMPLE_CHARS = 4096
 DICTIONARY_BYTES = 112 << 10
 PIECE_BYTES = 1024
 LEVEL = 3
@@ -104,7 +103,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit on at most ``SAMPLE_PER_CLASS`` labelled texts of each class, the same ones at every run.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad); null labels and
-    null texts are left out.  Without labelled texts every score is one half.
+    null texts are left out.  An id with several texts gives one of them.  Without labelled texts every score is one half.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)")
     counts = {r["quality"]: r["n"] for r in known.groupBy("quality").agg(F.count("*").alias("n")).collect()}
@@ -116,9 +115,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     if chosen is None:
         return fit([], np.zeros(0), 0.5)
     # the ids are bounded by the sample size, so they can go to every task
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
-            .select("doc_id", "quality", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).collect())
+            .groupBy("doc_id", "quality").agg(F.min("text").alias("text")).collect())
     rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["text"]))
     return fit([r["text"].encode() for r in rows], np.array([r["quality"] for r in rows]),
                counts.get(1, 0) / sum(counts.values()))

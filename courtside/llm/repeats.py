@@ -202,7 +202,9 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     (docs.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
      .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "key")
      .option("path", run_dir(spark, "texts")).saveAsTable(name))
-    return spark.table(name)
+    texts = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its files and their layout are known to ``texts``, and stay
+    return texts
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -24,6 +24,16 @@ def test_quality_odd_rows(spark):
     assert docs.limit(0).select(quality.quality_score(docs.text, model)).count() == 0
 
 
+def test_repeated_ids_send_no_more_than_the_sample(spark, monkeypatch):
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, 1L, id) doc_id", "concat('text ', id) text", "'en' lang")
+    labels = spark.range(3000).selectExpr("id doc_id", "int(id % 2) quality")
+    monkeypatch.setattr(quality, "SAMPLE_PER_CLASS", 40)
+    monkeypatch.setattr(quality, "fit", lambda texts, *_: len(texts))
+    monkeypatch.setattr(language, "fit", lambda texts: {k: len(v) for k, v in texts.items()})
+    assert quality.learn(docs, labels.where("doc_id = 1").unionAll(labels)) <= 80
+    assert language.learn(docs)["en"] <= 700
+
+
 def brute_bits(text, sample):
     """Code length of ``text`` straight from the definition, with the samples' contexts in dictionaries."""
     counts = {}
