@@ -24,6 +24,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.operators.profile import exact_quantiles
+from courtside.session import saved
+
 
 def _bandwidths(lo: float, hi: float, counts: np.ndarray, anchors: np.ndarray, q: int) -> np.ndarray:
     """Smallest d with at least q points in [a - d, a + d], from binned counts (linear within bins)."""
@@ -144,3 +147,68 @@ def lowess_grid(long: DataFrame, frac: float = 2.0 / 3.0, iterations: int = 3, g
     for name, (lo, step, vals) in grids.items():
         out += [(name, k, float(lo + k * step), float(v)) for k, v in enumerate(vals)]
     return spark.createDataFrame(out, "curve string, anchor int, x double, trend double")
+
+
+_ANCHORS = 256  # local lines fitted at once
+
+
+def _reaches(x: np.ndarray, n: np.ndarray, near: int) -> np.ndarray:
+    """Distance from every ``x`` (sorted, distinct) to the ``near``-th nearest point, with ``n`` points at each."""
+    out = np.empty(len(x))
+    for start in range(0, len(x), _ANCHORS):
+        far = np.abs(x - x[start:start + _ANCHORS, None])
+        order = np.argsort(far, axis=1, kind="stable")
+        last = (np.cumsum(n[order], axis=1) >= near).argmax(axis=1)
+        own = np.arange(len(far))
+        out[start:start + _ANCHORS] = far[own, order[own, last]]
+    return out
+
+
+def _local_lines(x: np.ndarray, reach: np.ndarray, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Local line at every ``x`` from the weight and the weighted sum of ``y`` at each of them."""
+    out = np.empty(len(x))
+    for start in range(0, len(x), _ANCHORS):
+        off, band = x - x[start:start + _ANCHORS, None], reach[start:start + _ANCHORS, None]
+        near = np.abs(off) / np.where(band > 0, band, 1)
+        near = np.maximum(1 - near * near * near, 0)
+        share = np.where(off == 0, 1, near * near * near * (band > 0))
+        s0, t0 = share @ weight, share @ total
+        share *= off
+        s1, t1 = share @ weight, share @ total
+        s2 = share * off @ weight
+        spread = s0 * s2 - s1 ** 2
+        line = spread > 1e-12 * s0 * s2
+        with np.errstate(invalid="ignore", divide="ignore"):
+            out[start:start + _ANCHORS] = np.where(line, (s2 * t0 - s1 * t1) / np.where(line, spread, 1), t0 / s0)
+    return out
+
+
+def lowess_at_values(points: DataFrame, span: float = 2.0 / 3.0, passes: int = 3) -> DataFrame:
+    """``x, n, mean, trend`` at every distinct ``x`` of ``x, y``: local lines, fitted there and not interpolated.
+
+    For an ``x`` that takes few values, such as a date: a row per value reaches the
+    driver, while points are only added up and ranked on the cluster.  Each of the
+    ``passes`` after the first fit weighs points by their distance from the last
+    trend, against six times the median distance.
+    """
+    points = saved(points.select(F.col("x").cast("double"), F.col("y").cast("double")).na.drop(), "smoothed-points")
+    spark, weighed = points.sparkSession, points.withColumn("w", F.lit(1.0))
+    first = reach = None
+    for left in range(passes, -1, -1):
+        sums = weighed.groupBy("x").agg(F.count("*").alias("n"), F.avg("y").alias("mean"), F.sum("w").alias("w"),
+                                        F.sum(F.col("w") * F.col("y")).alias("wy")).toPandas().sort_values("x")
+        x, n = sums["x"].to_numpy(), sums["n"].to_numpy()
+        if first is None:
+            first, reach = sums, _reaches(x, n, max(1, math.floor(span * n.sum() + 1e-9)))
+        trend = _local_lines(x, reach, sums["w"].to_numpy(), sums["wy"].to_numpy())
+        if not left or not len(x):
+            break
+        fits = spark.createDataFrame(list(zip(x.tolist(), trend.tolist(), strict=True)), "x double, trend double")
+        away = saved(points.join(fits, "x").withColumn("away", F.abs(F.col("y") - F.col("trend"))), "smoothed-residuals")
+        middle = exact_quantiles(away.select(F.lit(0).alias("all"), F.col("away").alias("value")), ["all"], [0.5], ["m"]).first()["m"]
+        if middle <= 1e-12 * abs(sums["mean"]).max():  # the trend meets the points; their distances say nothing
+            break
+        share = F.col("away") / (6 * middle)
+        weighed = away.withColumn("w", F.when(share < 1, (1 - share * share) ** 2).otherwise(0.0))
+    return spark.createDataFrame([(float(a), int(b), float(c), float(d)) for a, b, c, d in
+                                  zip(x, n, first["mean"], trend, strict=True)], "x double, n bigint, mean double, trend double")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from courtside.operators import games as G
 from courtside.operators.current import latest_per_key
 from courtside.operators.ingest import team_info_rows
+from courtside.operators.loading import prepare_draft
+from courtside.operators.smoothing import lowess_at_values
 from courtside.sources.extracts import COUNTER_NAMES, read_extract
 
 REGULAR = "Regular Season"
@@ -165,3 +167,48 @@ def reconcile_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     both = F.col("team_rows").isNotNull() & F.col("player_rows").isNotNull()
     return team.join(players, keys, "full").select(*keys, F.inline(
         F.when(both, F.filter(counters, lambda s: s["team_value"] != s["player_total"])).otherwise(alone)))
+
+
+def scoring_trend(spark: SparkSession, data_dir: str, span: float = 2 / 3) -> DataFrame:
+    """Mean points and their smooth trend at every game date: ``game_date, games, mean_points, trend``.
+
+    The trend is a local line through both sides' points together, robust against a
+    few wild games; ``span`` is the share of all games that each fit looks at.
+    """
+    day = F.unix_date("game_date").alias("x")
+    found = lowess_at_values(_games(spark, data_dir).select(day, (F.col("home_score") + F.col("away_score")).alias("y")), span)
+    return found.select(F.date_from_unix_date(F.col("x").cast("int")).alias("game_date"), F.col("n").alias("games"),
+                        F.col("mean").alias("mean_points"), "trend")
+
+
+def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's spells: longest runs of consecutive games for one team, in order."""
+    rows = latest_per_key(read_extract(spark, data_dir, "player_game_logs"), ["GAME_ID", "PLAYER_ID"])
+    games = rows.select(F.col("PLAYER_ID").alias("player_id"), F.col("TEAM_ID").alias("team_id"),
+                        F.to_date(F.substring("GAME_DATE", 1, 10)).alias("game_date"), F.col("GAME_ID").cast("bigint").alias("game_id"))
+    # a player has a few thousand games at most
+    order = Window.partitionBy("player_id").orderBy("game_date", "game_id")
+    moved = (~F.col("team_id").eqNullSafe(F.lag("team_id").over(order)) | (F.row_number().over(order) == 1)).cast("int")
+    spells = games.withColumn("moved", moved).withColumn("spell", F.sum("moved").over(order).cast("int"))
+    return spells.groupBy("player_id", "spell").agg(
+        F.first("team_id").alias("team_id"), F.min("game_date").alias("first_game"), F.max("game_date").alias("last_game"),
+        F.count("*").alias("games"))
+
+
+def draft_review(spark: SparkSession, data_dir: str, start_year: int | None = 2000, end_year: int | None = None) -> DataFrame:
+    """Draft position against regular-season points, ranked within each draft year.
+
+    ``surplus`` is positive for players who did better than their pick.  Players
+    without a game have 0 points; equal picks or points share a rank.
+    """
+    rows = latest_per_key(read_extract(spark, data_dir, "player_game_logs"), ["GAME_ID", "PLAYER_ID"])
+    careers = rows.where(F.col("SEASON_TYPE") == REGULAR).groupBy(F.col("PLAYER_ID").alias("player_id")).agg(
+        F.count("*").alias("games"), F.sum("PTS").alias("pts"))
+    drafts = prepare_draft(read_extract(spark, data_dir, "player_index"), start_year, end_year).where("draft_pick is not null")
+    none = F.lit(0).cast("bigint")
+    records = drafts.join(careers, "player_id", "left").select(
+        "player_id", "draft_year", "draft_pick", F.coalesce("games", none).alias("games"), F.coalesce("pts", none).alias("pts"))
+    year = Window.partitionBy("draft_year")  # a draft has some sixty picks
+    ranked = records.withColumn("pick_rank", F.rank().over(year.orderBy("draft_pick"))).withColumn(
+        "pts_rank", F.rank().over(year.orderBy(F.desc("pts"))))
+    return ranked.withColumn("surplus", F.col("pick_rank") - F.col("pts_rank"))

@@ -33,6 +33,8 @@ CASES = [
     (S.player_season_stats, "player_totals"),
     (S.pregame_features, "form_before_games"),
     (S.reconcile_box_scores, "box_score_differences"),
+    (S.player_team_history, "team_spells"),
+    (S.draft_review, "draft_surplus"),
     (P.describe, "college_describe"),
     (P.histogram, "college_histogram"),
     (P.box_stats, "college_box_stats"),
