@@ -16,8 +16,9 @@ owner of the base folder to expire.
 from __future__ import annotations
 
 import os
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.current import latest_per_key
@@ -85,28 +86,50 @@ def read_partitioned(spark: SparkSession, base: str, schema=None, below: int | N
     return reader.parquet(*paths)
 
 
+def part_label(part_col: str, key: str, buckets: int) -> Column:
+    """Partition of a row: its ``part_col``, cut into ``buckets`` by a hash of ``key`` if there are several."""
+    part = F.col(part_col).cast("string")
+    return part if buckets == 1 else F.concat(part, F.lit("."), F.pmod(F.xxhash64(key), F.lit(buckets)), F.lit(f"of{buckets}"))
+
+
+def write_parts(rows: DataFrame, part: Column, path: str) -> None:
+    """Write rows by partition; large partitions get several tasks, small ones share them."""
+    (rows.withColumn("_part", part).hint("rebalance", "_part")
+         .write.mode("overwrite").partitionBy("_part").parquet(path))
+
+
+def touched_folders(prior: dict[str, str], labels: list[str], buckets: int) -> list[str]:
+    """Current folders of the partitions to rewrite; an error if the table was cut into other buckets."""
+    cut = re.compile(r"\.\d+of(\d+)$")
+    other = [label for label in prior if int((cut.search(label) or ("", 1))[1]) != buckets]
+    if other:
+        raise ValueError(f"the stored table has other buckets than {buckets} per partition: {other[0]}")
+    return [prior[label] for label in labels if label in prior]
+
+
 def upsert_partitioned(spark: SparkSession, base: str, batch: DataFrame, keys: list[str], order_col: str,
-                       part_col: str, version: int | None = None) -> int:
+                       part_col: str, version: int | None = None, buckets: int = 1) -> int:
     """Latest-wins merge that rewrites only the partitions the batch touches.
 
-    Every key must lie in one partition (a game lies in one season).  The
-    touched partitions' current copies are merged with the batch and written,
+    Every key must lie in one partition (a game lies in one season).  With several
+    ``buckets``, a partition is cut up by a hash of the first key, so a batch that
+    touches one game rewrites one bucket of its season.  The touched partitions' current copies are merged with the batch and written,
     in one job, as ``version=<v>/_part=<value>``; untouched partitions keep
     their earlier copies.  Readers take each partition's highest committed
     copy, so they see the table before or after the merge.  Replaying a
     version rewrites it from the versions below it.  Returns the version written.
     """
     batch = batch.persist()
-    touched = sorted(str(r[0]) for r in batch.select(part_col).distinct().collect())
+    label = part_label(part_col, keys[0], buckets)
+    touched = sorted(str(r[0]) for r in batch.select(label).distinct().collect())
     prior = current_partitions(spark, base, version)
     if version is None:
         done = committed_versions(spark, base)
         version = (done[-1][0] + 1) if done else 0
-    olds = [prior[p] for p in touched if p in prior]
+    olds = touched_folders(prior, touched, buckets)
     stored = spark.read.parquet(*olds) if olds else None
     merged = merge_latest(stored, batch.select(*(stored.columns if stored is not None else batch.columns)),
                           keys, order_col)
-    (merged.withColumn("_part", F.col(part_col).cast("string"))
-           .write.mode("overwrite").partitionBy("_part").parquet(os.path.join(base, f"version={version}")))
+    write_parts(merged, label, os.path.join(base, f"version={version}"))
     batch.unpersist()
     return version

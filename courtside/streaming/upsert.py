@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep staged tables current as extract files arrive.
 
 Files landing in a source folder are read as a stream; each micro-batch is
-merged into a season-partitioned, versioned staged table (latest pull per key
-wins, see ``courtside.operators.merge``): only the seasons the batch touches
-are rewritten.  The stream's checkpoint records which files were consumed;
+merged into a versioned staged table (latest pull per key wins, see
+``courtside.operators.merge``), whose seasons are cut into buckets by game: only
+the buckets that the batch touches are rewritten.  The stream's checkpoint records which files were consumed;
 the merge for batch ``b`` writes version ``b`` from the copies below it, so a
 batch replayed after a crash rewrites the same version with the same content.
 Stopping and restarting at any point therefore ends in the same table with
@@ -12,7 +12,7 @@ no key twice.
 The game table is maintained the same way: each micro-batch first updates the
 staged team rows, then rebuilds only the games whose ids the batch touched
 (their rows are selected by a semi-join on the touched ids) and replaces
-those games in their seasons' copies of the game table.
+those games in their buckets of the game table.
 """
 
 from __future__ import annotations
@@ -26,11 +26,15 @@ from pyspark.sql import functions as F
 
 from courtside.functions import columns as C
 from courtside.operators import games as G
-from courtside.operators.merge import current_partitions, read_partitioned, upsert_partitioned
+from courtside.operators.merge import (current_partitions, part_label, read_partitioned, touched_folders,
+                                       upsert_partitioned, write_parts)
 from courtside.sources.extracts import SCHEMAS
 
 log = logging.getLogger(__name__)
 
+#: Parts of a season; a stored table keeps the number that it began with.
+BUCKETS = 4
+
 
 def staged_view(raw_current: DataFrame) -> DataFrame:
     """The staged log columns: GAME_DATE as a date, W and IS_HOME added."""
@@ -65,7 +69,7 @@ def _start(stream: DataFrame, fn, checkpoint_dir: str, interval: str) -> Streami
 def _log_merge(staged_dir: str, keys: list[str]):
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_partitioned(batch.sparkSession, staged_dir, batch, keys, "PULLED_AT", "SEASON_YEAR",
-                           version=int(batch_id))
+                           version=int(batch_id), buckets=BUCKETS)
     return merge
 
 
@@ -104,7 +108,7 @@ def _game_merge(staged_dir: str, games_dir: str):
         s = batch.sparkSession
         b = int(batch_id)
         batch = batch.persist()
-        upsert_partitioned(s, staged_dir, batch, keys, "PULLED_AT", "SEASON_YEAR", version=b)
+        upsert_partitioned(s, staged_dir, batch, keys, "PULLED_AT", "SEASON_YEAR", version=b, buckets=BUCKETS)
         staged = read_partitioned(s, staged_dir, SCHEMAS["team_game_logs"])
         touched = batch.select("GAME_ID", "SEASON_YEAR").distinct()
         # only the touched games' current rows are re-read and re-paired
@@ -134,17 +138,17 @@ def start_game_build(spark: SparkSession, source_dir: str, staged_dir: str, game
 
 
 def upsert_games(spark: SparkSession, games_dir: str, new_games: DataFrame, touched: DataFrame, version: int) -> None:
-    """Replace the touched games in their seasons' partitions of the game table."""
+    """Replace the touched games in their buckets of the game table."""
     prior = current_partitions(spark, games_dir, version)
-    seasons = sorted(str(r[0]) for r in touched.select("SEASON_YEAR").distinct().collect())
-    olds = [prior[p] for p in seasons if p in prior]
-    ids = touched.select(F.col("GAME_ID").cast("bigint").alias("game_id"))
+    ids = touched.select(F.col("GAME_ID").cast("bigint").alias("game_id"), F.col("SEASON_YEAR").alias("season_year"))
+    label = part_label("season_year", "game_id", BUCKETS)
+    olds = touched_folders(prior, sorted(r[0] for r in ids.select(label).distinct().collect()), BUCKETS)
+    ids = ids.select("game_id")
     games = new_games
     if olds:
         kept = spark.read.parquet(*olds).join(ids, "game_id", "left_anti")
         games = kept.unionByName(new_games)
-    (games.withColumn("_part", F.col("season_year")).write.mode("overwrite").partitionBy("_part")
-          .parquet(os.path.join(games_dir, f"version={version}")))
+    write_parts(games, label, os.path.join(games_dir, f"version={version}"))
 
 
 def games_missing_a_side(spark: SparkSession, staged_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from courtside.operators.merge import read_current, upsert_version
 from courtside.sources.extracts import SCHEMAS
 from courtside.streaming import upsert as SU
@@ -76,6 +77,28 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark, tmp_path):
     assert sorted(tuple(r) for r in read_partitioned(spark, base).select("k", "v").collect()) == got
 
 
+def test_a_batch_of_one_game_rewrites_one_bucket(spark, tmp_path):
+    from courtside.operators.merge import current_partitions
+    src, staged, ckpt, games = (str(tmp_path / n) for n in ("landing", "staged", "ckpt", "games"))
+    os.makedirs(src)
+    every = [row(f"{g:04}", team, 100 + team, T0, matchup) for g in range(1, 41)
+             for team, matchup in ((1, "AAA vs. BBB"), (2, "BBB @ AAA"))]
+    land(spark, every, src, "a")
+    SU.run_game_build(spark, src, staged, games, ckpt)
+    before = [current_partitions(spark, folder) for folder in (staged, games)]
+    assert [len(parts) for parts in before] == [SU.BUCKETS] * 2
+    land(spark, [row("0007", 1, 130, T0 + dt.timedelta(days=1))], src, "b")
+    SU.run_game_build(spark, src, staged, games, ckpt)
+    for folder, old in zip((staged, games), before, strict=True):
+        new = current_partitions(spark, folder)
+        assert new.keys() == old.keys() and sum(new[k] != old[k] for k in old) == 1
+    scores = {r.game_id: r.home_score for r in SU.current_games(spark, games).collect()}
+    assert scores == {g: 130 if g == 7 else 101 for g in range(1, 41)}
+    with pytest.raises(ValueError, match="other buckets"):
+        SU.upsert_partitioned(spark, staged, spark.createDataFrame(every[:1], SCHEMAS["team_game_logs"]),
+                              ["GAME_ID", "TEAM_ID"], "PULLED_AT", "SEASON_YEAR")
+
+
 def test_continuous_start_and_resume_by_the_run_once_job(spark, tmp_path):
     src = str(tmp_path / "landing")
     os.makedirs(src)
