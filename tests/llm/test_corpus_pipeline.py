@@ -57,3 +57,18 @@ def test_each_decision_takes_effect(spark, sf001, stages):
     assert masked[3].text is None
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), sf001).count() == 0
+
+
+def test_long_texts_and_clashing_columns(spark, sf001):
+    words = [f"{a}{b}" for a in ("river", "stone", "light", "garden", "window") for b in ("", "s", "side", "ward")]
+    long = " ".join(words[k * k % 20] + (", and then" if k % 9 == 0 else "") for k in range(60_000))
+    extra = ["component_id", "first", "fingerprint", "found", "ids", "score", "key", "print"]
+    docs = spark.createDataFrame([(1, long, "en", "a", 9), (2, None, None, None, None), (3, "Call +1 (017) 555-7713.", "en", "a", 1)], COLUMNS)
+    docs = docs.selectExpr("*", *[f"concat('{name}', doc_id) {name}" for name in extra])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = {r.doc_id: r for r in stage(spark, docs, sf001).collect()}
+        assert name == "quality classifier" or set(got) == {1, 2, 3}
+        assert all(r[column] == f"{column}{i}" for i, r in got.items() for column in extra)
+        assert 1 not in got or got[1].text == long
+    tokens = {r.doc_id: r.n_ids for r in corpus_pipeline.STAGES[-1][1](spark, docs, sf001).collect()}
+    assert tokens[1] > 60_000 and tokens[2] in (0, None) and tokens[3] > 5
