@@ -38,18 +38,21 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item.  Null and empty texts contain none and stay, repeated rows too."""
     return decontaminate.without_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with personal data masked and ``n_chars`` brought up to date."""
+    """All documents, with personal data masked and ``n_chars`` brought up to date.
+
+    Null texts stay null and keep their ``n_chars``.
+    """
     masked = personal_data.mask_personal_data(docs)
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document: ``doc_id, ids, n_ids``.  Null and empty texts have none, repeated rows are kept."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return sentencepieces.tokenized(docs, sentencepieces.load_vocabulary(model))
 
