@@ -8,13 +8,13 @@ the latest order value wins; exact repeats collapse; keys absent from the
 batch keep their stored row.  Merging the same batch again gives the same
 table, which is what makes streaming micro-batches safe to replay.
 
-Both sides are shuffled on the key once; the ranking keeps one row per key
-per partition before that shuffle.  Old versions are left in place for the
+Both sides are shuffled on the key once and ranked after it.  Old versions are left in place for the
 owner of the base folder to expire.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 
@@ -25,6 +25,10 @@ from courtside.operators.current import latest_per_key
 from courtside.sources.warehouse import committed_versions, latest_version_path, version_number
 
 
+#: Rows that a task of a merge sorts, about: a log's row takes half a kilobyte.
+TASK_ROWS = 1_000_000
+
+
 def read_current(spark: SparkSession, base: str, schema=None) -> DataFrame | None:
     path = latest_version_path(spark, base)
     if path is None:
@@ -34,9 +38,15 @@ def read_current(spark: SparkSession, base: str, schema=None) -> DataFrame | Non
 
 
 def merge_latest(stored: DataFrame | None, batch: DataFrame, keys: list[str], order_col: str) -> DataFrame:
-    """Union of stored and batch rows reduced to the latest row per key."""
+    """Union of stored and batch rows reduced to the latest row per key.
+
+    Rows are dealt out by key before any sorting, to more tasks the more rows there are,
+    so neither large files nor few shuffle partitions make large sorts.
+    """
     both = batch if stored is None else stored.unionByName(batch.select(*stored.columns))
-    return latest_per_key(both, keys, order_col)
+    rows = batch.count() + (0 if stored is None else stored.count())
+    tasks = max(both.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
+    return latest_per_key(both.repartition(tasks, *keys), keys, order_col)
 
 
 def upsert_version(spark: SparkSession, base: str, batch: DataFrame, keys: list[str], order_col: str,

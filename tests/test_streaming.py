@@ -111,3 +111,12 @@ def test_continuous_start_and_resume_by_the_run_once_job(spark, tmp_path):
     SU.run_log_upsert(spark, src, "team_game_logs", ["GAME_ID", "TEAM_ID"], staged, ckpt)
     got = {(r.TEAM_ID, r.PTS) for r in SU.staged_log(spark, staged, "team_game_logs").collect()}
     assert got == {(1, 104), (2, 99)}
+
+
+def test_a_merge_deals_many_rows_to_many_tasks(spark, monkeypatch):
+    from courtside.operators import merge as M
+    monkeypatch.setattr(M, "TASK_ROWS", 10)
+    rows = spark.range(600).selectExpr("id % 300 k", "id at")
+    merged = M.merge_latest(rows.where("at < 400"), rows.where("at >= 400"), ["k"], "at")
+    assert merged.rdd.getNumPartitions() == 60
+    assert sorted((r.k, r.at) for r in merged.collect()) == [(k, k + 300) for k in range(300)]
