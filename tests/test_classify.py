@@ -138,3 +138,10 @@ def test_qda_refuses_a_class_too_small_for_its_covariance(spark):
     with pytest.raises(ValueError):
         CL.fit_discriminant(df, "label", ["a", "b"], "qda")
     assert CL.fit_discriminant(df, "label", ["a", "b"], "lda").classes == [1, 2]
+
+
+def test_points_at_one_distance_keep_their_order():
+    points = np.array([[0.0, 1.0], [1.0, 0.0], [3.0, 3.0], [0.0, -1.0], [0.0, 0.0], [-1.0, 0.0]] * 40)
+    queries = np.array([[0.0, 0.0], [3.0, 2.0]])
+    far = ((queries[:, None] - points) ** 2).sum(axis=2)
+    assert np.array_equal(CL._nearest_first(queries, points), np.argsort(far, axis=1, kind="stable"))
