@@ -145,3 +145,9 @@ def test_points_at_one_distance_keep_their_order():
     queries = np.array([[0.0, 0.0], [3.0, 2.0]])
     far = ((queries[:, None] - points) ** 2).sum(axis=2)
     assert np.array_equal(CL._nearest_first(queries, points), np.argsort(far, axis=1, kind="stable"))
+
+
+def test_tasks_return_few_neighbours_however_many_are_asked_for():
+    assert CL._chunk_rows(2) == CL.KNN_CHUNK_ROWS
+    assert 18_000 * CL._chunk_rows(18_000) <= CL.KNN_TASK_NEIGHBOURS
+    assert CL._chunk_rows(10 ** 9) == 1
