@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -67,3 +68,12 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(1, "w" + "ab c" * 200), (1, "w" + "ab c" * 200), (None, "short")]
     got = repeats.remove_repeats(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.n_bytes, r.n_removed, r.n_spans) for r in got) == [(5, 0, 0), (801, 801, 1), (801, 801, 1)]
+
+
+def test_long_texts_are_not_shuffled_to_be_returned(spark):
+    rows = [(k, "".join(random.Random(k % 40).choices("abcdef ", k=900))) for k in range(50)]
+    result = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    plan = result._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert moved and not [columns for columns in moved if "text#" in columns]
